@@ -10,7 +10,10 @@ by keyword.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import browse
 from tillsight.operators.enrich import variant_barcodes as _variant_barcodes
@@ -18,10 +21,15 @@ from tillsight.operators.fact import dropped_lines, fact_output, sales_fact as _
 from tillsight.operators.filters import sessions_of_stores as _sessions_of_stores
 from tillsight.operators.summary import report_measures, summary_output, with_daily_averages
 from tillsight.operators.summary import trailing_averages as _trailing_averages
-from tillsight.params import ReportParams
+from tillsight.params import ReportParams, ntz
 from tillsight.plans import audits, history
 from tillsight.plans import report as plans
+from tillsight.sources import export, ingest, snapshots
+from tillsight.sources.locations import dataset_glob, work_location
+from tillsight.sources.report_store import read_report
+from tillsight.sources.report_store import refresh_report as refresh_report_table
 from tillsight.sources.tables import load_tables
+from tillsight.streaming import summary as streaming
 
 YEAR_END = "2025-01-01 00:00:00"
 SELLERS = (2, 3, 5, 8, 13)
@@ -286,3 +294,91 @@ def dropped_lines_audit(spark: SparkSession, location: str) -> DataFrame:
 def source_integrity_checks(spark: SparkSession, location: str) -> DataFrame:
     """Duplicate keys, dangling and null references in the raw tables."""
     return audits.source_integrity_checks(load_tables(spark, location))
+
+
+def refresh_report(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END) -> DataFrame:
+    """Store the report, then store it again for stores 1 and 2 only, in the same
+    place; returns the stored table as read back after the second run."""
+    out = out or work_location(spark, "refresh_report")
+    t = load_tables(spark, location)
+    refresh_report_table(plans.report_output(plans.build_report(t, ReportParams.of(as_of))), out)
+    refresh_report_table(plans.report_output(plans.build_report(t, ReportParams.of(as_of, store_ids=(1, 2)))), out)
+    return read_report(spark, out)
+
+
+def export_report(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END) -> DataFrame:
+    """Export the report as CSV files in export order; returns the files read back."""
+    out = out or work_location(spark, "export_report")
+    t, report = _report(spark, location, as_of=as_of)
+    export.export_report(report, t, out)
+    return export.read_export(spark, out)
+
+
+def export_by_store(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END) -> DataFrame:
+    """Export the report into one folder per store; returns all folders read back."""
+    out = out or work_location(spark, "export_by_store")
+    t, report = _report(spark, location, as_of=as_of)
+    export.export_by_store(report, t, out)
+    return export.read_export_by_store(spark, out)
+
+
+def ingest_order_lines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Validate and store the current order lines; returns the valid ones."""
+    out = out or work_location(spark, "ingest_order_lines")
+    t = load_tables(spark, location)
+    ingest.ingest_order_lines(t.order_lines, t.sales_orders, t.variants, out)
+    return ingest.read_valid_lines(spark, out)
+
+
+def quarantine_order_lines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Validate and store the current order lines; returns the quarantined ones."""
+    out = out or work_location(spark, "quarantine_order_lines")
+    t = load_tables(spark, location)
+    ingest.ingest_order_lines(t.order_lines, t.sales_orders, t.variants, out)
+    return ingest.read_quarantine(spark, out)
+
+
+def upsert_order_lines(
+    spark: SparkSession, location: str, out: str | None = None, split_at="2024-07-01 00:00:00"
+) -> DataFrame:
+    """Build the current-line table from the lines written before ``split_at``, then
+    merge all later lines into it by id; returns the merged table."""
+    out = out or work_location(spark, "upsert_order_lines")
+    lines = load_tables(spark, location).order_lines
+    cut = ntz(split_at)
+    ingest.write_current_lines(lines.where(F.col("write_date") < cut), out)
+    ingest.merge_lines(lines.where(F.col("write_date") >= cut), out)
+    return ingest.read_lines(spark, out)
+
+
+def monthly_report_snapshots(
+    spark: SparkSession, location: str, out: str | None = None, first_month="2023-01", last_month="2024-12"
+) -> DataFrame:
+    """Write the missing month-end snapshots of the report; returns every snapshot."""
+    out = out or work_location(spark, "monthly_report_snapshots")
+    t = load_tables(spark, location)
+    dates = [(m.replace(day=28) + timedelta(days=4)).replace(day=1) - timedelta(days=1)
+             for m in history.month_starts(first_month, last_month)]
+    snapshots.write_snapshots(t, out, dates)
+    return snapshots.read_snapshots(spark, out)
+
+
+def sales_summary_stream(
+    spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END, source: str | None = None
+) -> DataFrame:
+    """Maintain the sales summary from the order lines read as a stream; returns it
+    once every available line has been processed."""
+    out = out or work_location(spark, "sales_summary_stream")
+    t = load_tables(spark, location)
+    streaming.summary_stream(spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out)
+    return streaming.read_summary(spark, out)
+
+
+def trailing_averages_stream(
+    spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END, source: str | None = None
+) -> DataFrame:
+    """Maintain the trailing averages from the order lines read as a stream."""
+    out = out or work_location(spark, "trailing_averages_stream")
+    t = load_tables(spark, location)
+    streaming.trailing_stream(spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out)
+    return streaming.read_trailing(spark, out)

@@ -45,12 +45,13 @@ def build_report(
     return with_stock(report, t.product_stock)
 
 
-def report_output(report: DataFrame) -> DataFrame:
-    """The published report: key, measures, averages, cost, barcode and stock.
+def report_output(report: DataFrame, leading=()) -> DataFrame:
+    """The published report: ``leading`` columns, then key, measures, averages,
+    cost, barcode and stock.
 
     Nulls stay null here; only the list and export views fill them.
     """
-    cols = []
+    cols = [F.col(c) for c in leading]
     for name in REPORT_COLUMNS:
         if name in KEY or name in ("category_id", "barcode", "reorder_rules"):
             cols.append(F.col(name))

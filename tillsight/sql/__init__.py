@@ -13,12 +13,13 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_FRAGMENTS = {"fact": "current_fact.sql", "report": "current_report.sql", "validated": "validated_lines.sql"}
 
 
 def reference_sql(name: str) -> str:
     """The reference statement ``{name}.sql`` with the shared fact CTEs filled in."""
     text = (_HERE / f"{name}.sql").read_text()
-    for part in ("fact", "report"):
-        fragment = (_HERE / f"current_{part}.sql").read_text().strip()
+    for part in ("fact", "report", "validated"):
+        fragment = (_HERE / _FRAGMENTS[part]).read_text().strip()
         text = text.replace("{" + part + "}", fragment)
     return text
