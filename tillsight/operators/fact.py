@@ -8,9 +8,9 @@ template's category exist. Lines failing any link are dropped, and
 :func:`dropped_lines` tells which link failed first.
 
 Join plan: the order side (orders with session, store, seller and partner)
-is joined to the lines on ``order_id`` and the product side (variant,
-template, category) on ``product_id``. Both sides are plain equi-joins and
-no broadcast is forced: Spark broadcasts a side only when its estimated or,
+is joined to the lines on ``order_id``, then each catalog table (variant,
+template, category) on its own key. All are plain equi-joins and no
+broadcast is forced: Spark broadcasts a side only when its estimated or,
 with adaptive execution, measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and sort-merges it otherwise, so
 dimensions that grow with the data (orders, sessions, variants) are never
@@ -45,7 +45,11 @@ FACT_COLUMNS = [
 
 
 def order_side(t: Tables) -> DataFrame:
-    """Orders with a resolvable session, store, seller and partner."""
+    """Orders with a resolvable session, store, seller and partner.
+
+    Existence-only links (store, partner) are semi joins: they never
+    multiply rows and keep the optimizer's size estimate at the orders' size.
+    """
     orders = t.sales_orders.where(F.col("user_id").isNotNull()).select(
         F.col("id").alias("order_id"),
         "date_order",
@@ -58,40 +62,46 @@ def order_side(t: Tables) -> DataFrame:
     partners = t.partners.select(F.col("id").alias("partner_id"))
     return (
         orders.join(sessions, "session_id")
-        .join(stores, "store_id")
+        .join(stores, "store_id", "left_semi")
         .join(users, "seller_id")
-        .join(partners, "partner_id")
+        .join(partners, "partner_id", "left_semi")
         .select("order_id", "date_order", "store_id", "seller_id")
     )
 
 
-def product_side(t: Tables) -> DataFrame:
-    """Variants with an existing template whose category exists."""
+def with_product_keys(lines: DataFrame, t: Tables) -> DataFrame:
+    """Resolve ``variant_id`` to ``template_id`` and ``category_id``, dropping lines
+    whose variant, template or category does not exist.
+
+    Each dimension is joined to the lines on its own (a star join), so every
+    join sees that table's real size: small catalogs are broadcast and large
+    ones sort-merged, instead of one pre-joined catalog whose estimated size
+    would be the product of the three tables.
+    """
     variants = t.variants.select(F.col("id").alias("variant_id"), F.col("product_tmpl_id").alias("template_id"))
     templates = t.templates.select(F.col("id").alias("template_id"), F.col("categ_id").alias("category_id"))
     categories = t.categories.select(F.col("id").alias("category_id"))
-    return variants.join(templates, "template_id").join(categories, "category_id").select(
-        "variant_id", "template_id", "category_id"
+    return (
+        lines.join(variants, "variant_id")
+        .join(templates, "template_id")
+        .join(categories, "category_id", "left_semi")
     )
 
 
 def resolve_lines(lines: DataFrame, t: Tables) -> DataFrame:
-    """Inner-join order lines (already one row per line) to both dimension sides.
+    """Inner-join order lines (already one row per line) to orders and catalog.
 
     ``line_gross`` and ``line_discount`` stay exact DECIMALs here.
     """
-    fact = (
-        lines.select(
-            F.col("id").alias("line_id"),
-            "order_id",
-            F.col("product_id").alias("variant_id"),
-            "qty",
-            "price_unit",
-            "discount",
-        )
-        .join(order_side(t), "order_id")
-        .join(product_side(t), "variant_id")
-    )
+    fact = lines.select(
+        F.col("id").alias("line_id"),
+        "order_id",
+        F.col("product_id").alias("variant_id"),
+        "qty",
+        "price_unit",
+        "discount",
+    ).join(order_side(t), "order_id")
+    fact = with_product_keys(fact, t)
     gross = line_gross()
     return fact.select(
         *FACT_COLUMNS[:-2],

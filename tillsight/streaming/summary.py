@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import line_discount, line_gross, net_amount, per_day
-from tillsight.operators.fact import order_side, product_side
+from tillsight.operators.fact import order_side, with_product_keys
 from tillsight.params import ReportParams, ntz
 from tillsight.sources.schemas import KEY, TABLE_SCHEMAS
 from tillsight.sources.tables import Tables
@@ -37,11 +37,9 @@ def resolve_changes(changes: DataFrame, t: Tables) -> DataFrame:
     gross = line_gross()
     disc = line_discount(gross)
     sign = F.col("sign")
+    resolved = with_product_keys(changes.withColumnRenamed("product_id", "variant_id").join(order_side(t), "order_id"), t)
     return (
-        changes.withColumnRenamed("product_id", "variant_id")
-        .join(order_side(t), "order_id")
-        .join(product_side(t), "variant_id")
-        .select(
+        resolved.select(
             "date_order",
             *KEY,
             "category_id",
