@@ -16,7 +16,7 @@ after a stop the work resumes where it ended. Nothing is deleted.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from tillsight.plans.history import snapshot_measures
 from tillsight.plans.report import report_output
 from tillsight.sources.schemas import REPORT_COLUMNS
 from tillsight.sources.tables import Tables
-from tillsight.sources.versioned import new_run_id
+from tillsight.sources.versioned import new_run_id, utc_now
 
 COMMIT_SCHEMA = StructType(
     [
@@ -95,7 +95,7 @@ def write_snapshots(
         rows = snapshot_report(t, group)
         rows.write.mode("errorifexists").partitionBy("snapshot_date").parquet(f"{location}/runs/run={run}")
         seq += 1
-        now = datetime.utcnow().replace(microsecond=0)
+        now = utc_now()
         entries = spark.createDataFrame([(d, run, seq, now) for d in group], COMMIT_SCHEMA)
         entries.coalesce(1).write.mode("append").parquet(f"{location}/commits")
     return todo

@@ -14,7 +14,7 @@ The table is meant for one writer at a time.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +31,14 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+def utc_now() -> datetime:
+    """Current UTC time, naive, in whole seconds."""
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def new_run_id(prefix: str) -> str:
     """A unique, sortable folder id that never parses as a number or date."""
-    return f"{prefix}{datetime.utcnow():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{prefix}{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 class VersionedTable:
@@ -69,7 +74,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.versions_path}/version={version}")
         entry = self.spark.createDataFrame(
-            [(seq, version, tag, datetime.utcnow().replace(microsecond=0))], MANIFEST_SCHEMA
+            [(seq, version, tag, utc_now())], MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version
