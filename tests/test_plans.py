@@ -20,7 +20,16 @@ def location(data_dir):
 
 @pytest.mark.parametrize(
     "job",
-    ["sales_report", "sales_report_filtered", "seller_velocity_report", "report_by_month", "trailing_history_daily", "drilldown"],
+    [
+        "sales_report",
+        "sales_report_filtered",
+        "seller_velocity_report",
+        "report_by_month",
+        "trailing_history_daily",
+        "drilldown",
+        "late_line_arrivals",
+        "store_daily_sales",
+    ],
 )
 def test_batch_plan_shape(spark, location, job):
     plan = plan_text(getattr(jobs, job)(spark, location))

@@ -20,6 +20,8 @@ splits hot join keys such as a product on a tenth of all lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,11 +90,13 @@ def with_product_keys(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def resolve_lines(lines: DataFrame, t: Tables) -> DataFrame:
+def resolve_lines(lines: DataFrame, t: Tables, extra: Sequence[str] = ()) -> DataFrame:
     """Inner-join order lines (already one row per line) to orders and catalog.
 
-    ``line_gross`` and ``line_discount`` stay exact DECIMALs here.
+    ``line_gross`` and ``line_discount`` stay exact DECIMALs here; ``extra``
+    order-line columns (such as ``create_date``) are carried along.
     """
+    extra = list(extra)
     fact = lines.select(
         F.col("id").alias("line_id"),
         "order_id",
@@ -100,6 +104,7 @@ def resolve_lines(lines: DataFrame, t: Tables) -> DataFrame:
         "qty",
         "price_unit",
         "discount",
+        *extra,
     ).join(order_side(t), "order_id")
     fact = with_product_keys(fact, t)
     gross = line_gross()
@@ -107,6 +112,7 @@ def resolve_lines(lines: DataFrame, t: Tables) -> DataFrame:
         *FACT_COLUMNS[:-2],
         gross.alias("line_gross"),
         line_discount(gross).alias("line_discount"),
+        *extra,
     )
 
 

@@ -61,10 +61,7 @@ def discount_by_seller(fact: DataFrame, p: ReportParams) -> DataFrame:
 def late_line_arrivals(t: Tables) -> DataFrame:
     """Per store and sale date: lines, lines created more than 24 hours after the
     sale, and the largest delay in seconds (negative when a line predates its order)."""
-    lines = current_lines(t.order_lines)
-    fact = resolve_lines(lines, t).join(
-        lines.select(F.col("id").alias("line_id"), "create_date"), "line_id"
-    )
+    fact = resolve_lines(current_lines(t.order_lines), t, extra=["create_date"])
     delay = F.timestamp_diff("SECOND", F.col("date_order"), F.col("create_date"))
     return (
         fact.withColumn("_delay", delay)
@@ -151,9 +148,9 @@ def source_integrity_checks(t: Tables) -> DataFrame:
     * ``missing_parent``: rows whose non-null reference matches no parent id;
     * ``null_reference``: rows whose reference is null.
 
-    Each table's null counts come from one scan; duplicate keys are counted
-    by a hash aggregate; dangling references by a left anti join against
-    the distinct parent ids.
+    Duplicate keys are counted by a hash aggregate (partial counts before the
+    shuffle), dangling references by a left anti join against the distinct
+    parent ids, and all null counts of a table come from one scan.
     """
     tables = {name: getattr(t, name) for name in KEY_COLUMNS}
     parts = []
@@ -166,9 +163,21 @@ def source_integrity_checks(t: Tables) -> DataFrame:
         parents = tables[parent].select(F.col(parent_key).alias("_ref")).distinct()
         missing = child.join(parents, "_ref", "left_anti").agg(F.count(F.lit(1)).alias("failing_rows"))
         parts.append(_row("missing_parent", table, column, missing))
+    by_table: dict[str, list[str]] = {}
     for table, column, _, _ in REFERENCES:
-        nulls = tables[table].agg(F.count(F.when(F.col(column).isNull(), F.lit(1))).alias("failing_rows"))
-        parts.append(_row("null_reference", table, column, nulls))
+        by_table.setdefault(table, []).append(column)
+    for table, columns in by_table.items():
+        counts = tables[table].agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns])
+        pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+        stacked = counts.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, failing_rows)")
+        parts.append(
+            stacked.select(
+                F.lit("null_reference").alias("check_name"),
+                F.lit(table).alias("table_name"),
+                "column_name",
+                F.col("failing_rows").cast("long").alias("failing_rows"),
+            )
+        )
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

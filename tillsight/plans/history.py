@@ -112,43 +112,57 @@ def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
 
     The snapshot of month M has ``as_of`` = the first instant of the next
     month: it covers every line with ``date_order <= as_of`` and averages the
-    30 days before ``as_of``. Lines are pre-aggregated per first snapshot that
-    includes them, and those partial sums are spread to every later snapshot,
-    so the expansion grows with report keys times snapshots, never with lines.
-    A line lies in the trailing window of at most two snapshots.
+    30 days before ``as_of``. In one pass over the fact each line is tagged
+    with the first snapshot that includes it and with the (at most two)
+    snapshots whose trailing window holds it; the tagged lines are
+    pre-aggregated, and only the report partial sums are then spread to every
+    later snapshot, so the expansion grows with report keys times snapshots,
+    never with lines.
     """
     if not snapshot_dates:
         raise ValueError("no snapshot dates")
     snaps = F.array(*[_date_lit(d) for d in sorted(snapshot_dates)])
     ts = F.col("date_order")
     month = F.trunc(F.to_date(ts), "month")
-    # the first month-start instant at or after the line: its own month's end unless
-    # the line is stamped exactly at a month's first instant
+    # the first month-start instant at or after the line: the next month's start,
+    # unless the line is stamped exactly at its own month's first instant
     first_as_of = F.when(ts == month.cast("timestamp_ntz"), month).otherwise(F.add_months(month, 1))
-    first_snapshot = F.date_sub(first_as_of, 1)
-    lines = fact.withColumn("first_snapshot", first_snapshot)
-    report_part = (
-        lines.groupBy("first_snapshot", *KEY, "category_id")
-        .agg(
-            F.count(F.lit(1)).alias("r_lines"),
-            F.sum("line_gross").alias("r_gross"),
-            F.sum("qty").alias("r_units"),
-            F.sum("line_discount").alias("r_disc"),
-        )
-        .withColumn("snapshot_date", F.explode(F.filter(snaps, lambda s: s >= F.col("first_snapshot"))))
-        .drop("first_snapshot")
-    )
-    # trailing windows holding the line: as_of in [ts, ts + 30 days]; as_of = snapshot + 1 day
-    candidates = F.array(F.date_sub(first_as_of, 1), F.date_sub(F.add_months(first_as_of, 1), 1))
 
-    def in_window(s: Column) -> Column:
-        as_of = F.date_add(s, 1).cast("timestamp_ntz")
-        return F.array_contains(snaps, s) & (as_of <= ts + F.expr(f"INTERVAL {TRAILING_DAYS} DAYS"))
+    def in_window(snapshot: Column) -> Column:
+        as_of = F.date_add(snapshot, 1).cast("timestamp_ntz")
+        return F.array_contains(snaps, snapshot) & (as_of <= ts + F.expr(f"INTERVAL {TRAILING_DAYS} DAYS"))
 
-    trailing_part = (
-        lines.withColumn("snapshot_date", F.explode(F.filter(candidates, in_window)))
-        .groupBy("snapshot_date", *KEY, "category_id")
-        .agg(F.sum("line_gross").alias("t_gross"), F.sum("qty").alias("t_units"))
+    report_tag = F.struct(F.date_sub(first_as_of, 1).alias("snap"), F.lit(True).alias("is_report"))
+    window_tags = F.filter(
+        F.array(
+            F.struct(F.date_sub(first_as_of, 1).alias("snap"), F.lit(False).alias("is_report")),
+            F.struct(F.date_sub(F.add_months(first_as_of, 1), 1).alias("snap"), F.lit(False).alias("is_report")),
+        ),
+        lambda tag: in_window(tag["snap"]),
+    )
+    tagged = fact.withColumn("_tag", F.explode(F.concat(F.array(report_tag), window_tags)))
+    partial = tagged.groupBy(
+        F.col("_tag.snap").alias("snap"), F.col("_tag.is_report").alias("is_report"), *KEY, "category_id"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("line_gross").alias("gross"),
+        F.sum("qty").alias("units"),
+        F.sum("line_discount").alias("disc"),
+    )
+    later = F.filter(snaps, lambda s: s >= F.col("snap"))
+    spread = partial.withColumn(
+        "snapshot_date", F.explode(F.when(F.col("is_report"), later).otherwise(F.array(F.col("snap"))))
+    )
+    is_report = F.col("is_report")
+    contribs = spread.select(
+        "snapshot_date",
+        *KEY,
+        "category_id",
+        F.when(is_report, F.col("n")).alias("r_lines"),
+        F.when(is_report, F.col("gross")).alias("r_gross"),
+        F.when(is_report, F.col("units")).alias("r_units"),
+        F.when(is_report, F.col("disc")).alias("r_disc"),
+        F.when(~is_report, F.col("gross")).alias("t_gross"),
+        F.when(~is_report, F.col("units")).alias("t_units"),
     )
-    parts = report_part.unionByName(trailing_part, allowMissingColumns=True)
-    return measure_groups(parts, ["snapshot_date", *KEY], ["snapshot_date", "store_id", "template_id"])
+    return measure_groups(contribs, ["snapshot_date", *KEY], ["snapshot_date", "store_id", "template_id"])
