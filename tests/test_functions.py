@@ -63,3 +63,16 @@ def test_net_keeps_scale(spark):
     df = spark.createDataFrame([(D("0.0000001"), D("0.00000000001"))], "g decimal(37,7), d decimal(38,11)")
     assert df.select(net_amount("g", "d")).first()[0] == D("0.00000009999")
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_fill_defaults_and_export_order(spark):
+    from tillsight.operators.browse import fill_defaults, order_for_export
+
+    df = spark.createDataFrame(
+        [(2, 1, 1, None, None, None), (1, 5, 3, "77", D("1.5"), 2)],
+        "store_id long, template_id long, seller_id long, barcode string, units decimal(12,3), reorder_rules int",
+    )
+    rows = order_for_export(fill_defaults(df)).collect()
+    assert [r["store_id"] for r in rows] == [1, 2]
+    assert rows[1]["barcode"] == "" and rows[1]["units"] == 0.0 and rows[1]["reorder_rules"] == 0
+    assert rows[0]["units"] == 1.5

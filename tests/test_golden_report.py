@@ -120,3 +120,29 @@ def test_history_rows_change_nothing(spark, tables):
     with_history = rows(build_report(tables, ReportParams.of(AS_OF)))
     without = rows(build_report(plain, ReportParams.of(AS_OF)))
     assert with_history == without
+
+
+def test_left_join_trailing_form_agrees(tables):
+    from tillsight.operators.fact import sales_fact
+    from tillsight.operators.summary import report_measures, with_trailing
+
+    p = ReportParams.of(AS_OF, seller_ids=[7])
+    fact = sales_fact(tables)
+    joined = with_trailing(report_measures(fact, p, trailing=None), fact, p)
+    one_scan = build_report(tables, p)
+    got = {tuple(r[k] for k in KEY): r["avg_daily_sales"] for r in joined.collect()}
+    want = {tuple(r[k] for k in KEY): r["avg_daily_sales"] for r in one_scan.collect()}
+    assert got.keys() == want.keys()
+    for key in want:
+        assert got[key] == approx(want[key])
+
+
+def test_reorder_lookup(tables):
+    from tillsight.operators.enrich import with_reorder
+    from tillsight.operators.summary import report_measures
+    from tillsight.operators.fact import sales_fact
+
+    rows = with_reorder(report_measures(sales_fact(tables), ReportParams.of(AS_OF), trailing=None), tables.product_stock)
+    got = {tuple(r[k] for k in KEY): (r["reorder_rules"], r["reorder_min"], r["reorder_max"]) for r in rows.collect()}
+    assert got[(7, 1, 100)] == (1, 10, 60)
+    assert got[(7, 2, 200)] == (None, None, None)

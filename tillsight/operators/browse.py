@@ -79,6 +79,19 @@ EXPORT_SORT = ["store_id", "template_id", "seller_id"]
 MONEY_COLUMNS = ["gross_sales", "discounts", "net_sales", "total_cost", "list_margin"]
 
 
+def order_for_export(report: DataFrame) -> DataFrame:
+    """Rows in export order: store, then template, then seller (a unique key)."""
+    return report.orderBy(*EXPORT_SORT)
+
+
+def fill_defaults(report: DataFrame) -> DataFrame:
+    """Nulls as shown on screen and in exports: '' for the barcode, 0 for numbers."""
+    filled = {c: _shown(c) for c in NUMBER_COLUMNS if c in report.columns}
+    if "barcode" in report.columns:
+        filled["barcode"] = F.coalesce(F.col("barcode"), F.lit("")).alias("barcode")
+    return report.select(*[filled.get(c, F.col(c)) for c in report.columns])
+
+
 def _zero(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0))
 

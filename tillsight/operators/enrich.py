@@ -37,16 +37,22 @@ def with_product(report: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def with_stock(report: DataFrame, product_stock: DataFrame) -> DataFrame:
-    """Adds the template's stock and reorder levels; all null without a stock row.
+def with_stock(report: DataFrame, product_stock: DataFrame, columns=tuple(STOCK_COLUMNS)) -> DataFrame:
+    """Adds the template's stock and reorder levels (``columns``, by default all
+    seven); all null without a stock row.
 
     Stock belongs to the template, not to a store or date, so every row of a
     template carries the same values.
     """
-    stock = product_stock.select(F.col("template_id"), *STOCK_COLUMNS)
+    stock = product_stock.select(F.col("template_id"), *columns)
     return report.join(stock, "template_id", "left")
 
 
+def with_reorder(report: DataFrame, product_stock: DataFrame) -> DataFrame:
+    """Adds only the reorder rule count, minimum and maximum of the template."""
+    return with_stock(report, product_stock, ("reorder_rules", "reorder_min", "reorder_max"))
+
+
 def with_names(report: DataFrame, t: Tables) -> DataFrame:
     """Adds store, seller (the partner of the seller's user), product and category
     names exactly as stored; names are not unique and never identify rows."""

@@ -166,6 +166,16 @@ def sales_summary(fact: DataFrame, p: ReportParams, store_filter: str = "store_i
     return report_measures(fact, p, trailing=None, store_filter=store_filter, sessions=sessions)
 
 
+def with_trailing(summary: DataFrame, fact: DataFrame, p: ReportParams, by: Sequence[str] = ("store_id", "template_id")) -> DataFrame:
+    """Attach trailing daily averages to summary rows by a left join on ``by``:
+    null when the row's store and template had no line in the window.
+
+    :func:`report_measures` computes the same columns in the same scan as the
+    summary; this form suits a summary that was computed or stored earlier.
+    """
+    return summary.join(trailing_averages(fact, p, by), list(by), "left")
+
+
 def trailing_averages(fact: DataFrame, p: ReportParams, by: Sequence[str] = ("store_id", "template_id")) -> DataFrame:
     """Trailing 30-day daily gross and units per ``by`` over all sellers.
 
