@@ -22,7 +22,7 @@ from tillsight.operators.filters import sessions_of_stores as _sessions_of_store
 from tillsight.operators.summary import report_measures, summary_output, with_daily_averages
 from tillsight.operators.summary import trailing_averages as _trailing_averages
 from tillsight.params import ReportParams, ntz
-from tillsight.plans import audits, history
+from tillsight.plans import audits, categories, history
 from tillsight.plans import report as plans
 from tillsight.sources import export, ingest, snapshots
 from tillsight.sources.locations import dataset_glob, work_location
@@ -382,3 +382,25 @@ def trailing_averages_stream(
     t = load_tables(spark, location)
     streaming.trailing_stream(spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out)
     return streaming.read_trailing(spark, out)
+
+
+def session_close_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per till session: store, cashier, times, tickets, lines, units, gross, discounts, net."""
+    return audits.session_close_report(load_tables(spark, location))
+
+
+def basket_stats_by_store(spark: SparkSession, location: str) -> DataFrame:
+    """Per store and sale date: tickets, lines, units, gross, lines per ticket, average ticket."""
+    return audits.basket_stats_by_store(_sales_fact(load_tables(spark, location)))
+
+
+def template_barcode_mismatches(spark: SparkSession, location: str) -> DataFrame:
+    """Single-variant templates whose stored barcode differs from the variant's."""
+    return audits.template_barcode_mismatches(load_tables(spark, location))
+
+
+def category_tree_sales(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+    """The summary's sales rolled up the category tree, each category with its subtree."""
+    t = load_tables(spark, location)
+    summary = report_measures(_sales_fact(t), ReportParams.of(as_of), trailing=None)
+    return categories.category_tree_sales(summary, t.categories)

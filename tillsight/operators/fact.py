@@ -67,7 +67,7 @@ def order_side(t: Tables) -> DataFrame:
         .join(stores, "store_id", "left_semi")
         .join(users, "seller_id")
         .join(partners, "partner_id", "left_semi")
-        .select("order_id", "date_order", "store_id", "seller_id")
+        .select("order_id", "date_order", "session_id", "store_id", "seller_id")
     )
 
 
@@ -90,11 +90,14 @@ def with_product_keys(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def resolve_lines(lines: DataFrame, t: Tables, extra: Sequence[str] = ()) -> DataFrame:
+def resolve_lines(
+    lines: DataFrame, t: Tables, extra: Sequence[str] = (), with_session: bool = False
+) -> DataFrame:
     """Inner-join order lines (already one row per line) to orders and catalog.
 
     ``line_gross`` and ``line_discount`` stay exact DECIMALs here; ``extra``
-    order-line columns (such as ``create_date``) are carried along.
+    order-line columns (such as ``create_date``) are carried along, and the
+    order's ``session_id`` when ``with_session`` is set.
     """
     extra = list(extra)
     fact = lines.select(
@@ -113,12 +116,13 @@ def resolve_lines(lines: DataFrame, t: Tables, extra: Sequence[str] = ()) -> Dat
         gross.alias("line_gross"),
         line_discount(gross).alias("line_discount"),
         *extra,
+        *(["session_id"] if with_session else []),
     )
 
 
-def sales_fact(t: Tables) -> DataFrame:
+def sales_fact(t: Tables, with_session: bool = False) -> DataFrame:
     """One row per current order line that survives the report's joins (exact amounts)."""
-    return resolve_lines(current_lines(t.order_lines), t)
+    return resolve_lines(current_lines(t.order_lines), t, with_session=with_session)
 
 
 def fact_output(fact: DataFrame) -> DataFrame:

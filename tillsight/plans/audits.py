@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import net_amount
-from tillsight.operators.fact import resolve_lines
+from tillsight.operators.fact import resolve_lines, sales_fact
 from tillsight.operators.lines import current_lines
 from tillsight.operators.filters import until
 from tillsight.params import ReportParams
@@ -182,3 +182,89 @@ def source_integrity_checks(t: Tables) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def session_close_report(t: Tables) -> DataFrame:
+    """Per till session (one shift in one store): store, cashier, opening and
+    closing time, tickets, lines, units, gross, discounts and net, for cash-up.
+
+    Sales are the report's lines (current versions that resolve every link).
+    Lines are summed per session with partial aggregation first; the session
+    details are looked up afterwards, one row per session.
+    """
+    fact = sales_fact(t, with_session=True)
+    per_session = fact.groupBy("session_id").agg(
+        F.count_distinct("order_id").alias("tickets"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("qty").alias("units"),
+        F.sum("line_gross").alias("gross"),
+        F.sum("line_discount").alias("disc"),
+    )
+    sessions = t.sessions.select(
+        F.col("id").alias("session_id"),
+        F.col("config_id").alias("store_id"),
+        F.col("user_id").alias("cashier_id"),
+        "start_at",
+        "stop_at",
+    )
+    return per_session.join(sessions, "session_id").select(
+        "session_id",
+        "store_id",
+        "cashier_id",
+        "start_at",
+        "stop_at",
+        "tickets",
+        "lines",
+        F.col("units").cast("double").alias("units"),
+        F.col("gross").cast("double").alias("gross_sales"),
+        F.col("disc").cast("double").alias("discounts"),
+        net_amount("gross", "disc").cast("double").alias("net_sales"),
+    )
+
+
+def basket_stats_by_store(fact: DataFrame) -> DataFrame:
+    """Per store and sale date: tickets, lines, units, gross, lines per ticket and
+    average ticket value (gross per ticket)."""
+    daily = fact.groupBy("store_id", F.to_date("date_order").alias("sale_date")).agg(
+        F.count_distinct("order_id").alias("tickets"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("qty").alias("units"),
+        F.sum("line_gross").alias("gross"),
+    )
+    return daily.select(
+        "store_id",
+        "sale_date",
+        "tickets",
+        "lines",
+        F.col("units").cast("double").alias("units"),
+        F.col("gross").cast("double").alias("gross_sales"),
+        (F.col("lines") / F.col("tickets")).alias("lines_per_ticket"),
+        (F.col("gross").cast("double") / F.col("tickets")).alias("avg_ticket"),
+    )
+
+
+def template_barcode_mismatches(t: Tables) -> DataFrame:
+    """Templates with exactly one variant whose stored barcode is set but differs
+    from that variant's barcode (a stale copy), with both values as stored and
+    whether they agree once outer spaces are trimmed."""
+    single = (
+        t.variants.groupBy(F.col("product_tmpl_id").alias("template_id"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("variant_id"), F.max("barcode").alias("variant_barcode"))
+        .where(F.col("n") == 1)
+    )
+    templates = t.templates.where(F.col("barcode").isNotNull()).select(
+        F.col("id").alias("template_id"), F.col("barcode").alias("template_barcode")
+    )
+    return (
+        templates.join(single, "template_id")
+        .where(~F.col("template_barcode").eqNullSafe(F.col("variant_barcode")))
+        .select(
+            "template_id",
+            "variant_id",
+            "template_barcode",
+            "variant_barcode",
+            F.coalesce(F.trim("template_barcode") == F.trim("variant_barcode"), F.lit(False)).alias(
+                "same_when_trimmed"
+            ),
+        )
+    )
