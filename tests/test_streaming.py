@@ -10,6 +10,7 @@ from decimal import Decimal as D
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.conftest import build_tables
 from tests.golden import AS_OF, fixture_rows
@@ -64,7 +65,8 @@ def as_set(df):
     return {tuple(r) for r in df.collect()}
 
 
-def test_summary_stream_restarts_without_double_counting(spark, scratch):
+@pytest.mark.parametrize("bucket_size", [1, 3, 4096])
+def test_summary_stream_restarts_without_double_counting(spark, scratch, bucket_size):
     source, out = f"{scratch}/incoming", f"{scratch}/summary"
     os.makedirs(source)
     p = ReportParams.of(AS_OF)
@@ -72,15 +74,15 @@ def test_summary_stream_restarts_without_double_counting(spark, scratch):
     parts = arrivals()
     for i in range(2):
         write_arrival(source, i, parts[i])
-    summary_stream(spark, static, p, source, out, files_per_batch=1)
+    summary_stream(spark, static, p, source, out, files_per_batch=1, bucket_size=bucket_size)
     expected = summary_output(report_measures(sales_fact(batch_result(spark, 2)), p, trailing=None))
     assert as_set(read_summary(spark, out)) == as_set(expected)
     for i in range(2, 4):
         write_arrival(source, i, parts[i])
-    summary_stream(spark, static, p, source, out, files_per_batch=1)
+    summary_stream(spark, static, p, source, out, files_per_batch=1, bucket_size=bucket_size)
     expected = summary_output(report_measures(sales_fact(batch_result(spark, 4)), p, trailing=None))
     assert as_set(read_summary(spark, out)) == as_set(expected)
-    summary_stream(spark, static, p, source, out, files_per_batch=1)
+    summary_stream(spark, static, p, source, out, files_per_batch=1, bucket_size=bucket_size)
     assert as_set(read_summary(spark, out)) == as_set(expected)
 
 

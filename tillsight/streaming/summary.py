@@ -27,7 +27,7 @@ from tillsight.params import ReportParams, ntz
 from tillsight.sources.schemas import KEY, TABLE_SCHEMAS
 from tillsight.sources.tables import Tables
 from tillsight.sources.versioned import VersionedTable
-from tillsight.streaming.versions import line_changes
+from tillsight.streaming.versions import DEFAULT_BUCKET_SIZE, line_changes
 
 _SUMS = ["lines", "n_gross", "n_units", "n_disc", "gross", "units", "disc"]
 
@@ -87,15 +87,17 @@ def run_stream(
     keys: Sequence[str],
     scope: Column,
     files_per_batch: int | None = None,
+    bucket_size: int = DEFAULT_BUCKET_SIZE,
 ) -> None:
     """Process every order-line file available under ``source`` (a directory or
     glob of Parquet files, in arrival order) and stop. Progress is kept in
     ``{location}/checkpoint``; running again resumes from there and picks up
-    new files only."""
+    new files only. ``bucket_size`` is the number of consecutive line ids
+    whose state is kept together; it must stay the same across restarts."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["order_lines"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    changes = line_changes(reader.parquet(source))
+    changes = line_changes(reader.parquet(source), bucket_size)
     query = (
         changes.writeStream.foreachBatch(_stream_batch(t, f"{location}/state", list(keys), scope))
         .option("checkpointLocation", f"{location}/checkpoint")
@@ -105,17 +107,21 @@ def run_stream(
     query.awaitTermination()
 
 
-def summary_stream(spark, t: Tables, p: ReportParams, source: str, location: str, files_per_batch=None) -> None:
+def summary_stream(
+    spark, t: Tables, p: ReportParams, source: str, location: str, files_per_batch=None, bucket_size=DEFAULT_BUCKET_SIZE
+) -> None:
     """Keep the sales summary (lines up to the cutoff) current at ``location``."""
     scope = F.col("date_order") <= ntz(p.cutoff)
-    run_stream(spark, t, source, location, [*KEY, "category_id"], scope, files_per_batch)
+    run_stream(spark, t, source, location, [*KEY, "category_id"], scope, files_per_batch, bucket_size)
 
 
-def trailing_stream(spark, t: Tables, p: ReportParams, source: str, location: str, files_per_batch=None) -> None:
+def trailing_stream(
+    spark, t: Tables, p: ReportParams, source: str, location: str, files_per_batch=None, bucket_size=DEFAULT_BUCKET_SIZE
+) -> None:
     """Keep the trailing 30-day sums per store and template current at ``location``."""
     start, end = p.window_bounds()
     scope = F.col("date_order").between(start, end)
-    run_stream(spark, t, source, location, ["store_id", "template_id"], scope, files_per_batch)
+    run_stream(spark, t, source, location, ["store_id", "template_id"], scope, files_per_batch, bucket_size)
 
 
 def _stored(spark: SparkSession, location: str) -> DataFrame:

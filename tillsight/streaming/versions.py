@@ -1,8 +1,8 @@
 """Turn a stream of order-line versions into signed changes.
 
-The state of each line id is the version applied last (its ``write_date``
-and amounts). For every id seen in a micro-batch the newest version of the
-batch is compared with that state:
+The applied version of each line id (its ``write_date`` and amounts) is kept
+in streaming state. For every id seen in a micro-batch the newest version of
+the batch is compared with the applied one:
 
 * older than or as new as the applied version (a stale or repeated row):
   nothing happens;
@@ -12,8 +12,14 @@ batch is compared with that state:
 Downstream aggregates sum ``sign`` times each amount, so a correction
 replaces the old contribution and a repeat adds nothing, however late the
 line arrives: there is no lateness limit and so no state expiry. The state
-is kept in the streaming checkpoint, so a restarted query resumes with it.
-For large line counts use the RocksDB state store provider.
+lives in the streaming checkpoint, so a restarted query resumes with it.
+
+State is grouped by ranges of ``bucket_size`` consecutive line ids: one
+Python call handles a whole range with vectorised pandas instead of one call
+per line, and a range's state is bounded by its size. Line ids are handed
+out increasingly, so a micro-batch of new lines touches few ranges.
+Repeated copies of a row, however many, are reduced chunk by chunk, so
+memory stays bounded by the ids of one range.
 """
 
 from __future__ import annotations
@@ -21,11 +27,13 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tillsight.sources.schemas import PERCENT, PRICE, QTY
 
@@ -40,48 +48,79 @@ CHANGE_SCHEMA = StructType(
         StructField("sign", IntegerType(), False),
     ]
 )
+_AMOUNTS = ["order_id", "product_id", "qty", "price_unit", "discount"]
+_STATE_COLUMNS = ["id", "write_us", *_AMOUNTS]
 STATE_SCHEMA = StructType(
     [
-        StructField("write_us", LongType(), False),
-        StructField("order_id", LongType(), True),
-        StructField("product_id", LongType(), True),
-        StructField("qty", QTY, True),
-        StructField("price_unit", PRICE, True),
-        StructField("discount", PERCENT, True),
+        StructField("id", ArrayType(LongType(), False), False),
+        StructField("write_us", ArrayType(LongType(), False), False),
+        StructField("order_id", ArrayType(LongType(), True), False),
+        StructField("product_id", ArrayType(LongType(), True), False),
+        StructField("qty", ArrayType(QTY, True), False),
+        StructField("price_unit", ArrayType(PRICE, True), False),
+        StructField("discount", ArrayType(PERCENT, True), False),
     ]
 )
-_AMOUNTS = ["order_id", "product_id", "qty", "price_unit", "discount"]
+DEFAULT_BUCKET_SIZE = 4096
 
 
-def _value(v):
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    return v.item() if hasattr(v, "item") else v
+def _newest(rows: pd.DataFrame) -> pd.DataFrame:
+    """The newest row of each id (rows tying on the version are identical copies)."""
+    return rows.sort_values(["id", "write_us"], kind="stable").drop_duplicates("id", keep="last")
 
 
-_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
+def _objects(values) -> list:
+    out = []
+    for v in values:
+        if v is None or (isinstance(v, float) and v != v):
+            out.append(None)
+        elif isinstance(v, np.generic):
+            out.append(v.item())
+        else:
+            out.append(v)
+    return out
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest, new_us = None, -1
+    incoming = None
     for pdf in batches:
         stamps = pdf["write_date"].to_numpy().astype("datetime64[us]").astype("int64")
-        i = int(stamps.argmax())
-        if stamps[i] > new_us:
-            new_us, newest = int(stamps[i]), pdf.iloc[i]
-    if newest is None:
+        chunk = _newest(pdf.assign(write_us=stamps)[_STATE_COLUMNS])
+        incoming = chunk if incoming is None else _newest(pd.concat([incoming, chunk]))
+    if incoming is None or incoming.empty:
         return
-    line_id = int(key[0])
-    rows = []
+    incoming = incoming.set_index("id")
     if state.exists:
-        old = state.get
-        if old[0] >= new_us:
+        applied = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get))).set_index("id")
+        old_us = applied["write_us"].reindex(incoming.index)
+        known = old_us.notna().to_numpy()
+        newer_mask = ~known
+        newer_mask[known] = incoming["write_us"].to_numpy()[known] > old_us.to_numpy()[known].astype("int64")
+        newer = incoming[newer_mask]
+        if newer.empty:
             return
-        rows.append((line_id, *old[1:], -1))
-    current = tuple(_value(newest[c]) for c in _AMOUNTS)
-    rows.append((line_id, *current, 1))
-    state.update((new_us, *current))
-    yield pd.DataFrame.from_records(rows, columns=_COLUMNS)
+        retracted = applied.loc[applied.index.intersection(newer.index)]
+        kept = applied.drop(index=retracted.index)
+    else:
+        newer, retracted, kept = incoming, None, None
+    parts = [newer[_AMOUNTS].assign(sign=1)]
+    if retracted is not None and not retracted.empty:
+        parts.insert(0, retracted[_AMOUNTS].assign(sign=-1))
+    out = pd.concat(parts).reset_index()
+    merged = newer if kept is None or kept.empty else pd.concat([kept, newer])
+    merged = merged.reset_index()
+    state.update(tuple(_objects(merged[c].tolist()) for c in _STATE_COLUMNS))
+    yield pd.DataFrame(
+        {
+            "id": out["id"].astype("int64"),
+            "order_id": _objects(out["order_id"].tolist()),
+            "product_id": _objects(out["product_id"].tolist()),
+            "qty": _objects(out["qty"].tolist()),
+            "price_unit": _objects(out["price_unit"].tolist()),
+            "discount": _objects(out["discount"].tolist()),
+            "sign": out["sign"].astype("int32"),
+        }
+    )
 
 
 # The state function runs in Python workers; shipping this module's code with
@@ -89,10 +128,11 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def line_changes(lines: DataFrame) -> DataFrame:
+def line_changes(lines: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """Signed changes (``sign`` = -1 retracts, +1 adds) from a stream of order lines."""
     return (
         lines.select("id", *_AMOUNTS, "write_date")
-        .groupBy("id")
+        .withColumn("_range", F.floor(F.col("id") / F.lit(bucket_size)))
+        .groupBy("_range")
         .applyInPandasWithState(_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
