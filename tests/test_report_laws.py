@@ -98,3 +98,18 @@ def test_month_report_equals_report_of_that_month(spark, data_dir):
         spark, location, as_of="2024-02-29 23:59:59", date_begin="2024-02-01 00:00:00", seller_ids=()
     )
     assert sorted(month.collect()) == sorted(direct.collect())
+
+
+def test_search_ignores_case(spark, tables, report):
+    lower = browse.search_report(report, tables, ["central", "5"], ["café", "té"])
+    upper = browse.search_report(report, tables, ["CENTRAL", "5"], ["CAFÉ", "TÉ"])
+    assert lower.count() > 0
+    assert sorted(lower.collect()) == sorted(upper.collect())
+
+
+def test_totals_of_an_empty_report(tables):
+    empty = build_report(tables, ReportParams.of("2025-01-01 00:00:00", store_ids=[-1]))
+    row = browse.report_totals(empty).first()
+    assert row["report_rows"] == 0
+    assert row["gross_sales"] == 0.0
+    assert browse.group_report(empty, "store_id").count() == 0
