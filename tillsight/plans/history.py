@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import per_day
+from tillsight.functions.columns import net_amount, per_day
 from tillsight.operators.summary import contributions, measure_groups
 from tillsight.params import TRAILING_DAYS
 from tillsight.sources.schemas import KEY
@@ -114,10 +114,10 @@ def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
     month: it covers every line with ``date_order <= as_of`` and averages the
     30 days before ``as_of``. In one pass over the fact each line is tagged
     with the first snapshot that includes it and with the (at most two)
-    snapshots whose trailing window holds it; the tagged lines are
-    pre-aggregated, and only the report partial sums are then spread to every
-    later snapshot, so the expansion grows with report keys times snapshots,
-    never with lines.
+    snapshots whose trailing window holds it, and the tagged lines are
+    pre-aggregated. Running sums over those partial sums give each report key's
+    cumulative measures, which are spread over the snapshots until the key's
+    next change, so the expansion is the output itself, never the lines.
     """
     if not snapshot_dates:
         raise ValueError("no snapshot dates")
@@ -149,20 +149,43 @@ def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
         F.sum("qty").alias("units"),
         F.sum("line_discount").alias("disc"),
     )
-    later = F.filter(snaps, lambda s: s >= F.col("snap"))
-    spread = partial.withColumn(
-        "snapshot_date", F.explode(F.when(F.col("is_report"), later).otherwise(F.array(F.col("snap"))))
+    # One shuffle of the partial sums by store and template; every window below is
+    # clustered by a superset of these keys, so the rest runs inside partitions.
+    # A hot store and template holds at most sellers x snapshots rows here.
+    keyed = partial.repartition("store_id", "template_id")
+    ordered = Window.partitionBy(*KEY).orderBy("snap", "is_report")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    report = F.col("is_report")
+    trail = F.struct(F.col("snap").alias("snap"), F.col("gross").alias("gross"), F.col("units").alias("units"))
+    timeline = keyed.select(
+        *KEY,
+        "category_id",
+        "snap",
+        "is_report",
+        F.min(F.when(report, F.col("snap"))).over(after).alias("next_snap"),
+        F.sum(F.when(report, F.col("n"))).over(running).alias("report_lines"),
+        F.sum(F.when(report, F.col("gross"))).over(running).alias("gross_sales"),
+        F.sum(F.when(report, F.col("units"))).over(running).alias("units"),
+        F.sum(F.when(report, F.col("disc"))).over(running).alias("discounts"),
+        # at most one trailing partial per snapshot, so the list is bounded by the snapshot count
+        F.collect_list(F.when(~report, trail)).over(whole).alias("trail"),
+    ).where(report)
+    until_next = F.filter(
+        snaps, lambda s: (s >= F.col("snap")) & (F.col("next_snap").isNull() | (s < F.col("next_snap")))
     )
-    is_report = F.col("is_report")
-    contribs = spread.select(
+    rows = timeline.withColumn("snapshot_date", F.explode(until_next))
+    mine = F.get(F.filter("trail", lambda x: x["snap"] == F.col("snapshot_date")), 0)
+    w = Window.partitionBy("snapshot_date", "store_id", "template_id")
+    return rows.select(
         "snapshot_date",
         *KEY,
         "category_id",
-        F.when(is_report, F.col("n")).alias("r_lines"),
-        F.when(is_report, F.col("gross")).alias("r_gross"),
-        F.when(is_report, F.col("units")).alias("r_units"),
-        F.when(is_report, F.col("disc")).alias("r_disc"),
-        F.when(~is_report, F.col("gross")).alias("t_gross"),
-        F.when(~is_report, F.col("units")).alias("t_units"),
+        "gross_sales",
+        "units",
+        "discounts",
+        net_amount("gross_sales", "discounts").alias("net_sales"),
+        F.sum(mine["gross"]).over(w).alias("trail_gross"),
+        F.sum(mine["units"]).over(w).alias("trail_units"),
     )
-    return measure_groups(contribs, ["snapshot_date", *KEY], ["snapshot_date", "store_id", "template_id"])
