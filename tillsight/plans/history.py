@@ -151,8 +151,11 @@ def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
     )
     # One shuffle of the partial sums by store and template; every window below is
     # clustered by a superset of these keys, so the rest runs inside partitions.
-    # A hot store and template holds at most sellers x snapshots rows here.
-    keyed = partial.repartition("store_id", "template_id")
+    # A hot store and template holds at most sellers x snapshots rows here. The
+    # partition count is fixed so that adaptive execution does not merge these
+    # small partitions: the rows multiply by up to the snapshot count below.
+    spark = fact.sparkSession
+    keyed = partial.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "store_id", "template_id")
     ordered = Window.partitionBy(*KEY).orderBy("snap", "is_report")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = ordered.rowsBetween(1, Window.unboundedFollowing)
