@@ -404,3 +404,13 @@ def category_tree_sales(spark: SparkSession, location: str, as_of=YEAR_END) -> D
     t = load_tables(spark, location)
     summary = report_measures(_sales_fact(t), ReportParams.of(as_of), trailing=None)
     return categories.category_tree_sales(summary, t.categories)
+
+
+def hourly_sales_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets, lines, units and gross per store, weekday and hour of sale."""
+    return audits.hourly_sales_profile(_sales_fact(load_tables(spark, location)))
+
+
+def seller_ranking_by_store(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+    """Sellers ranked by net sales within each store and month, with their share."""
+    return audits.seller_ranking_by_store(_sales_fact(load_tables(spark, location)), ReportParams.of(as_of))

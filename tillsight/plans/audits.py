@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import net_amount
@@ -268,3 +268,59 @@ def template_barcode_mismatches(t: Tables) -> DataFrame:
             ),
         )
     )
+
+
+def hourly_sales_profile(fact: DataFrame) -> DataFrame:
+    """Per store, ISO weekday (1 = Monday) and hour of the sale: tickets, lines,
+    units and gross, to plan till staffing."""
+    when = F.col("date_order")
+    profile = fact.groupBy(
+        "store_id",
+        (F.weekday(when) + 1).alias("weekday"),
+        F.hour(when).alias("hour"),
+    ).agg(
+        F.count_distinct("order_id").alias("tickets"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("qty").alias("units"),
+        F.sum("line_gross").alias("gross"),
+    )
+    return profile.select(
+        "store_id",
+        "weekday",
+        "hour",
+        "tickets",
+        "lines",
+        F.col("units").cast("double").alias("units"),
+        F.col("gross").cast("double").alias("gross_sales"),
+    )
+
+
+def seller_ranking_by_store(fact: DataFrame, p: ReportParams) -> DataFrame:
+    """Sellers ranked by net sales within each store and calendar month (lines up to
+    the cutoff), with their share of the store's net sales that month.
+
+    Net sales follow the report: gross minus discounts, null when either sum
+    is null; null nets rank last. The ranking window holds one row per seller
+    of a store and month, however many lines a busy store has.
+    """
+    per_seller = until(fact, p).groupBy(
+        "store_id", F.trunc(F.to_date("date_order"), "month").alias("month"), "seller_id"
+    ).agg(F.sum("line_gross").alias("gross"), F.sum("line_discount").alias("disc"))
+    net = net_amount("gross", "disc")
+    w = Window.partitionBy("store_id", "month")
+    ranked = per_seller.withColumn("net", net).select(
+        "store_id",
+        "month",
+        "seller_id",
+        F.col("net").cast("double").alias("net_sales"),
+        F.rank().over(w.orderBy(F.col("net").desc_nulls_last())).alias("rank"),
+        F.sum("net").over(w).alias("store_net"),
+    )
+    return ranked.select(
+        "store_id",
+        "month",
+        "seller_id",
+        "net_sales",
+        "rank",
+        F.when(F.col("store_net") != 0, F.col("net_sales") / F.col("store_net").cast("double")).alias("share"),
+    )
