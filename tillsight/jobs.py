@@ -414,3 +414,8 @@ def hourly_sales_profile(spark: SparkSession, location: str) -> DataFrame:
 def seller_ranking_by_store(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
     """Sellers ranked by net sales within each store and month, with their share."""
     return audits.seller_ranking_by_store(_sales_fact(load_tables(spark, location)), ReportParams.of(as_of))
+
+
+def stock_cover_days(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+    """Days of stock on hand per template at the trailing daily unit rate."""
+    return plans.stock_cover_days(load_tables(spark, location), ReportParams.of(as_of))

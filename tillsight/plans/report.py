@@ -143,6 +143,35 @@ def reorder_candidates(t: Tables, p: ReportParams) -> DataFrame:
     )
 
 
+def stock_cover_days(t: Tables, p: ReportParams) -> DataFrame:
+    """Days of stock on hand per template at the trailing daily unit rate (all
+    stores and sellers, the 30-day window before ``as_of``).
+
+    One row per template with a stock row: on hand, the reorder minimum, the
+    trailing units per day, and ``cover_days`` = on hand / daily units (null
+    when the rate is not positive or unknown). ``below_minimum`` flags stock
+    at or under the reorder minimum of a template that has reorder rules.
+    """
+    rate = (
+        sales_fact(t)
+        .where(in_trailing_window(p))
+        .groupBy("template_id")
+        .agg(F.sum("qty").alias("trailing_units"))
+    )
+    stock = t.product_stock.select("template_id", "on_hand", "reorder_rules", "reorder_min")
+    daily = F.col("trailing_units").cast("double") / 30.0
+    return stock.join(rate, "template_id", "left").select(
+        "template_id",
+        F.col("on_hand").cast("double").alias("on_hand"),
+        F.col("reorder_min").cast("double").alias("reorder_min"),
+        daily.alias("avg_daily_units"),
+        F.when(daily > 0, F.col("on_hand").cast("double") / daily).alias("cover_days"),
+        F.coalesce(
+            (F.col("reorder_rules") >= 1) & (F.col("on_hand") <= F.col("reorder_min")), F.lit(False)
+        ).alias("below_minimum"),
+    )
+
+
 __all__ = [
     "below_cost_sales",
     "build_report",
@@ -153,5 +182,6 @@ __all__ = [
     "sales_report",
     "seller_velocity_report",
     "stock_and_reorder",
+    "stock_cover_days",
     "summary_output",
 ]
