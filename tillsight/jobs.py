@@ -10,8 +10,6 @@ by keyword.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -357,9 +355,7 @@ def monthly_report_snapshots(
     """Write the missing month-end snapshots of the report; returns every snapshot."""
     out = out or work_location(spark, "monthly_report_snapshots")
     t = load_tables(spark, location)
-    dates = [(m.replace(day=28) + timedelta(days=4)).replace(day=1) - timedelta(days=1)
-             for m in history.month_starts(first_month, last_month)]
-    snapshots.write_snapshots(t, out, dates)
+    snapshots.write_snapshots(t, out, history.month_ends(first_month, last_month))
     return snapshots.read_snapshots(spark, out)
 
 

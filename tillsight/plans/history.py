@@ -107,6 +107,15 @@ def month_starts(first_month: str, last_month: str) -> list[date]:
     return out
 
 
+def month_ends(first_month: str, last_month: str) -> list[date]:
+    """Last days of the months from ``first_month`` to ``last_month`` inclusive."""
+    ends = []
+    for start in month_starts(first_month, last_month):
+        following = date(start.year + start.month // 12, start.month % 12 + 1, 1)
+        ends.append(date.fromordinal(following.toordinal() - 1))
+    return ends
+
+
 def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
     """Cumulative report measures at each month end in ``snapshot_dates``.
 
