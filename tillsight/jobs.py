@@ -360,23 +360,37 @@ def monthly_report_snapshots(
 
 
 def sales_summary_stream(
-    spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END, source: str | None = None
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    as_of=YEAR_END,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain the sales summary from the order lines read as a stream; returns it
     once every available line has been processed."""
     out = out or work_location(spark, "sales_summary_stream")
     t = load_tables(spark, location)
-    streaming.summary_stream(spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out)
+    streaming.summary_stream(
+        spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out, files_per_batch
+    )
     return streaming.read_summary(spark, out)
 
 
 def trailing_averages_stream(
-    spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END, source: str | None = None
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    as_of=YEAR_END,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain the trailing averages from the order lines read as a stream."""
     out = out or work_location(spark, "trailing_averages_stream")
     t = load_tables(spark, location)
-    streaming.trailing_stream(spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out)
+    streaming.trailing_stream(
+        spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out, files_per_batch
+    )
     return streaming.read_trailing(spark, out)
 
 
