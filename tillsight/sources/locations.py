@@ -16,8 +16,9 @@ def dataset_glob(location: str, name: str) -> str:
 
 def work_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's output on the cluster's shared storage: under
-    the session's ``spark.checkpoint.dir``, which every executor can reach."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    the session's ``spark.checkpoint.dir`` (or the checkpoint directory set on
+    its context), which every executor can reach."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             f"{name}: no output location given and spark.checkpoint.dir is not set; "
