@@ -91,6 +91,14 @@ def test_export_round_trip(spark, awkward_tables, scratch, rows_per_file):
         assert handle.readline().strip() == ",".join(browse.EXPORT_COLUMNS)
 
 
+def test_parquet_export_round_trip(spark, awkward_tables, scratch):
+    report = build_report(awkward_tables, ReportParams.of(AS_OF))
+    path = f"{scratch}/export"
+    export.export_report(report, awkward_tables, path, fmt="parquet")
+    back = export.read_export(spark, path, fmt="parquet")
+    assert sorted(back.collect()) == sorted(browse.export_view(report, awkward_tables).collect())
+
+
 def test_export_is_in_store_order(spark, tables, scratch):
     report = build_report(tables, ReportParams.of(AS_OF))
     path = f"{scratch}/export"

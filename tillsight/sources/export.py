@@ -57,9 +57,25 @@ def _numbered_export(report: DataFrame, t: Tables, restart_by: Sequence[str] = (
     return number_rows(export_rows(report, t), EXPORT_SORT, restart_by=restart_by)
 
 
-def export_report(report: DataFrame, t: Tables, path: str, rows_per_file: int | None = None) -> None:
-    """Write the report's export layout to ``path`` (which must not exist)."""
+def export_report(
+    report: DataFrame, t: Tables, path: str, fmt: str = "csv", rows_per_file: int | None = None
+) -> None:
+    """Write the report's export layout to ``path`` (which must not exist).
+
+    ``fmt="csv"`` writes delimited text without ``line_no`` (the order of the
+    files and rows carries it); ``fmt="parquet"`` keeps ``line_no`` as a
+    column, for tools that read Parquet.
+    """
     numbered = _numbered_export(report, t)
+    if fmt == "parquet":
+        out = export_output(numbered).sortWithinPartitions("line_no")
+        writer = out.write.mode("errorifexists")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(path)
+        return
+    if fmt != "csv":
+        raise ValueError(f"unknown export format {fmt!r}")
     out = export_output(numbered).sortWithinPartitions("line_no").select(*EXPORT_COLUMNS)
     writer = out.write.mode("errorifexists").options(**WRITE_OPTIONS)
     if rows_per_file:
@@ -104,8 +120,10 @@ def _positions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Read an export back: ``line_no`` then the exported columns, typed."""
+    if fmt == "parquet":
+        return spark.read.parquet(path).select("line_no", *EXPORT_COLUMNS)
     rows = spark.read.options(**READ_OPTIONS).schema(EXPORT_SCHEMA).csv(path)
     return _positions(rows, []).select("line_no", *EXPORT_COLUMNS)
 
