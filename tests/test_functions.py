@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import money_text
@@ -76,3 +79,12 @@ def test_fill_defaults_and_export_order(spark):
     assert [r["store_id"] for r in rows] == [1, 2]
     assert rows[1]["barcode"] == "" and rows[1]["units"] == 0.0 and rows[1]["reorder_rules"] == 0
     assert rows[0]["units"] == 1.5
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.decimals(min_value=-10**12, max_value=10**12, places=11, allow_nan=False, allow_infinity=False))
+def test_money_text_matches_decimal_formatting(spark, amount):
+    cents = amount.quantize(D("0.01"), rounding=ROUND_HALF_UP)
+    expected = ("-" if cents < 0 else "") + "$" + f"{abs(cents):,.2f}"
+    df = spark.createDataFrame([(amount,)], "amount decimal(38,11)")
+    assert df.select(money_text("amount")).first()[0] == expected
