@@ -28,6 +28,7 @@ from tillsight.sources.report_store import read_report
 from tillsight.sources.report_store import refresh_report as refresh_report_table
 from tillsight.sources.tables import load_tables
 from tillsight.streaming import summary as streaming
+from tillsight.streaming.versions import DEFAULT_BUCKET_SIZE
 
 YEAR_END = "2025-01-01 00:00:00"
 SELLERS = (2, 3, 5, 8, 13)
@@ -366,13 +367,14 @@ def sales_summary_stream(
     as_of=YEAR_END,
     source: str | None = None,
     files_per_batch: int | None = None,
+    bucket_size: int = DEFAULT_BUCKET_SIZE,
 ) -> DataFrame:
     """Maintain the sales summary from the order lines read as a stream; returns it
     once every available line has been processed."""
     out = out or work_location(spark, "sales_summary_stream")
     t = load_tables(spark, location)
     streaming.summary_stream(
-        spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out, files_per_batch
+        spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out, files_per_batch, bucket_size
     )
     return streaming.read_summary(spark, out)
 
@@ -384,12 +386,13 @@ def trailing_averages_stream(
     as_of=YEAR_END,
     source: str | None = None,
     files_per_batch: int | None = None,
+    bucket_size: int = DEFAULT_BUCKET_SIZE,
 ) -> DataFrame:
     """Maintain the trailing averages from the order lines read as a stream."""
     out = out or work_location(spark, "trailing_averages_stream")
     t = load_tables(spark, location)
     streaming.trailing_stream(
-        spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out, files_per_batch
+        spark, t, ReportParams.of(as_of), source or dataset_glob(location, "order_lines"), out, files_per_batch, bucket_size
     )
     return streaming.read_trailing(spark, out)
 
