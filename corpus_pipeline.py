@@ -9,10 +9,62 @@ columns of ``documents``; each stage's result is stored before the next one star
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-STAGES: list = []
+from tillsight.llm.decontamination import find_benchmark_passages
+from tillsight.llm.jobs import language_model, surrogate_key, table, tokenizer_file
+from tillsight.llm.language import UNDETERMINED, identify_language
+from tillsight.llm.packing import pack_documents
+from tillsight.llm.shared import written
+from tillsight.llm.simhash import near_duplicates
+from tillsight.llm.surrogates import replace_personal_data
+
+
+def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Documents whose language can be told; ``lang`` is left as it was. Texts without a
+    letter go. An ambiguous one stays: it has a language, only which is in doubt."""
+    found = identify_language(docs, language_model(spark, location))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """The document with the smallest id of every near-duplicate group, and documents
+    without an id, which cannot be told apart."""
+    others = near_duplicates(docs, shingle=4, radius=4).where("doc_id <> component_id").select("doc_id")
+    return docs.join(written(others, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def without_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Documents that share no passage with a benchmark item. Documents without an id
+    are judged together: all go if one has a passage."""
+    found = find_benchmark_passages(docs, table(spark, location, "benchmark")).where("n_hit > 0")
+    hit = written(found.select(F.col("doc_id").alias("hit_id")), "contaminated")
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti").select(*docs.columns)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and its new length."""
+    replaced = replace_personal_data(docs, surrogate_key())
+    return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """The place of every document in training sequences of 4,096 tokens."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+STAGES = [
+    ("language", known_language),
+    ("near duplicates", one_of_each_group),
+    ("benchmark passages", without_benchmark_passages),
+    ("personal data", without_personal_data),
+    ("packing", packed),
+]
 
 
 def run(spark: SparkSession, location: str) -> DataFrame:
     """The packed sequences of the documents that pass every stage."""
-    raise NotImplementedError
+    docs = table(spark, location, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = written(stage(spark, docs, location), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, location)

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import find_benchmark_passages
 from tillsight.llm.language import LanguageModel, identify_language, train_language_model
+from tillsight.llm.licenses import scan_licenses
+from tillsight.llm.line_cleaning import clean_lines
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.simhash import near_duplicates
+from tillsight.llm.surrogates import replace_personal_data
+from tillsight.llm.toxicity import grade_severity, train_severity_model
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -68,3 +72,46 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document's place in training sequences of 4,096 tokens."""
     return pack_documents(table(spark, location, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Text measures of every document and whether line-first cleaning keeps it."""
+    docs = table(spark, location, "documents").select("doc_id", "text")
+    return clean_lines(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", F.col("lost").alias("share_removed")
+    )
+
+
+def document_licenses(spark: SparkSession, location: str) -> DataFrame:
+    """The licenses that every document names, and where."""
+    found = scan_licenses(table(spark, location, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base_places").cast("long").alias("n_base"),
+        F.array_min(F.transform("base_places", lambda p: p.start)).cast("long").alias("first_word"),
+        F.array_max(F.transform("base_places", lambda p: p.start)).cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def surrogate_key() -> str:
+    """The secret that surrogates are drawn with: SURROGATE_KEY, or a fixed one for trials."""
+    return os.environ.get("SURROGATE_KEY", "trial key")
+
+
+def documents_without_personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    docs = table(spark, location, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key()).withColumn("n_replaced", F.size("replaced").cast("long"))
+
+
+def document_severity(spark: SparkSession, location: str) -> DataFrame:
+    """The expected severity of toxic language in every document, learned from the
+    labelled ones; their label tells two grades apart, harmless and toxic."""
+    docs = table(spark, location, "documents").select("doc_id", "text")
+    labels = table(spark, location, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    graded = grade_severity(docs, train_severity_model(docs.join(labels, "doc_id")))
+    return graded.select("doc_id", "severity", "severity_grade", (F.col("severity_grade") > 0).alias("toxic"))
