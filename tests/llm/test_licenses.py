@@ -48,5 +48,4 @@ def test_rules_are_valid_and_pass_the_prefilter():
     assert len(rules) > 250
     for keyword, expression, label, priority in rules:
         assert re.compile(expression) and label and 0 < priority <= 100
-        assert re.search(r"licen|gpl|cc0|wtfpl|all rights|public domain|creative commons|cc by|clause", expression), expression
-    assert re.compile(PREFILTER)
+        assert any(part in expression for part in [*PREFILTER, "cc by"]), expression

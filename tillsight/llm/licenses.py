@@ -68,12 +68,9 @@ REFERENCES = [
     ("", 60),
 ]
 
-# Some word of every rule or base phrase; texts without any of them are not searched.
-PREFILTER = (
-    r"(?i)licen[cs]e|gpl|cc0|wtfpl|all[^a-z]+rights[^a-z]+reserved|public[^a-z]+domain|creative[^a-z]+commons"
-    r"|cc" + NOT_WORD + "by"
-    r"|(?:bsd" + NOT_WORD + "[23]|[23]|two|three)" + NOT_WORD + "clause"
-)
+# In lower case, some part of every rule or base phrase; texts without any are not searched.
+PREFILTER = ["licens", "licenc", "gpl", "cc0", "wtfpl", "reserved", "domain", "creative", "clause"]
+CC_BY = "(?i)cc" + NOT_WORD + "by"
 
 
 def signature_rules() -> list[tuple[str, str, str, int]]:
@@ -122,7 +119,10 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    words = F.when(text.rlike(PREFILTER), F.regexp_replace(F.concat(F.lit(" "), F.translate(text, upper, lower), F.lit(" ")), NOT_WORD, " "))
+    hint = F.contains(F.lower(text), F.lit("cc")) & text.rlike(CC_BY)
+    for part in PREFILTER:
+        hint = hint | F.contains(F.lower(text), F.lit(part))
+    words = F.when(hint, F.regexp_replace(F.concat(F.lit(" "), F.translate(text, upper, lower), F.lit(" ")), NOT_WORD, " "))
     rules = F.array(*(F.struct(F.lit(k).alias("keyword"), F.lit(e).alias("expression"), F.lit(n).alias("label"), F.lit(p).alias("priority")) for k, e, n, p in signature_rules()))
     found = F.flatten(
         F.transform(

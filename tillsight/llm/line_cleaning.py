@@ -1,7 +1,7 @@
 """Line-first cleaning of web text, in built-in SQL functions only.
 
 Lines are judged one by one: menus, lines full of symbols, site boilerplate and
-lines that end without punctuation go. A document that loses too much of its text
+lines in which no sentence ends go. A document that loses too much of its text
 this way is rejected, as are very short and very repetitive ones.
 """
 
@@ -16,26 +16,29 @@ SYMBOLS = r"[#*$%&|<>]"
 
 # A line with two or more of these separators is a menu or a table row.
 MENU = r"[|»›•·].*[|»›•·]"
-# Characters that running text has few of, repeated exclamation marks included.
-NOISE = r"[#*$%&|<>{}=~^\\@_]|[!?](?=[!?])|(?<=[!?])[!?]"
-# Sentence ends, also before closing quotes and brackets.
-SENTENCE_END = r"[.!?…:;。！？]['\"’”»)\]]*" + BLANKS + "*$"
-# Phrases of site furniture; they count in lines of up to 200 characters.
-BOILERPLATE = (
-    r"(?i)all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|(?:uses?|accept) cookies"
-    r"|enable javascript|subscribe to our|sign up for|log ?in to|click here|read more|share this|follow us on"
-    r"|add to cart|back to top|skip to content|lorem ipsum|alle rechte vorbehalten|tous droits réservés"
-    r"|todos los derechos reservados"
-)
+# Characters that running text has few of.
+NOISE = r"[#*$%&|<>{}=~^\\@_!]"
+# The end of a sentence somewhere in the line, also before closing quotes and brackets.
+SENTENCE_END = r"[.!?…:;。！？]['\"’”»)\]]*(?:" + BLANKS + "|$)"
+# Phrases of site furniture, in lower case; they count in lines of up to 200 characters.
+BOILERPLATE = [
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "uses cookies",
+    "use cookies", "accept cookies", "enable javascript", "subscribe to our", "sign up for", "log in to", "click here",
+    "read more", "share this", "follow us on", "add to cart", "back to top", "skip to content", "lorem ipsum",
+    "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
+]
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is a menu, mostly symbols, boilerplate or no sentence."""
+    furniture = F.lit(False)
+    for phrase in BOILERPLATE:
+        furniture = furniture | F.contains(F.lower(line), F.lit(phrase))
     return (
         ~line.rlike(SENTENCE_END)
         | line.rlike(MENU)
         | (F.regexp_count(line, F.lit(NOISE)) * 10 > F.length(line))
-        | ((F.length(line) <= 200) & line.rlike(BOILERPLATE))
+        | ((F.length(line) <= 200) & furniture)
     )
 
 

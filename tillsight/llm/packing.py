@@ -34,28 +34,38 @@ CACHED_WORDS = 400_000  # words whose token ids a worker remembers, about 80 MB
 def token_bytes(tokenizer_json: str) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its token ids as little-endian 32-bit numbers.
 
-    For tokenizers that drop white space and never join across it: a text's ids are
-    those of its words in turn, so each word is tokenized once and remembered.
+    For tokenizers that lower-case, drop white space and split letters from the rest:
+    a text's ids are those of its words in turn, so each word is tokenized once and
+    remembered. Words of ASCII letters need nothing but the vocabulary's merges.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    merge = tokenizer.model.tokenize
     known: dict[bytes, bytes] = {}
 
+    def learn(missing: list[bytes]) -> None:
+        spelled = [w.decode() for w in missing]
+        encoding = tokenizer.encode("\n".join(spelled), add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        starts = np.array([s for s, _ in encoding.offsets], np.int64)
+        bounds = [0, *np.searchsorted(starts, np.cumsum([len(w) + 1 for w in spelled])).tolist()]
+        known.update((w, ids[s:e].tobytes()) for w, s, e in zip(missing, bounds, bounds[1:]))
+
     def encode(text: bytes) -> bytes:
         words = text.split()
-        if missing := list(set(words).difference(known)):
+        if missing := set(words).difference(known):
             if len(known) > CACHED_WORDS:
                 known.clear()
-                missing = list(set(words))
-            spelled = [w.decode() for w in missing]
-            encoding = tokenizer.encode("\n".join(spelled), add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4")
-            starts = np.array([s for s, _ in encoding.offsets], np.int64)
-            ends = np.cumsum([len(w) + 1 for w in spelled])
-            bounds = [0, *np.searchsorted(starts, ends).tolist()]
-            known.update((w, ids[s:e].tobytes()) for w, s, e in zip(missing, bounds, bounds[1:]))
+                missing = set(words)
+            parts = [(w, body := w.rstrip(b".,;:!?"), w[len(body) :]) for w in missing]
+            plain = [p for p in parts if p[1].isalpha()]
+            if others := {w for w, body, _ in parts if not body.isalpha()} | {tail for _, _, tail in plain if tail}:
+                learn(list(others))
+            for word, body, tail in plain:
+                ids = b"".join(t.id.to_bytes(4, "little") for t in merge(body.lower().decode()))
+                known[word] = ids + known[tail] if tail else ids
         return b"".join(map(known.__getitem__, words))
 
     return encode

@@ -22,25 +22,27 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.shared import written
 
-_NOT_BEFORE, _NOT_AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: Patterns by kind; the first that matches at a place counts.
+_TITLES = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа)\.? "
+_SECRET_NAMES = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
+#: Patterns by kind; the first that matches at a place counts. None starts inside a word.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "ip": r"(?<![\p{L}\p{N}.])" + _OCTET + r"(?:\." + _OCTET + r"){3}(?!\.?[\p{L}\p{N}])",
-    "secret": r"(?<=(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\p{L}\p{N}+/_=-]{8,}"
-    r"|" + _NOT_BEFORE + r"(?=[a-f]*[0-9])[0-9a-f]{32,}" + _NOT_AFTER,
-    "iban": _NOT_BEFORE + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _NOT_AFTER,
-    "phone": _NOT_BEFORE + r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}" + _NOT_AFTER
-    + r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}" + _NOT_AFTER
-    + r"|" + _NOT_BEFORE + r"\d{3}[ .-]\d{3}[ .-]\d{4}" + _NOT_AFTER,
-    "identity": _NOT_BEFORE + r"\d{3}-\d{2}-\d{4}" + _NOT_AFTER,
-    "card": _NOT_BEFORE + r"\d(?:[ -]?\d){12,18}" + _NOT_AFTER,
-    "name": r"(?<=" + _NOT_BEFORE + r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа)\.? )\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "ip": r"(?<!\.)" + _OCTET + r"(?:\." + _OCTET + r"){3}(?!\.?[\p{L}\p{N}])",
+    "secret": r"(?<=[:=\s\"'])(?=[\p{L}\p{N}+/_=-]{8})(?<=[:=]\s{0,3}[\"']?)(?<=" + _SECRET_NAMES + r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\p{L}\p{N}+/_=-]{8,}"
+    r"|(?=[a-f]*[0-9])[0-9a-f]{32,}" + _END,
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _END,
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}" + _END
+    + r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}" + _END
+    + r"|\d{3}[ .-]\d{3}[ .-]\d{4}" + _END,
+    "identity": r"\d{3}-\d{2}-\d{4}" + _END,
+    "card": r"\d(?:[ -]?\d){12,18}" + _END,
+    "name": r"(?=\p{Lu})(?<= )(?<=(?<![\p{L}\p{N}])" + _TITLES + r")\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
 }
-ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
-#: Texts without any of these have no entity.
-HINT = r"[0-9@:=]|Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|Госпо"
+ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
+#: A text without any of these characters and words has no entity.
+HINT_CHARACTERS, HINT_WORDS = "[0-9@:=]", ["Mr", "Ms", "Miss", "Herr", "Frau", "Señor", "Monsieur", "Madame", "Госпо"]
 FEMALE_TITLE = r"(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)\.? $"
 
 #: Characters that replace each other.
@@ -74,7 +76,7 @@ def _kind(entity: Column, before: Column) -> Column:
     kind = F.when(entity.contains("@") & whole["email"], "email")
     for name in ("ip", "iban", "phone", "identity", "card"):
         kind = kind.when(whole[name], name)
-    named = before.rlike(r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? $")
+    named = before.rlike(_TITLES + "$")
     return kind.when(named, F.when(before.rlike(FEMALE_TITLE), "name-f").otherwise("name-m")).otherwise("secret")
 
 
@@ -123,7 +125,10 @@ def _surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Colum
 
 def _with_entities(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` with ``_parts``, the texts around the entities, and ``_entities``: (kind, entity)."""
-    hinted = F.when(F.col(text_col).rlike(HINT), F.col(text_col))
+    hint = F.col(text_col).rlike(HINT_CHARACTERS)
+    for word in HINT_WORDS:
+        hint = hint | F.contains(F.col(text_col), F.lit(word))
+    hinted = F.when(hint, F.col(text_col))
     found = F.transform(
         F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0)),
         lambda e, i: F.struct(_kind(e, F.get("_parts", i)).alias("kind"), e.alias("entity")),
@@ -161,7 +166,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     itself replaced; the other columns stay as they are.
     """
     found = _with_entities(docs, text_col)
-    redrawn = _redrawn(docs.select(text_col).transform(_with_entities, text_col).select(F.explode("_entities").alias("e")).select("e.*"), key)
+    redrawn = _redrawn(docs.select(text_col).transform(_with_entities, text_col).select(F.explode_outer("_entities").alias("e")).select("e.*").where("entity is not null"), key)
     attempt = lambda e: F.lit(0)
     if redrawn is not None:
         here = found.select(F.col(id_col).alias("_id"), F.explode("_entities").alias("e")).select("_id", "e.kind", _canonical(F.col("e.entity")).alias("canonical"))
