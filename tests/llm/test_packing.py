@@ -16,7 +16,7 @@ PATH = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
 def odd_texts():
     rng = random.Random(4)
-    parts = ["The", "naïve", "été", "́x", "don't", "WE'LL", "日本語", "a<|endoftext|>b", "<|startoftext|>", "\x1c", " ", "x y", "ΟΔΟΣ", "İ", "12.5%", "\x00", "'s", "﻿", "👩‍👩‍👧", "ﬁ", "K"]
+    parts = ["The", "naïve", "été", "́x", "don't", "WE'LL", "日本語", "a<|endoftext|>b", "<|startoftext|>", "\x1c", " ", "x y", "ΟΔΟΣ", "İ", "12.5%", "\x00", "'s", "﻿", "👩‍👩‍👧", "ﬁ", "K", "ÀÉÎ,", "ßàÿ", "µª", "×", "ÜBER!?", "don", "a.b", "l'été."]
     gaps = [" ", "\n", "\t", "\r\n", "\x0b", "\x0c", "  "]
     return ["".join(rng.choice(parts) + rng.choice(gaps) for _ in range(n)) for n in (1, 2, 5, 30, 30, 200)]
 

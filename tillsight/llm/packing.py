@@ -27,7 +27,11 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.shared import extended, written
 
-CACHED_WORDS = 400_000  # words whose token ids a worker remembers, about 80 MB
+CACHED_WORDS = 800_000  # words whose token ids a worker remembers, about 150 MB
+
+# Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from 256 on.
+_INVISIBLE = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_INVISIBLE)}
 
 
 @lru_cache(maxsize=1)
@@ -36,13 +40,14 @@ def token_bytes(tokenizer_json: str) -> Callable[[bytes], bytes]:
 
     For tokenizers that lower-case, drop white space and split letters from the rest:
     a text's ids are those of its words in turn, so each word is tokenized once and
-    remembered. Words of ASCII letters need nothing but the vocabulary's merges.
+    remembered. Words of Latin-1 letters need nothing but the vocabulary's merges.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     merge = tokenizer.model.tokenize
+    numbers = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
     known: dict[bytes, bytes] = {}
 
     def learn(missing: list[bytes]) -> None:
@@ -59,12 +64,12 @@ def token_bytes(tokenizer_json: str) -> Callable[[bytes], bytes]:
             if len(known) > CACHED_WORDS:
                 known.clear()
                 missing = set(words)
-            parts = [(w, body := w.rstrip(b".,;:!?"), w[len(body) :]) for w in missing]
-            plain = [p for p in parts if p[1].isalpha()]
-            if others := {w for w, body, _ in parts if not body.isalpha()} | {tail for _, _, tail in plain if tail}:
+            parts = [(w, body := w.rstrip(b".,;:!?"), w[len(body) :], body.decode()) for w in missing]
+            plain = [p for p in parts if p[3].isalpha() and max(p[3]) <= "ÿ"]
+            if others := missing.difference(w for w, *_ in plain) | {tail for _, _, tail, _ in plain if tail}:
                 learn(list(others))
-            for word, body, tail in plain:
-                ids = b"".join(t.id.to_bytes(4, "little") for t in merge(body.lower().decode()))
+            for word, _, tail, letters in plain:
+                ids = b"".join([numbers[t.id] for t in merge(letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS))])
                 known[word] = ids + known[tail] if tail else ids
         return b"".join(map(known.__getitem__, words))
 
