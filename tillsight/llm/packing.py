@@ -61,9 +61,10 @@ def token_bytes(tokenizer_json: str) -> Callable[[bytes], bytes]:
     def encode(text: bytes) -> bytes:
         words = text.split()
         if missing := set(words).difference(known):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                missing = set(words)
+            if len(known) > CACHED_WORDS:  # frequent words were met first and stay
+                for word in list(known)[CACHED_WORDS // 2 :]:
+                    del known[word]
+                missing = set(words).difference(known)
             parts = [(w, body := w.rstrip(b".,;:!?"), w[len(body) :], body.decode()) for w in missing]
             plain = [p for p in parts if p[3].isalpha() and max(p[3]) <= "ÿ"]
             if others := missing.difference(w for w, *_ in plain) | {tail for _, _, tail, _ in plain if tail}:
