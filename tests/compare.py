@@ -26,7 +26,7 @@ def frame_differences(
     expected: pd.DataFrame,
     float_columns: list[str] | None = None,
     rel: float = 1e-9,
-    abs_: float = 1e-6,
+    abs_: float = 1e-9,
 ) -> list[str]:
     """Human-readable differences; empty when the results agree.
 

@@ -17,6 +17,7 @@ from tests.golden import AS_OF, fixture_rows
 from tillsight.operators.fact import sales_fact
 from tillsight.operators.summary import report_measures, summary_output, trailing_averages
 from tillsight.params import ReportParams
+from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.summary import read_summary, read_trailing, summary_stream, trailing_stream
 
 LINE_SCHEMA = pa.schema(
@@ -100,3 +101,26 @@ def test_trailing_stream_matches_batch(spark, scratch):
     assert got.keys() == want.keys()
     for key, (sales, units) in want.items():
         assert abs(got[key][0] - sales) < 1e-9 and abs(got[key][1] - units) < 1e-9
+
+
+def test_stream_stopped_between_storing_and_saving_progress(spark, scratch, monkeypatch):
+    source, out = f"{scratch}/incoming", f"{scratch}/summary"
+    os.makedirs(source)
+    p = ReportParams.of(AS_OF)
+    static = build_tables(spark, fixture_rows(with_history=False))
+    for i, part in enumerate(arrivals()):
+        write_arrival(source, i, part)
+    commit = VersionedTable.commit
+
+    def commit_and_stop(table, *args, **kwargs):
+        commit(table, *args, **kwargs)
+        if table.latest()[2] == "1":
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(VersionedTable, "commit", commit_and_stop)
+        with pytest.raises(Exception, match="stopped"):
+            summary_stream(spark, static, p, source, out, files_per_batch=1)
+    summary_stream(spark, static, p, source, out, files_per_batch=1)
+    expected = summary_output(report_measures(sales_fact(batch_result(spark, 4)), p, trailing=None))
+    assert as_set(read_summary(spark, out)) == as_set(expected)

@@ -4,7 +4,8 @@
 
 JOB is a function of :mod:`tillsight.jobs`, TABLES the folder of the input
 tables, OUTPUT a Parquet path that must not exist yet. Parameters are passed
-as ``name=value``; id sets as comma-separated ids (``store_ids=1,2,10``).
+as ``name=value``; id sets and search terms are separated by commas
+(``store_ids=1,2,10``, ``stores=central,5``).
 The session comes from ``spark-submit`` or the environment's defaults.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 from tillsight import jobs
 
 ID_SETS = {"store_ids", "seller_ids"}
+TERMS = {"stores", "products", "categories"}
 
 
 def available_jobs() -> dict:
@@ -37,6 +39,8 @@ def parse_params(pairs: list[str]) -> dict:
             raise ValueError(f"expected name=value, got {pair!r}")
         if name in ID_SETS:
             params[name] = tuple(int(v) for v in value.split(",") if v.strip())
+        elif name in TERMS:
+            params[name] = tuple(v.strip() for v in value.split(",") if v.strip())
         else:
             params[name] = value
     return params

@@ -5,7 +5,8 @@ Parquet dataset per table, ``{location}/{table}.parquet``) and returns a
 lazy DataFrame. The parameters default to the 2024 year-end run of the
 chain: ``as_of`` = 2025-01-01 00:00:00, so the trailing window is
 2024-12-02 00:00:00 to 2025-01-01 00:00:00. Every parameter can be passed
-by keyword.
+by keyword. Jobs with ``**filters`` take those of the report: ``date_begin``,
+``date_end``, ``store_ids`` and ``seller_ids``.
 """
 
 from __future__ import annotations
@@ -173,9 +174,9 @@ def report_names(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFram
     return plans.report_names(load_tables(spark, location), ReportParams.of(as_of))
 
 
-def list_view(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def list_view(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """The report as listed on screen."""
-    t, report = _report(spark, location, as_of=as_of)
+    t, report = _report(spark, location, as_of=as_of, **filters)
     return browse.list_view(report, t)
 
 
@@ -186,57 +187,58 @@ def search_report(
     stores=("central", "5"),
     products=("café", "té"),
     categories=(),
+    **filters,
 ) -> DataFrame:
     """Report rows found by store, product and category terms."""
-    t, report = _report(spark, location, as_of=as_of)
+    t, report = _report(spark, location, as_of=as_of, **filters)
     return browse.search_report(report, t, stores, products, categories)
 
 
-def report_totals(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def report_totals(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """The report footer."""
-    return browse.report_totals(_report(spark, location, as_of=as_of)[1])
+    return browse.report_totals(_report(spark, location, as_of=as_of, **filters)[1])
 
 
-def by_store(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def by_store(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """Subtotals per store."""
-    return browse.group_report(_report(spark, location, as_of=as_of)[1], "store_id")
+    return browse.group_report(_report(spark, location, as_of=as_of, **filters)[1], "store_id")
 
 
-def by_product(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def by_product(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """Subtotals per product template."""
-    return browse.group_report(_report(spark, location, as_of=as_of)[1], "template_id")
+    return browse.group_report(_report(spark, location, as_of=as_of, **filters)[1], "template_id")
 
 
-def by_category(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def by_category(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """Subtotals per category."""
-    return browse.group_report(_report(spark, location, as_of=as_of)[1], "category_id")
+    return browse.group_report(_report(spark, location, as_of=as_of, **filters)[1], "category_id")
 
 
-def by_seller(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def by_seller(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """Subtotals per seller."""
-    return browse.group_report(_report(spark, location, as_of=as_of)[1], "seller_id")
+    return browse.group_report(_report(spark, location, as_of=as_of, **filters)[1], "seller_id")
 
 
-def drilldown(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
-    """Nested subtotals by store, then seller, with a grand total."""
-    return browse.drilldown(_report(spark, location, as_of=as_of)[1], ("store_id", "seller_id"))
+def drilldown(spark: SparkSession, location: str, as_of=YEAR_END, by=("store_id", "seller_id"), **filters) -> DataFrame:
+    """Nested subtotals by the fields ``by`` in their order (store, then seller), with a grand total."""
+    return browse.drilldown(_report(spark, location, as_of=as_of, **filters)[1], by)
 
 
-def export_view(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def export_view(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """The report as exported, in export order, with ``line_no``."""
-    t, report = _report(spark, location, as_of=as_of)
+    t, report = _report(spark, location, as_of=as_of, **filters)
     return browse.export_view(report, t)
 
 
-def money_text(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def money_text(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """The export's money amounts as currency text."""
-    t, report = _report(spark, location, as_of=as_of)
+    t, report = _report(spark, location, as_of=as_of, **filters)
     return browse.money_text_view(report, t)
 
 
-def below_cost_sales(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+def below_cost_sales(spark: SparkSession, location: str, as_of=YEAR_END, **filters) -> DataFrame:
     """Report rows of templates listed below their unit cost."""
-    return plans.below_cost_sales(_report(spark, location, as_of=as_of)[1])
+    return plans.below_cost_sales(_report(spark, location, as_of=as_of, **filters)[1])
 
 
 def reorder_candidates(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
@@ -305,22 +307,56 @@ def refresh_report(spark: SparkSession, location: str, out: str | None = None, a
     return read_report(spark, out)
 
 
-def export_report(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END) -> DataFrame:
+def export_report(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END, **filters) -> DataFrame:
     """Export the report as CSV files in export order; returns the files read back."""
     out = out or work_location(spark, "export_report")
-    t, report = _report(spark, location, as_of=as_of)
+    t, report = _report(spark, location, as_of=as_of, **filters)
     export.export_report(report, t, out)
     return export.read_export(spark, out)
 
 
-def export_by_store(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END) -> DataFrame:
+def export_by_store(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END, **filters) -> DataFrame:
     """Export the report into one folder per store; returns all folders read back."""
     out = out or work_location(spark, "export_by_store")
-    t, report = _report(spark, location, as_of=as_of)
+    t, report = _report(spark, location, as_of=as_of, **filters)
     export.export_by_store(report, t, out)
     return export.read_export_by_store(spark, out)
 
 
+def export_filtered_report(
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    as_of=YEAR_END,
+    date_begin="2024-07-01 00:00:00",
+    date_end="2024-12-15 23:59:59",
+    store_ids=(1, 3, 10),
+    seller_ids=(2, 3, 4, 6, 9, 11),
+) -> DataFrame:
+    """Export the report of the chosen dates, stores and sellers; returns the files read back."""
+    chosen = {"date_begin": date_begin, "date_end": date_end, "store_ids": store_ids, "seller_ids": seller_ids}
+    return export_report(spark, location, out, as_of, **chosen)
+
+
+def browse_stored_report(
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    as_of=YEAR_END,
+    date_begin="2024-07-01 00:00:00",
+    date_end="2024-12-31 23:59:59",
+    store_ids=(1, 2, 3, 5, 10),
+    products=("café", "agua"),
+    by=("category_id", "template_id", "store_id"),
+) -> DataFrame:
+    """Store the report of the chosen dates and stores, then search the stored rows by
+    product and total them at every depth of grouping by ``by``."""
+    out = out or work_location(spark, "browse_stored_report")
+    t, report = _report(spark, location, as_of=as_of, date_begin=date_begin, date_end=date_end, store_ids=store_ids)
+    refresh_report_table(plans.report_output(report), out)
+    return browse.nested_totals(browse.found_rows(read_report(spark, out), t, products=products), by)
+
+
 def ingest_order_lines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Validate and store the current order lines; returns the valid ones."""
     out = out or work_location(spark, "ingest_order_lines")

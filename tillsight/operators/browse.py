@@ -107,28 +107,35 @@ def _shown(name: str) -> Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
 
 
-def footer_measures(prefix: Sequence[Column] = ()) -> list[Column]:
+def _daily_means(columns: Sequence[str]) -> list[Column]:
+    """Means of the two daily averages, null as 0: from the exact trailing sums of a
+    fresh report, or from the averages that a stored one has."""
+    rows = F.count(F.lit(1))
+    if "trail_gross" in columns:
+        sums = [F.sum(_zero(c)).cast("double") / TRAILING_DAYS for c in ("trail_gross", "trail_units")]
+    else:
+        sums = [F.sum(_zero(c)) for c in ("avg_daily_sales", "avg_daily_units")]
+    return [(total / rows).alias(name) for total, name in zip(sums, ("mean_daily_sales", "mean_daily_units"))]
+
+
+def footer_measures(columns: Sequence[str], prefix: Sequence[Column] = ()) -> list[Column]:
     """Row count, the thirteen sums with null as 0, and the two means of the daily
     averages with null as 0."""
     rows = F.count(F.lit(1))
     sums = [F.coalesce(F.sum(_zero(c)), F.lit(0)).cast("double").alias(c) for c in TOTAL_SUMS]
-    means = [
-        (F.sum(_zero("trail_gross")).cast("double") / (rows * TRAILING_DAYS)).alias("mean_daily_sales"),
-        (F.sum(_zero("trail_units")).cast("double") / (rows * TRAILING_DAYS)).alias("mean_daily_units"),
-    ]
-    return [*prefix, rows.alias("report_rows"), *sums, *means]
+    return [*prefix, rows.alias("report_rows"), *sums, *_daily_means(columns)]
 
 
 def report_totals(report: DataFrame) -> DataFrame:
     """The report footer over every row (not a page)."""
-    return report.agg(*footer_measures())
+    return report.agg(*footer_measures(report.columns))
 
 
 def group_report(report: DataFrame, by: str) -> DataFrame:
     """Subtotals per ``by`` (``store_id``, ``seller_id``, ``template_id`` or
     ``category_id``) with the footer's measures. Partial aggregation keeps the
     shuffle to one row per group and task, so a hot store costs nothing extra."""
-    return report.groupBy(by).agg(*footer_measures())
+    return report.groupBy(by).agg(*footer_measures(report.columns))
 
 
 def drilldown(report: DataFrame, dims: Sequence[str] = ("store_id", "seller_id")) -> DataFrame:
@@ -143,11 +150,18 @@ def drilldown(report: DataFrame, dims: Sequence[str] = ("store_id", "seller_id")
         F.grouping_id().cast("int").alias("level"),
         rows.alias("report_rows"),
         *[F.coalesce(F.sum(_zero(c)), F.lit(0)).cast("double").alias(c) for c in DRILL_SUMS],
-        (F.sum(_zero("trail_gross")).cast("double") / (rows * TRAILING_DAYS)).alias("mean_daily_sales"),
-        (F.sum(_zero("trail_units")).cast("double") / (rows * TRAILING_DAYS)).alias("mean_daily_units"),
+        *_daily_means(report.columns),
     ).select(*dims, "level", "report_rows", *DRILL_SUMS, "mean_daily_sales", "mean_daily_units")
 
 
+def nested_totals(report: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """The footer's measures at every depth of grouping by ``dims`` in their order:
+    ``depth`` counts the fields grouped by, 0 for the grand total; deeper ids are null."""
+    depth = F.lit(len(dims)) - F.bit_count(F.grouping_id())
+    totals = report.rollup(*dims).agg(*footer_measures(report.columns, [depth.cast("int").alias("depth")]))
+    return totals.select("depth", *dims, *totals.columns[len(dims) + 1 :])
+
+
 def list_view(report: DataFrame, t: Tables) -> DataFrame:
     """The report as listed: barcode, names, measures and stock with nulls shown as 0,
     then the key ids."""
@@ -163,13 +177,18 @@ def list_view(report: DataFrame, t: Tables) -> DataFrame:
     )
 
 
+def _folded(text: Column) -> Column:
+    """Lower case, in which the two forms of the Greek sigma are one letter."""
+    return F.translate(F.lower(text), "ς", "σ")
+
+
 def _term_match(id_col: str, name_col: str, terms: Sequence[str]) -> Column | None:
     preds = []
     for term in terms:
         if term.isdigit():
             preds.append(F.col(id_col) == F.lit(int(term)))
         else:
-            preds.append(F.lower(F.col(name_col)).contains(F.lower(F.lit(term))))
+            preds.append(_folded(F.col(name_col)).contains(_folded(F.lit(term))))
     if not preds:
         return None
     found = preds[0]
@@ -178,14 +197,15 @@ def _term_match(id_col: str, name_col: str, terms: Sequence[str]) -> Column | No
     return F.coalesce(found, F.lit(False))
 
 
-def search_report(
+def found_rows(
     report: DataFrame,
     t: Tables,
     stores: Sequence[str] = (),
     products: Sequence[str] = (),
     categories: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows matching every searched field; within a field any term may match.
+    """Rows matching every searched field, with names; within a field any term may match.
+    A fresh or stored report can be searched, and the result totalled and grouped.
 
     A term of digits only matches the field's id; any other term matches a
     case-insensitive fragment of the name (null names match no text).
@@ -198,7 +218,12 @@ def search_report(
     ):
         if pred is not None:
             named = named.where(pred)
-    return named.select(
+    return named
+
+
+def search_report(report: DataFrame, t: Tables, *terms: Sequence[str], **named_terms: Sequence[str]) -> DataFrame:
+    """The found rows as the search lists them; terms as in :func:`found_rows`."""
+    return found_rows(report, t, *terms, **named_terms).select(
         *KEY,
         "store_name",
         "product_name",

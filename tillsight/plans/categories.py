@@ -3,9 +3,9 @@
 Categories form a tree through ``parent_id`` (names are paths such as
 ``Todos / Bebidas / Aguas``), while report rows carry only the template's
 own category. The ancestor closure of the category table (each category
-paired with itself and every ancestor) is built by repeated self-joins of
-that small dimension until no new pair appears; a dangling parent ends a
-path, and a cycle cannot loop because only new pairs continue. Sales are
+paired with itself and every ancestor) is built by self-joins of that small
+dimension, each doubling the steps covered, until no new pair appears; a
+dangling parent ends a path, and a cycle ends like any other path. Sales are
 first summed per leaf category, so the join with the closure touches one
 row per category and ancestor, however large the fact.
 """
@@ -18,30 +18,23 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import net_amount
 
 
-def category_ancestors(categories: DataFrame, max_depth: int = 64) -> DataFrame:
+def category_ancestors(categories: DataFrame) -> DataFrame:
     """``category_id, ancestor_id, depth``: every category with itself (depth 0)
-    and each of its ancestors (depth = steps up). Stops after ``max_depth``
-    levels at the latest."""
-    edges = categories.where(F.col("parent_id").isNotNull()).select(
-        F.col("id").alias("ancestor_id"), F.col("parent_id").alias("next_id")
-    )
-    pairs = categories.select(
-        F.col("id").alias("category_id"), F.col("id").alias("ancestor_id"), F.lit(0).alias("depth")
-    ).cache()
-    frontier = pairs
-    for _ in range(max_depth):
-        step = (
-            frontier.join(edges, "ancestor_id")
-            .select("category_id", F.col("next_id").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"))
-            .join(pairs.select("category_id", "ancestor_id"), ["category_id", "ancestor_id"], "left_anti")
-            .groupBy("category_id", "ancestor_id")
-            .agg(F.min("depth").alias("depth"))
-            .cache()
+    and each of its ancestors (depth = steps up) that ``categories`` has."""
+    ids = categories.select(F.col("id").alias("parent_id"))
+    steps = categories.join(ids, "parent_id", "left_semi").select("id", "parent_id", F.lit(1).alias("depth"))
+    pairs = categories.select("id", F.col("id").alias("parent_id"), F.lit(0).alias("depth")).unionByName(steps)
+    pairs = pairs.toDF("category_id", "ancestor_id", "depth")
+    known = -1
+    while (count := pairs.count()) != known:
+        known = count
+        onward = pairs.toDF("ancestor_id", "farther_id", "more")
+        pairs = (
+            pairs.join(onward, "ancestor_id")
+            .groupBy("category_id", F.col("farther_id").alias("ancestor_id"))
+            .agg(F.min(F.col("depth") + F.col("more")).alias("depth"))
+            .checkpoint()
         )
-        if step.isEmpty():
-            break
-        pairs = pairs.unionByName(step).cache()
-        frontier = step
     return pairs
 
 

@@ -179,7 +179,7 @@ def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
         F.min(F.when(report, F.col("snap"))).over(after).alias("next_snap"),
         F.sum(F.when(report, F.col("n"))).over(running).alias("report_lines"),
         F.sum(F.when(report, F.col("gross"))).over(running).alias("gross_sales"),
-        F.sum(F.when(report, F.col("units"))).over(running).alias("units"),
+        F.sum(F.when(report, F.col("units"))).over(running).cast("decimal(22,3)").alias("units"),
         F.sum(F.when(report, F.col("disc"))).over(running).alias("discounts"),
         # at most one trailing partial per snapshot, so the list is bounded by the snapshot count
         F.collect_list(F.when(~report, trail)).over(whole).alias("trail"),

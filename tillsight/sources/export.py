@@ -102,21 +102,21 @@ def _positions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Adds ``line_no``: the row's position in its ``group``, files in name order.
 
     Every file is read whole by one task (multi-line records make text files
-    unsplittable), so a row's index in its file is its id minus the first id
-    of that file in the task. File offsets come from a running sum over one
-    row per file.
+    unsplittable), so row ids rise within a file. File offsets come from a
+    running sum over one row per file.
     """
     group = list(group)
     tagged = rows.withColumn("_file", F.col("_metadata.file_path")).withColumn(
         "_pos", F.monotonically_increasing_id()
     )
-    files = tagged.groupBy(*group, "_file").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    files = tagged.groupBy(*group, "_file").agg(F.count(F.lit(1)).alias("_rows"))
+    in_file = Window.partitionBy(*group, "_file").orderBy("_pos")
     w = Window.partitionBy(*group).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.withColumn("_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0)))
     return (
-        tagged.join(F.broadcast(offsets.select(*group, "_file", "_offset", "_first")), [*group, "_file"])
-        .withColumn("line_no", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long"))
-        .drop("_file", "_pos", "_offset", "_first")
+        tagged.join(offsets.select(*group, "_file", "_offset"), [*group, "_file"])
+        .withColumn("line_no", (F.col("_offset") + F.row_number().over(in_file)).cast("long"))
+        .drop("_file", "_pos", "_offset")
     )
 
 

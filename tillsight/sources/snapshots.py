@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -30,7 +29,7 @@ from tillsight.plans.history import snapshot_measures
 from tillsight.plans.report import report_output
 from tillsight.sources.schemas import REPORT_COLUMNS
 from tillsight.sources.tables import Tables
-from tillsight.sources.versioned import new_run_id, utc_now
+from tillsight.sources.versioned import new_run_id, read_if_present, utc_now
 
 COMMIT_SCHEMA = StructType(
     [
@@ -43,10 +42,7 @@ COMMIT_SCHEMA = StructType(
 
 
 def _commits(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{location}/commits")
-    except AnalysisException:
-        return None
+    return read_if_present(spark, COMMIT_SCHEMA, f"{location}/commits")
 
 
 def committed_snapshots(spark: SparkSession, location: str) -> set[date]:

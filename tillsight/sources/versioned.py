@@ -41,6 +41,17 @@ def new_run_id(prefix: str) -> str:
     return f"{prefix}{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(spark: SparkSession, schema: StructType, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+    Any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     """Versions of one table under ``location`` (shared storage)."""
 
@@ -51,10 +62,7 @@ class VersionedTable:
         self.versions_path = f"{self.location}/versions"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, MANIFEST_SCHEMA, self.manifest_path)
 
     def latest(self) -> tuple[int, str, str | None] | None:
         """``(seq, version, tag)`` of the newest committed version, or None."""

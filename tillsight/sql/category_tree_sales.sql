@@ -4,7 +4,7 @@ tree(category_id, ancestor_id) AS (
     UNION
     SELECT t.category_id, c.parent_id
     FROM tree t JOIN categories c ON c.id = t.ancestor_id
-    WHERE c.parent_id IS NOT NULL
+    WHERE c.parent_id IN (SELECT id FROM categories)
 ),
 summary AS (
     SELECT seller_id, store_id, template_id, category_id,

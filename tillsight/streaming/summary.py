@@ -37,6 +37,8 @@ def resolve_changes(changes: DataFrame, t: Tables) -> DataFrame:
     gross = line_gross()
     disc = line_discount(gross)
     sign = F.col("sign")
+    # Negated rather than multiplied, which would round away decimals.
+    signed = lambda amount: F.when(sign < 0, -amount).otherwise(amount)
     resolved = with_product_keys(changes.withColumnRenamed("product_id", "variant_id").join(order_side(t), "order_id"), t)
     return (
         resolved.select(
@@ -47,9 +49,9 @@ def resolve_changes(changes: DataFrame, t: Tables) -> DataFrame:
             F.when(gross.isNotNull(), sign).otherwise(0).cast("long").alias("n_gross"),
             F.when(F.col("qty").isNotNull(), sign).otherwise(0).cast("long").alias("n_units"),
             F.when(disc.isNotNull(), sign).otherwise(0).cast("long").alias("n_disc"),
-            (gross * sign).alias("gross"),
-            (F.col("qty") * sign).alias("units"),
-            (disc * sign).alias("disc"),
+            signed(gross).alias("gross"),
+            signed(F.col("qty")).alias("units"),
+            signed(disc).alias("disc"),
         )
     )
 
@@ -68,6 +70,8 @@ def _stream_batch(t: Tables, location: str, keys: Sequence[str], scope) -> calla
         table = VersionedTable(batch.sparkSession, location)
         latest = table.latest()
         if latest is not None and latest[2] is not None and int(latest[2]) >= batch_id:
+            # Stored before a stop; the batch is read all the same, so that its line state is saved.
+            batch.write.format("noop").mode("overwrite").save()
             return
         contribs = resolve_changes(batch, t).where(scope)
         deltas = contribs.select(*keys, *[F.col(c) for c in _SUMS[:4]], *[
