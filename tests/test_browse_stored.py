@@ -6,6 +6,7 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.conftest import build_tables
@@ -63,5 +64,5 @@ def test_an_unreadable_manifest_is_an_error(spark, scratch):
     assert table.latest() is None
     Path(table.manifest_path).mkdir(parents=True)
     Path(table.manifest_path, "part-0.parquet").write_text("not a Parquet file, made up for the test")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         table.latest()
