@@ -113,5 +113,11 @@ def document_severity(spark: SparkSession, location: str) -> DataFrame:
     labelled ones; their label tells two grades apart, harmless and toxic."""
     docs = table(spark, location, "documents").select("doc_id", "text")
     labels = table(spark, location, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    graded = grade_severity(docs, train_severity_model(docs.join(labels, "doc_id")))
+    sizes = {r.grade: r["count"] for r in labels.where("grade is not null").groupBy("grade").count().collect()}
+    # About 3,000 labels of each grade are chosen before the texts are joined, few enough to broadcast.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = F.lit(False)
+    for grade, n in sizes.items():
+        chosen = chosen | ((F.col("grade") == grade) & (draw < min(1.0, 3000 / n)))
+    graded = grade_severity(docs, train_severity_model(docs.join(F.broadcast(labels.where(chosen)), "doc_id")))
     return graded.select("doc_id", "severity", "severity_grade", (F.col("severity_grade") > 0).alias("toxic"))
