@@ -10,6 +10,7 @@ from tillsight import jobs
 
 
 def plan_text(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -22,7 +23,6 @@ def location(data_dir):
     "job",
     [
         "sales_report",
-        "sales_report_filtered",
         "seller_velocity_report",
         "report_by_month",
         "trailing_history_daily",
@@ -39,11 +39,32 @@ def test_batch_plan_shape(spark, location, job):
     assert "partial_max_by" in plan, "line versions are pre-aggregated before their shuffle"
 
 
+@pytest.mark.parametrize("job", ["trailing_averages", "sales_report_filtered", "summary_date_range", "reorder_candidates"])
+def test_short_periods_prune_lines_before_the_shuffle(spark, location, job):
+    plan = plan_text(getattr(jobs, job)(spark, location))
+    scans = [line for line in plan.splitlines() if "order_lines.parquet" in line]
+    assert len(scans) == 2
+    assert sum("ReadSchema: struct<id:bigint,order_id:bigint>" in line for line in scans) == 1, "ids alone choose the lines"
+    # Plans are printed from the result down to the scans.
+    reduced = plan[plan.index("partial_max_by") :]
+    assert "BroadcastHashJoin" in reduced[: reduced.index("order_lines.parquet")]
+
+
+def test_daily_history_spreads_in_place(spark, location):
+    plan = plan_text(jobs.trailing_history_daily(spark, location))
+    assert "Exchange" not in plan[: plan.index("Generate explode")], "spread rows are not shuffled"
+
+
 def test_date_filters_reach_the_scan(spark, location):
     plan = plan_text(jobs.sales_report_filtered(spark, location))
-    scan = next(line for line in plan.splitlines() if "sales_orders.parquet" in line)
-    assert "LessThanOrEqual(date_order" in scan
-    assert "ReadSchema: struct<id:bigint,date_order:timestamp_ntz,session_id:bigint,user_id:bigint>" in scan
+    scans = [line for line in plan.splitlines() if "sales_orders.parquet" in line]
+    for scan in scans:
+        assert "GreaterThanOrEqual(date_order" in scan and "LessThanOrEqual(date_order" in scan
+    schemas = {scan[scan.index("ReadSchema: ") :].split()[1] for scan in scans}
+    assert schemas == {
+        "struct<id:bigint,date_order:timestamp_ntz>",
+        "struct<id:bigint,date_order:timestamp_ntz,session_id:bigint,user_id:bigint>",
+    }
 
 
 def test_columns_are_pruned(spark, location):

@@ -18,6 +18,7 @@ from tillsight.operators.fact import sales_fact
 from tillsight.operators.summary import report_measures, summary_output, trailing_averages
 from tillsight.params import ReportParams
 from tillsight.sources.versioned import VersionedTable
+from tillsight.streaming import summary
 from tillsight.streaming.summary import read_summary, read_trailing, summary_stream, trailing_stream
 
 LINE_SCHEMA = pa.schema(
@@ -66,8 +67,9 @@ def as_set(df):
     return {tuple(r) for r in df.collect()}
 
 
-@pytest.mark.parametrize("bucket_size", [1, 3, 4096])
-def test_summary_stream_restarts_without_double_counting(spark, scratch, bucket_size):
+@pytest.mark.parametrize("bucket_size, merge_after", [(1, 1), (3, 2), (4096, 50)])
+def test_summary_stream_restarts_without_double_counting(spark, scratch, monkeypatch, bucket_size, merge_after):
+    monkeypatch.setattr(summary, "MERGE_AFTER", merge_after)
     source, out = f"{scratch}/incoming", f"{scratch}/summary"
     os.makedirs(source)
     p = ReportParams.of(AS_OF)
@@ -85,6 +87,8 @@ def test_summary_stream_restarts_without_double_counting(spark, scratch, bucket_
     assert as_set(read_summary(spark, out)) == as_set(expected)
     summary_stream(spark, static, p, source, out, files_per_batch=1, bucket_size=bucket_size)
     assert as_set(read_summary(spark, out)) == as_set(expected)
+    merges = len(os.listdir(f"{out}/state/versions")) if os.path.exists(f"{out}/state") else 0
+    assert merges == 4 // merge_after, "a micro-batch stores its own changes only"
 
 
 def test_trailing_stream_matches_batch(spark, scratch):

@@ -52,7 +52,7 @@ def sales_summary(
     """Gross, units, discounts and net per seller, store and template up to the cutoff."""
     t = load_tables(spark, location)
     p = ReportParams.of(as_of, date_begin, date_end, store_ids, seller_ids)
-    return summary_output(report_measures(_sales_fact(t), p, trailing=None))
+    return summary_output(report_measures(_sales_fact(t, period=p.period(trailing=False)), p, trailing=None))
 
 
 def summary_date_range(
@@ -87,12 +87,14 @@ def summary_for_stores_legacy(spark: SparkSession, location: str, as_of=YEAR_END
 def trailing_averages(spark: SparkSession, location: str, as_of=YEAR_END, date_end=None) -> DataFrame:
     """Trailing 30-day daily gross and units per store and template, all sellers."""
     t = load_tables(spark, location)
-    return _trailing_averages(_sales_fact(t), ReportParams.of(as_of, date_end=date_end))
+    p = ReportParams.of(as_of, date_end=date_end)
+    return _trailing_averages(_sales_fact(t, period=p.window), p)
 
 
 def _summary_with_averages(spark, location, **params) -> DataFrame:
     t = load_tables(spark, location)
-    measures = with_daily_averages(report_measures(_sales_fact(t), ReportParams.of(**params)))
+    p = ReportParams.of(**params)
+    measures = with_daily_averages(report_measures(_sales_fact(t, period=p.period(trailing=True)), p))
     return summary_output(measures, extra=("avg_daily_sales", "avg_daily_units"))
 
 

@@ -21,12 +21,15 @@ splits hot join keys such as a product on a tenth of all lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import line_discount, line_gross
 from tillsight.operators.lines import current_lines
+from tillsight.operators.periods import lines_of_period
+from tillsight.params import ntz
 from tillsight.sources.tables import Tables
 
 FACT_COLUMNS = [
@@ -120,9 +123,16 @@ def resolve_lines(
     )
 
 
-def sales_fact(t: Tables, with_session: bool = False) -> DataFrame:
-    """One row per current order line that survives the report's joins (exact amounts)."""
-    return resolve_lines(current_lines(t.order_lines), t, with_session=with_session)
+def sales_fact(t: Tables, with_session: bool = False, period: tuple[datetime, datetime] | None = None) -> DataFrame:
+    """One row per current order line that survives the report's joins (exact amounts).
+
+    With ``period`` only lines of orders from its first to its last time are given,
+    and most other lines are left out before any shuffle.
+    """
+    if period is None:
+        return resolve_lines(current_lines(t.order_lines), t, with_session=with_session)
+    fact = resolve_lines(current_lines(lines_of_period(t, *period)), t, with_session=with_session)
+    return fact.where(F.col("date_order").between(*map(ntz, period)))
 
 
 def fact_output(fact: DataFrame) -> DataFrame:
@@ -147,57 +157,56 @@ DROP_REASONS = [
 ]
 
 
+def _first_missing(checks: dict[str, Column]) -> Column:
+    """The name of the first check that holds, or null."""
+    return F.coalesce(*[F.when(check, F.lit(name)) for name, check in checks.items()])
+
+
 def dropped_lines(t: Tables) -> DataFrame:
     """Current lines that the fact's inner joins drop, with the first link that fails.
 
-    Each link is a left join that carries a marker column; the reason is the
-    first marker found missing, checked in the order of ``DROP_REASONS``.
-    Together with :func:`sales_fact` this partitions the current line ids.
+    What an order or a variant lacks is found once per order and per variant, so the
+    lines are joined twice only, and lines without an order never meet in one task
+    on a null key. The reason is the first that applies in the order of
+    ``DROP_REASONS``. Together with :func:`sales_fact` this partitions the current
+    line ids.
     """
-    lines = current_lines(t.order_lines).select(
-        F.col("id").alias("line_id"), "order_id", "product_id"
-    )
-    orders = t.sales_orders.select(
-        F.col("id").alias("order_id"), "session_id", F.col("user_id").alias("seller_id"), F.lit(True).alias("_order")
-    )
-    sessions = t.sessions.select(
-        F.col("id").alias("session_id"), F.col("config_id").alias("store_id"), F.lit(True).alias("_session")
-    )
-    stores = t.stores.select(F.col("id").alias("store_id"), F.lit(True).alias("_store"))
-    users = t.users.select(F.col("id").alias("seller_id"), "partner_id", F.lit(True).alias("_seller"))
-    partners = t.partners.select(F.col("id").alias("partner_id"), F.lit(True).alias("_partner"))
-    variants = t.variants.select(
-        F.col("id").alias("product_id"), F.col("product_tmpl_id").alias("template_id"), F.lit(True).alias("_variant")
+    missing = lambda marker: F.col(marker).isNull()
+    marked = lambda df, key, marker, *more: df.select(F.col("id").alias(key), *more, F.lit(True).alias(marker))
+    sessions = marked(t.sessions, "session_id", "_session", F.col("config_id").alias("store_id")).join(
+        marked(t.stores, "store_id", "_store"), "store_id", "left"
     )
-    templates = t.templates.select(
-        F.col("id").alias("template_id"), F.col("categ_id").alias("category_id"), F.lit(True).alias("_template")
+    users = marked(t.users, "user_id", "_seller", "partner_id").join(
+        marked(t.partners, "partner_id", "_partner"), "partner_id", "left"
     )
-    categories = t.categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_category"))
-    linked = (
-        lines.join(orders, "order_id", "left")
-        .join(sessions, "session_id", "left")
-        .join(stores, "store_id", "left")
-        .join(users, "seller_id", "left")
-        .join(partners, "partner_id", "left")
-        .join(variants, "product_id", "left")
-        .join(templates, "template_id", "left")
-        .join(categories, "category_id", "left")
+    templates = marked(t.templates, "product_tmpl_id", "_template", F.col("categ_id").alias("category_id")).join(
+        marked(t.categories, "category_id", "_category"), "category_id", "left"
     )
-    checks = [
-        F.col("_order").isNull(),
-        F.col("_session").isNull(),
-        F.col("_store").isNull(),
-        F.col("seller_id").isNull(),
-        F.col("_seller").isNull(),
-        F.col("_partner").isNull(),
-        F.col("_variant").isNull(),
-        F.col("_template").isNull(),
-        F.col("_category").isNull(),
-    ]
-    reason = F.lit(None).cast("string")
-    for check, name in reversed(list(zip(checks, DROP_REASONS))):
-        reason = F.when(check, F.lit(name)).otherwise(reason)
+    orders = t.sales_orders.select(F.col("id").alias("order_id"), "session_id", "user_id")
+    orders = orders.join(sessions, "session_id", "left").join(users, "user_id", "left")
+    order_checks = {
+        "missing_session": missing("_session"),
+        "missing_store": missing("_store"),
+        "null_seller": missing("user_id"),
+        "missing_seller": missing("_seller"),
+        "missing_partner": missing("_partner"),
+    }
+    variants = t.variants.select(F.col("id").alias("product_id"), "product_tmpl_id").join(templates, "product_tmpl_id", "left")
+    variant_checks = {"missing_template": missing("_template"), "missing_category": missing("_category")}
+    lines = current_lines(t.order_lines).select(F.col("id").alias("line_id"), "order_id", "product_id")
     return (
-        linked.select("line_id", "order_id", "product_id", reason.alias("reason"))
+        lines.join(orders.select("order_id", F.lit(True).alias("_order"), _first_missing(order_checks).alias("_order_lacks")), "order_id", "left")
+        .join(variants.select("product_id", F.lit(True).alias("_variant"), _first_missing(variant_checks).alias("_variant_lacks")), "product_id", "left")
+        .select(
+            "line_id",
+            "order_id",
+            "product_id",
+            F.coalesce(
+                F.when(missing("_order"), F.lit("missing_order")),
+                "_order_lacks",
+                F.when(missing("_variant"), F.lit("missing_variant")),
+                "_variant_lacks",
+            ).alias("reason"),
+        )
         .where(F.col("reason").isNotNull())
     )

@@ -73,6 +73,18 @@ class ReportParams:
         """Inclusive start of the trailing window: ``as_of`` minus 30 days."""
         return self.as_of - timedelta(days=TRAILING_DAYS)
 
+    @property
+    def window(self) -> tuple[datetime, datetime]:
+        """First and last order time of the trailing window."""
+        return self.window_start, self.cutoff
+
+    def period(self, trailing: bool) -> tuple[datetime, datetime] | None:
+        """First and last order time that can count, in the trailing window too if
+        ``trailing``; None without a start date."""
+        if self.date_begin is None:
+            return None
+        return (min(self.date_begin, self.window_start) if trailing else self.date_begin), self.cutoff
+
     def window_bounds(self) -> tuple[Column, Column]:
         """Inclusive trailing-window bounds as TIMESTAMP_NTZ literals."""
         return ntz(self.window_start), ntz(self.cutoff)

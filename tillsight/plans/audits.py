@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import net_amount
@@ -62,7 +62,7 @@ def late_line_arrivals(t: Tables) -> DataFrame:
     """Per store and sale date: lines, lines created more than 24 hours after the
     sale, and the largest delay in seconds (negative when a line predates its order)."""
     fact = resolve_lines(current_lines(t.order_lines), t, extra=["create_date"])
-    delay = F.timestamp_diff("SECOND", F.col("date_order"), F.col("create_date"))
+    delay = (F.col("create_date") - F.col("date_order")).cast("interval second").cast("long")
     return (
         fact.withColumn("_delay", delay)
         .groupBy("store_id", F.to_date("date_order").alias("sale_date"))
@@ -132,7 +132,7 @@ KEY_COLUMNS = {
 }
 
 
-def _row(check: str, table: str, column: str, failing: DataFrame) -> DataFrame:
+def _row(check: str | Column, table: str, column: str, failing: DataFrame) -> DataFrame:
     return failing.select(
         F.lit(check).alias("check_name"),
         F.lit(table).alias("table_name"),
@@ -148,36 +148,24 @@ def source_integrity_checks(t: Tables) -> DataFrame:
     * ``missing_parent``: rows whose non-null reference matches no parent id;
     * ``null_reference``: rows whose reference is null.
 
-    Duplicate keys are counted by a hash aggregate (partial counts before the
-    shuffle), dangling references by a left anti join against the distinct
-    parent ids, and all null counts of a table come from one scan.
+    Rows are counted per value first, with partial counts before the shuffle; only
+    these counts meet the parent ids, so a product on a third of all lines is one row
+    there. Null and dangling references of a column come from the same scan.
     """
     tables = {name: getattr(t, name) for name in KEY_COLUMNS}
+    rows_per = lambda table, column: tables[table].groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("n"))
     parts = []
     for name, key in KEY_COLUMNS.items():
-        counts = tables[name].where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        failing = counts.where(F.col("n") > 1).agg(F.sum("n").alias("failing_rows"))
-        parts.append(_row("duplicate_key", name, key, failing))
+        repeated = rows_per(name, key).where("_ref is not null and n > 1")
+        parts.append(_row("duplicate_key", name, key, repeated.agg(F.sum("n").alias("failing_rows"))))
     for table, column, parent, parent_key in REFERENCES:
-        child = tables[table].select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-        parents = tables[parent].select(F.col(parent_key).alias("_ref")).distinct()
-        missing = child.join(parents, "_ref", "left_anti").agg(F.count(F.lit(1)).alias("failing_rows"))
-        parts.append(_row("missing_parent", table, column, missing))
-    by_table: dict[str, list[str]] = {}
-    for table, column, _, _ in REFERENCES:
-        by_table.setdefault(table, []).append(column)
-    for table, columns in by_table.items():
-        counts = tables[table].agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns])
-        pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-        stacked = counts.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, failing_rows)")
-        parts.append(
-            stacked.select(
-                F.lit("null_reference").alias("check_name"),
-                F.lit(table).alias("table_name"),
-                "column_name",
-                F.col("failing_rows").cast("long").alias("failing_rows"),
-            )
+        parents = tables[parent].select(F.col(parent_key).alias("_ref")).distinct().withColumn("_found", F.lit(True))
+        counts = rows_per(table, column).join(parents, "_ref", "left").agg(
+            F.sum(F.when(F.col("_ref").isNull(), F.col("n"))).alias("null_reference"),
+            F.sum(F.when(F.col("_ref").isNotNull() & F.col("_found").isNull(), F.col("n"))).alias("missing_parent"),
         )
+        checks = "stack(2, 'null_reference', null_reference, 'missing_parent', missing_parent) AS (check_name, failing_rows)"
+        parts.append(_row(F.col("check_name"), table, column, counts.selectExpr(checks)))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

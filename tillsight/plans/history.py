@@ -31,6 +31,13 @@ def _month_end(month: Column) -> Column:
     return F.add_months(month, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
 
 
+def _dated(fact: DataFrame, first: Column, following: Column) -> DataFrame:
+    """Lines from the day ``first`` until before the day ``following``; as plain bounds
+    of the order date these reach the scan of the orders."""
+    when = F.col("date_order")
+    return fact.where((when >= first.cast("timestamp_ntz")) & (when < following.cast("timestamp_ntz")))
+
+
 def report_by_month(fact: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """The core report of every calendar month in ``[first_month, last_month]``.
 
@@ -48,7 +55,7 @@ def report_by_month(fact: DataFrame, first_month: str, last_month: str) -> DataF
         end = _month_end(month)
         return ts.between(end - F.expr(f"INTERVAL {TRAILING_DAYS} DAYS"), end)
 
-    tagged = fact.withColumn(
+    tagged = _dated(fact, F.date_sub(lo, TRAILING_DAYS), F.add_months(hi, 1)).withColumn(
         "_tag",
         F.explode(
             F.array(
@@ -78,16 +85,17 @@ def trailing_history_daily(fact: DataFrame, first_day: str, last_day: str) -> Da
     when it is stamped exactly 23:59:59. Lines are first summed per store,
     template, day and that flag, then each daily sum is spread over its 30 or
     31 days, so the expansion is bounded by 31 rows per store, template and
-    day, however many lines a hot product has.
+    day, however many lines a hot product has. The daily sums are brought together
+    by store and template before they are spread; the spread rows stay in place.
     """
     lo, hi = _date_lit(first_day), _date_lit(last_day)
     day = F.to_date("date_order")
-    last_second = F.date_format("date_order", "HH:mm:ss") == F.lit("23:59:59")
-    daily = fact.groupBy(
+    last_second = F.col("date_order") == F.date_add(day, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
+    daily = _dated(fact, F.date_sub(lo, TRAILING_DAYS), F.date_add(hi, 1)).groupBy(
         "store_id", "template_id", day.alias("sale_day"), last_second.alias("last_second")
     ).agg(F.sum("line_gross").alias("gross"), F.sum("qty").alias("units"))
     span = F.when(F.col("last_second"), F.lit(TRAILING_DAYS)).otherwise(F.lit(TRAILING_DAYS - 1))
-    spread = daily.withColumn(
+    spread = daily.repartition("store_id", "template_id").withColumn(
         "as_of_date", F.explode(F.sequence(F.col("sale_day"), F.date_add(F.col("sale_day"), span)))
     ).where(F.col("as_of_date").between(lo, hi))
     return spread.groupBy("as_of_date", "store_id", "template_id").agg(
@@ -116,21 +124,23 @@ def month_ends(first_month: str, last_month: str) -> list[date]:
     return ends
 
 
-def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
-    """Cumulative report measures at each month end in ``snapshot_dates``.
+def _snapshots(snapshot_dates: list[date]) -> Column:
+    if not snapshot_dates:
+        raise ValueError("no snapshot dates")
+    return F.array(*[_date_lit(d) for d in sorted(snapshot_dates)])
+
+
+def snapshot_sums(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
+    """What each month adds to the snapshots of ``snapshot_dates``, per report key.
 
     The snapshot of month M has ``as_of`` = the first instant of the next
     month: it covers every line with ``date_order <= as_of`` and averages the
     30 days before ``as_of``. In one pass over the fact each line is tagged
     with the first snapshot that includes it and with the (at most two)
     snapshots whose trailing window holds it, and the tagged lines are
-    pre-aggregated. Running sums over those partial sums give each report key's
-    cumulative measures, which are spread over the snapshots until the key's
-    next change, so the expansion is the output itself, never the lines.
+    pre-aggregated.
     """
-    if not snapshot_dates:
-        raise ValueError("no snapshot dates")
-    snaps = F.array(*[_date_lit(d) for d in sorted(snapshot_dates)])
+    snaps = _snapshots(snapshot_dates)
     ts = F.col("date_order")
     month = F.trunc(F.to_date(ts), "month")
     # the first month-start instant at or after the line: the next month's start,
@@ -150,7 +160,7 @@ def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
         lambda tag: in_window(tag["snap"]),
     )
     tagged = fact.withColumn("_tag", F.explode(F.concat(F.array(report_tag), window_tags)))
-    partial = tagged.groupBy(
+    return tagged.groupBy(
         F.col("_tag.snap").alias("snap"), F.col("_tag.is_report").alias("is_report"), *KEY, "category_id"
     ).agg(
         F.count(F.lit(1)).alias("n"),
@@ -158,12 +168,24 @@ def snapshot_measures(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
         F.sum("qty").alias("units"),
         F.sum("line_discount").alias("disc"),
     )
+
+
+def snapshot_measures(sums: DataFrame, snapshot_dates: list[date]) -> DataFrame:
+    """Cumulative report measures at each month end in ``snapshot_dates``, from the
+    :func:`snapshot_sums` of these and any other dates.
+
+    Running sums give each report key's cumulative measures, which are spread over the
+    snapshots until the key's next change, so the expansion is the output itself,
+    never the lines.
+    """
+    snaps = _snapshots(snapshot_dates)
+    partial = sums.where(F.col("snap") <= _date_lit(max(snapshot_dates)))
     # One shuffle of the partial sums by store and template; every window below is
     # clustered by a superset of these keys, so the rest runs inside partitions.
     # A hot store and template holds at most sellers x snapshots rows here. The
     # partition count is fixed so that adaptive execution does not merge these
     # small partitions: the rows multiply by up to the snapshot count below.
-    spark = fact.sparkSession
+    spark = sums.sparkSession
     keyed = partial.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "store_id", "template_id")
     ordered = Window.partitionBy(*KEY).orderBy("snap", "is_report")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import per_day
 from tillsight.operators.enrich import with_names, with_product, with_stock
 from tillsight.operators.fact import sales_fact
-from tillsight.operators.filters import in_trailing_window
 from tillsight.operators.summary import report_measures, summary_output, with_daily_averages
 from tillsight.params import ReportParams
 from tillsight.sources.schemas import KEY, REPORT_COLUMNS, STOCK_COLUMNS
@@ -38,7 +37,7 @@ def build_report(
     applies the historical store filter that matches store ids against
     session ids of the chosen stores.
     """
-    fact = sales_fact(t) if fact is None else fact
+    fact = sales_fact(t, period=p.period(trailing=True)) if fact is None else fact
     measures = report_measures(fact, p, trailing=trailing, store_filter=store_filter, sessions=t.sessions)
     report = with_daily_averages(measures)
     report = with_product(report, t.templates)
@@ -128,8 +127,7 @@ def reorder_candidates(t: Tables, p: ReportParams) -> DataFrame:
         & (F.col("on_hand") <= F.col("reorder_min"))
     ).select("template_id", "on_hand", "reorder_min", "reorder_max")
     sold = (
-        sales_fact(t)
-        .where(in_trailing_window(p))
+        sales_fact(t, period=p.window)
         .groupBy("template_id")
         .agg(F.sum("qty").alias("trailing_units"))
     )
@@ -153,8 +151,7 @@ def stock_cover_days(t: Tables, p: ReportParams) -> DataFrame:
     at or under the reorder minimum of a template that has reorder rules.
     """
     rate = (
-        sales_fact(t)
-        .where(in_trailing_window(p))
+        sales_fact(t, period=p.window)
         .groupBy("template_id")
         .agg(F.sum("qty").alias("trailing_units"))
     )

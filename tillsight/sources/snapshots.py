@@ -2,6 +2,8 @@
 
 Layout under ``location``:
 
+* ``sums/run=<id>``: what each month adds, from one pass over the sales; every
+  snapshot of the run is built from it;
 * ``runs/run=<id>/snapshot_date=<date>/``: the rows each run wrote;
 * ``commits/``: one row per snapshot a run completed, appended only after
   that run's write job has committed.
@@ -25,7 +27,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from tillsight.functions.columns import per_day
 from tillsight.operators.enrich import with_product, with_stock
 from tillsight.operators.fact import sales_fact
-from tillsight.plans.history import snapshot_measures
+from tillsight.plans.history import snapshot_measures, snapshot_sums
 from tillsight.plans.report import report_output
 from tillsight.sources.schemas import REPORT_COLUMNS
 from tillsight.sources.tables import Tables
@@ -53,10 +55,11 @@ def committed_snapshots(spark: SparkSession, location: str) -> set[date]:
     return {r["snapshot_date"] for r in commits.select("snapshot_date").distinct().collect()}
 
 
-def snapshot_report(t: Tables, snapshot_dates: Iterable[date]) -> DataFrame:
+def snapshot_report(t: Tables, snapshot_dates: Iterable[date], sums: DataFrame | None = None) -> DataFrame:
     """The full report as of every month end in ``snapshot_dates``: ``snapshot_date``
-    then the published report columns."""
-    measures = snapshot_measures(sales_fact(t), sorted(snapshot_dates))
+    then the published report columns. ``sums`` are the stored monthly sums of these dates, if any."""
+    sums = snapshot_sums(sales_fact(t), sorted(snapshot_dates)) if sums is None else sums
+    measures = snapshot_measures(sums, sorted(snapshot_dates))
     report = measures.withColumn("avg_daily_sales", per_day("trail_gross")).withColumn(
         "avg_daily_units", per_day("trail_units")
     )
@@ -85,10 +88,15 @@ def write_snapshots(
     todo = [d for d in wanted if d not in done]
     commits = _commits(spark, location)
     seq = 0 if commits is None else (commits.agg(F.max("seq")).first()[0] or 0)
+    if todo:
+        monthly = snapshot_sums(sales_fact(t), todo)
+        stored = f"{location}/sums/run={new_run_id('s')}"
+        monthly.write.parquet(stored)
+        sums = spark.read.schema(monthly.schema).parquet(stored)
     for start in range(0, len(todo), snapshots_per_job):
         group = todo[start : start + snapshots_per_job]
         run = new_run_id("r")
-        rows = snapshot_report(t, group)
+        rows = snapshot_report(t, group, sums)
         rows.write.mode("errorifexists").partitionBy("snapshot_date").parquet(f"{location}/runs/run={run}")
         seq += 1
         now = utc_now()

@@ -3,11 +3,11 @@
 Order lines are read as a file stream; :func:`line_changes` turns them into
 signed changes; each micro-batch resolves its changes against the static
 tables (orders, sessions, stores, sellers, products), sums them per output
-key and folds them into the stored aggregate, committed as a new version of
-a :class:`VersionedTable` tagged with the micro-batch id. A micro-batch
-replayed after a failure finds its tag committed and is skipped, and the
-line state lives in the streaming checkpoint, so stopping and restarting
-never counts a line twice or loses one.
+key and stores these sums alone, tagged with the micro-batch id. Readers add
+them to the last merged aggregate; every ``MERGE_AFTER`` micro-batches they
+are merged into a new one. A micro-batch replayed after a failure finds its
+tag stored and is skipped, and the line state lives in the streaming
+checkpoint, so stopping and restarting never counts a line twice or loses one.
 
 The stored aggregate keeps, next to each sum, the count of non-null values
 summed, so a sum whose values all went away (or were all null) reads as
@@ -17,6 +17,7 @@ null, exactly like a batch ``sum``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tillsight.sources.tables import Tables
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.versions import DEFAULT_BUCKET_SIZE, line_changes
 
+MERGE_AFTER = 50  # micro-batches
 _SUMS = ["lines", "n_gross", "n_units", "n_disc", "gross", "units", "disc"]
 
 
@@ -56,29 +58,40 @@ def resolve_changes(changes: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _fold(stored: DataFrame | None, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    parts = deltas if stored is None else stored.unionByName(deltas)
-    folded = parts.groupBy(*keys).agg(
+def _added_up(parts: list[DataFrame]) -> DataFrame:
+    """Sums per key over stored parts; keys without any line left are dropped."""
+    keys = [c for c in parts[0].columns if c not in _SUMS]
+    return _summed(reduce(DataFrame.unionByName, parts), keys).where(F.col("lines") > 0)
+
+
+def _summed(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in _SUMS[:4]],
         *[F.sum(c).cast("decimal(38,11)").alias(c) for c in _SUMS[4:]],
     )
-    return folded.where(F.col("lines") > 0)
+
+
+def _stored_parts(spark: SparkSession, location: str) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The merged aggregate, if there is one, and the sums of each later micro-batch."""
+    merged, changes = VersionedTable(spark, f"{location}/state"), VersionedTable(spark, f"{location}/changes")
+    latest = merged.latest()
+    if latest is None:
+        return [], changes.read_after(-1)
+    return [merged.read(version=latest[1])], changes.read_after(int(latest[2]))
 
 
 def _stream_batch(t: Tables, location: str, keys: Sequence[str], scope) -> callable:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, location)
-        latest = table.latest()
-        if latest is not None and latest[2] is not None and int(latest[2]) >= batch_id:
+        spark = batch.sparkSession
+        merged, changes = VersionedTable(spark, f"{location}/state"), VersionedTable(spark, f"{location}/changes")
+        if any(latest and int(latest[2]) >= batch_id for latest in (merged.latest(), changes.latest())):
             # Stored before a stop; the batch is read all the same, so that its line state is saved.
             batch.write.format("noop").mode("overwrite").save()
             return
-        contribs = resolve_changes(batch, t).where(scope)
-        deltas = contribs.select(*keys, *[F.col(c) for c in _SUMS[:4]], *[
-            F.col(c).cast("decimal(38,11)").alias(c) for c in _SUMS[4:]
-        ])
-        stored = None if latest is None else table.read()
-        table.commit(_fold(stored, deltas, keys), tag=str(batch_id))
+        changes.commit(_summed(resolve_changes(batch, t).where(scope), keys), tag=str(batch_id))
+        whole, later = _stored_parts(spark, location)
+        if len(later) >= MERGE_AFTER:
+            merged.commit(_added_up(whole + later), tag=str(batch_id))
 
     return apply
 
@@ -103,7 +116,7 @@ def run_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     changes = line_changes(reader.parquet(source), bucket_size)
     query = (
-        changes.writeStream.foreachBatch(_stream_batch(t, f"{location}/state", list(keys), scope))
+        changes.writeStream.foreachBatch(_stream_batch(t, location, list(keys), scope))
         .option("checkpointLocation", f"{location}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -129,7 +142,10 @@ def trailing_stream(
 
 
 def _stored(spark: SparkSession, location: str) -> DataFrame:
-    return VersionedTable(spark, f"{location}/state").read()
+    whole, later = _stored_parts(spark, location)
+    if not whole + later:
+        raise FileNotFoundError(f"no summary under {location}")
+    return _added_up(whole + later)
 
 
 def _sum_or_null(name: str, count: str) -> Column:
