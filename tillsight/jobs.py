@@ -11,6 +11,8 @@ by keyword. Jobs with ``**filters`` take those of the report: ``date_begin``,
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ from tillsight.operators.fact import dropped_lines, fact_output, sales_fact as _
 from tillsight.operators.filters import sessions_of_stores as _sessions_of_stores
 from tillsight.operators.summary import report_measures, summary_output, with_daily_averages
 from tillsight.operators.summary import trailing_averages as _trailing_averages
-from tillsight.params import ReportParams, ntz
-from tillsight.plans import audits, categories, history
+from tillsight.params import ReportParams, ntz, to_datetime
+from tillsight.plans import audits, baskets, categories, forecast, history, margins, restatements
 from tillsight.plans import report as plans
-from tillsight.sources import export, ingest, snapshots
+from tillsight.sources import export, ingest, prices, snapshots
 from tillsight.sources.locations import dataset_glob, work_location
 from tillsight.sources.report_store import read_report
 from tillsight.sources.report_store import refresh_report as refresh_report_table
@@ -470,3 +472,34 @@ def seller_ranking_by_store(spark: SparkSession, location: str, as_of=YEAR_END)
 def stock_cover_days(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
     """Days of stock on hand per template at the trailing daily unit rate."""
     return plans.stock_cover_days(load_tables(spark, location), ReportParams.of(as_of))
+
+
+def margin_at_sale_prices(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+    """Cost and list margin of each summary row at the prices in force at each sale."""
+    t = load_tables(spark, location)
+    history = prices.read_price_history(spark, location)
+    return margins.margin_at_sale_prices(_sales_fact(t), history, t.sales_orders, ReportParams.of(as_of))
+
+
+def update_price_history(spark: SparkSession, location: str, out: str | None = None, as_of=YEAR_END) -> DataFrame:
+    """Close the periods of changed prices and open new ones in the stored price history,
+    which starts as the one among the input tables; returns it without its ids."""
+    out = out or work_location(spark, "update_price_history")
+    templates = load_tables(spark, location).templates
+    prices.update_price_history(prices.read_price_history(spark, location), templates, to_datetime(as_of), out)
+    return prices.read_stored_prices(spark, out).drop("id")
+
+
+def closed_month_changes(spark: SparkSession, location: str, first_month="2023-01", last_month="2024-12") -> DataFrame:
+    """Report rows of closed months that late or corrected order lines changed later."""
+    return restatements.closed_month_changes(load_tables(spark, location), first_month, last_month)
+
+
+def demand_forecast(spark: SparkSession, location: str, first_day="2024-12-02") -> DataFrame:
+    """Units of each template forecast for the 30 days from ``first_day``."""
+    return forecast.demand_forecast(_sales_fact(load_tables(spark, location)), date.fromisoformat(first_day))
+
+
+def products_bought_together(spark: SparkSession, location: str, one_in: int = 1000) -> DataFrame:
+    """Pairs of templates found together on at least one ticket in ``one_in``."""
+    return baskets.products_bought_together(_sales_fact(load_tables(spark, location)), int(one_in))

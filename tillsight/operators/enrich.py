@@ -22,7 +22,7 @@ def with_product(report: DataFrame, templates: DataFrame) -> DataFrame:
     and stored ``barcode``, then ``total_cost`` and ``list_margin``.
 
     Cost and margin use today's template prices whatever was charged, and
-    whenever the sale happened: there is no price history.
+    whenever the sale happened; :mod:`tillsight.plans.margins` uses those of the time.
     """
     product = templates.select(
         F.col("id").alias("template_id"),

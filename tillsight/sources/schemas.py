@@ -89,6 +89,16 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Kept apart from the tables of the report, which does without it.
+PRICE_HISTORY_SCHEMA = _schema(
+    ("id", LongType()),
+    ("template_id", LongType()),
+    ("list_price", PRICE),
+    ("standard_price", PRICE),
+    ("valid_from", TS),
+    ("valid_to", TS),
+)
+
 ORDER_LINE_COLUMNS = [f.name for f in TABLE_SCHEMAS["order_lines"].fields]
 
 # The stored and returned report: key, sales measures, trailing averages,
