@@ -18,6 +18,7 @@ from tillsight.plans.report import build_report, report_output
 from tillsight.sources import export, ingest, snapshots
 from tillsight.sources.report_store import read_report, refresh_report
 from tillsight.sources.schemas import ORDER_LINE_COLUMNS, REPORT_COLUMNS
+from tillsight.sources.versioned import VersionedTable
 
 
 def as_set(df):
@@ -180,6 +181,19 @@ def test_merge_by_line_id(spark, tables, scratch):
     assert as_set(ingest.read_lines(spark, location)) == expected
 
 
+def test_batches_are_merged_now_and_then(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "MERGE_AFTER", 2)
+    lines, location = tables.order_lines, f"{scratch}/current"
+    with pytest.raises(FileNotFoundError):
+        ingest.merge_lines(lines, location)
+    ingest.write_current_lines(lines.where("id = 1"), location)
+    whole = VersionedTable(spark, f"{location}/whole")
+    for last, (seq, tag) in {2: (1, "0"), 3: (2, "2"), 4: (2, "2"), 9: (3, "4")}.items():
+        ingest.merge_lines(lines.where(F.col("id") <= last), location)
+        assert (whole.latest()[0], whole.latest()[2]) == (seq, tag)
+        assert as_set(ingest.read_lines(spark, location)) == as_set(current_lines(lines.where(F.col("id") <= last)))
+
+
 def test_snapshots_resume_and_replace(spark, tables, scratch):
     location = f"{scratch}/snapshots"
     months = [date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31), date(2024, 4, 30)]

@@ -19,6 +19,8 @@ rerun over the same input writes the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tillsight.operators.lines import current_lines, latest_versions
 from tillsight.sources.schemas import ORDER_LINE_COLUMNS
 from tillsight.sources.versioned import VersionedTable
 
+MERGE_AFTER = 50  # batches
 QUARANTINE_REASONS = ["null_qty", "null_price", "discount_out_of_range", "missing_order", "missing_product"]
 
 
@@ -70,27 +73,48 @@ def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return _stored(spark, location).where(F.col("status") == "quarantined").select(*ORDER_LINE_COLUMNS, "reason")
 
 
+def _whole_and_batches(spark: SparkSession, location: str) -> tuple[VersionedTable, VersionedTable]:
+    """The stored table as last written whole, and the batches merged into it. The
+    number of a batch is its tag; that of the whole table is the last batch in it."""
+    return VersionedTable(spark, f"{location}/whole"), VersionedTable(spark, f"{location}/batches")
+
+
+def _last_batch(table: VersionedTable) -> int:
+    latest = table.latest()
+    return 0 if latest is None else int(latest[2])
+
+
 def write_current_lines(order_lines: DataFrame, location: str) -> str:
     """Store the latest version of every line of ``order_lines`` as the table at ``location``."""
-    return VersionedTable(order_lines.sparkSession, location).commit(current_lines(order_lines))
+    whole, batches = _whole_and_batches(order_lines.sparkSession, location)
+    return whole.commit(current_lines(order_lines), tag=str(_last_batch(batches)))
 
 
-def merge_lines(batch: DataFrame, location: str) -> str:
+def merge_lines(batch: DataFrame, location: str) -> None:
     """Merge a batch of new and changed lines into the stored table by line id.
 
     For every id in the batch its latest version replaces the stored row
     when newer (or is inserted when the id is new); other ids keep their
     row. Re-applying a batch yields the same rows, because a version never
-    replaces one at least as new. The merged table is committed as a new
-    version, so readers never see a half-merged table.
+    replaces one at least as new.
+
+    Only the batch is written; :func:`read_lines` puts it in place. After
+    ``MERGE_AFTER`` batches the table is written whole again. Either becomes
+    visible at once when complete, so readers never see a half-merged table.
     """
     spark = batch.sparkSession
-    table = VersionedTable(spark, location)
-    stored = table.read().select(*ORDER_LINE_COLUMNS)
-    merged = latest_versions(stored.unionByName(batch.select(*ORDER_LINE_COLUMNS)))
-    return table.commit(merged)
+    whole, batches = _whole_and_batches(spark, location)
+    if whole.latest() is None:
+        raise FileNotFoundError(f"no order-line table under {location}")
+    number = _last_batch(batches) + 1
+    batches.commit(current_lines(batch), tag=str(number))
+    if number - _last_batch(whole) >= MERGE_AFTER:
+        whole.commit(read_lines(spark, location), tag=str(number))
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The stored order-line table."""
-    return _stored(spark, location).select(*ORDER_LINE_COLUMNS)
+    """The stored order-line table with all batches merged into it."""
+    whole, batches = _whole_and_batches(spark, location)
+    table = whole.read().select(*ORDER_LINE_COLUMNS)
+    later = batches.read_after(_last_batch(whole))
+    return latest_versions(reduce(DataFrame.unionByName, later, table)) if later else table
