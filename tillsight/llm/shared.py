@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillsight.sources.locations import work_location
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored as Parquet in a fresh folder on the cluster's shared storage
-    and read back: computed once, safe from lost executors, and of a size that
-    Spark knows when it plans the joins that follow."""
-    location = work_location(df.sparkSession, name)
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
-
 
 def extended(df: DataFrame, columns: str) -> StructType:
     """The schema of ``df`` followed by ``columns``, given as DDL."""
