@@ -22,8 +22,12 @@ from tillsight.sources.locations import written
 
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` is left as it was. Texts without a
-    letter go. An ambiguous one stays: it has a language, only which is in doubt."""
-    found = identify_language(docs, language_model(spark, location))
+    letter go. An ambiguous one stays: it has a language, only which is in doubt. With
+    no labelled document to learn from, every text with a letter stays."""
+    model = language_model(spark, location)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
