@@ -20,6 +20,12 @@ from tillsight.llm.surrogates import replace_personal_data
 from tillsight.sources.locations import written
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with ``_row``, a number of its own for every row: ids may be
+    missing or repeated."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` is left as it was. Texts without a
     letter go. An ambiguous one stays: it has a language, only which is in doubt. With
@@ -39,11 +45,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item. Documents without an id
-    are judged together: all go if one has a passage."""
-    found = find_benchmark_passages(docs, table(spark, location, "benchmark")).where("n_hit > 0")
-    hit = written(found.select(F.col("doc_id").alias("hit_id")), "contaminated")
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti").select(*docs.columns)
+    """Documents that share no passage with a benchmark item, each row judged by itself."""
+    rows = numbered(docs)
+    found = find_benchmark_passages(rows, table(spark, location, "benchmark"), id_col="_row").where("n_hit > 0")
+    return rows.join(written(found.select("_row"), "contaminated"), "_row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

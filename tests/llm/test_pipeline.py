@@ -25,3 +25,12 @@ def test_without_labels_only_texts_without_a_letter_go(spark, documents):
     kept = corpus_pipeline.known_language(spark, docs, location)
     assert kept.columns == docs.columns
     assert {r.text for r in kept.collect()} == {"A clean document.", "Чистый текст", "été"}
+
+
+def test_a_benchmark_passage_removes_its_own_row_only(spark, documents):
+    passage = "the quick brown fox jumps over the lazy dog near the old river bank"
+    docs, location = documents([(None, f"Here {passage} again."), (None, "A clean text without an id."), (7, passage), (7, "A clean text."), (8, None)])
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{location}/benchmark.parquet")
+    kept = corpus_pipeline.without_benchmark_passages(spark, docs, location)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "A clean text without an id."), (7, "A clean text."), (8, None)}
