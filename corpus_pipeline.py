@@ -38,10 +38,13 @@ def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, and documents
-    without an id, which cannot be told apart."""
-    others = near_duplicates(docs, shingle=4, radius=4).where("doc_id <> component_id").select("doc_id")
-    return docs.join(written(others, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every near-duplicate group: that with the smallest id, of several the
+    first. Rows without an id come last."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(key.alias("key"), "text"), id_col="key", shingle=4, radius=4)
+    others = groups.where("key._row <> component_id._row").select("key._row")
+    return rows.join(written(others, "duplicates"), "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

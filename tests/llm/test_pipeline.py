@@ -34,3 +34,11 @@ def test_a_benchmark_passage_removes_its_own_row_only(spark, documents):
     kept = corpus_pipeline.without_benchmark_passages(spark, docs, location)
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "A clean text without an id."), (7, "A clean text."), (8, None)}
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    a, b, c, d = (" ".join(f"{word}{i}" for i in range(40)) for word in ("rain", "stone", "lamp", "road"))
+    docs, location = documents([(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (5, c), (6, c), (6, d)])
+    kept = corpus_pipeline.one_of_each_group(spark, docs, location)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, None), (c, 5), (d, 6)])
