@@ -67,3 +67,27 @@ def test_crowded_surrogates_stay_distinct(spark):
     found = [r.surrogate for row in got for r in row.replaced]
     assert len(set(found)) == len(real) and not set(found) & set(real)
     assert all(found.count(s) == 2 for s in set(found))
+
+
+def test_all_words_of_a_name_and_its_later_mentions(spark):
+    texts = [
+        "Mr John Smith came. Smith said that John's car is SMITH's. Smithson and blacksmith stay.",
+        "Mr Smith left.",
+        "Mr John Paul Smith, then Frau Dr. Eva von der Heide and Herr J. Heide; Heide spoke.",
+        "Smith and John stay where nobody is introduced.",
+        "Monsieur Jean-Luc O'Neil met Jean-Luc.",
+    ]
+    got = {r.doc_id: r for r in replaced(spark, [(i, t, 0) for i, t in enumerate(texts)])}
+    first, last = re.fullmatch(r"Mr (\w+) (\w+) came\. .*", got[0].text).groups()
+    assert got[0].text == f"Mr {first} {last} came. {last} said that {first}'s car is {last.upper()}'s. Smithson and blacksmith stay."
+    assert last != "Smith" and first != "John" and got[1].text == f"Mr {last} left."
+    more = re.fullmatch(r"Mr (\w+) (\w+) (\w+), then Frau Dr\. (\w+) von der (\w+) and Herr ([A-Z])\. (\w+); (\w+) spoke\.", got[2].text).groups()
+    assert more[2] == last and more[4] == more[6] == more[7] != "Heide" and not {"John", "Paul", "Eva"} & set(more)
+    assert got[3].text == texts[3]
+    assert re.fullmatch(r"Monsieur (\w+) (\w+) met \1\.", got[4].text) and "Jean" not in got[4].text
+
+
+def test_bearers_of_one_surname_stay_distinct(spark):
+    names = [f"{a}{b}" for a in ("Al", "Be", "Cor", "Da", "Er", "Fa") for b in ("an", "in", "on", "us", "ert")]
+    got = replaced(spark, [(i, f"Mr {name} Smith", 0) for i, name in enumerate(names)])
+    assert len({r.text for r in got}) == len(names) and len({r.text.split()[-1] for r in got}) == 1
