@@ -91,3 +91,20 @@ def test_bearers_of_one_surname_stay_distinct(spark):
     names = [f"{a}{b}" for a in ("Al", "Be", "Cor", "Da", "Er", "Fa") for b in ("an", "in", "on", "us", "ert")]
     got = replaced(spark, [(i, f"Mr {name} Smith", 0) for i, name in enumerate(names)])
     assert len({r.text for r in got}) == len(names) and len({r.text.split()[-1] for r in got}) == 1
+
+
+def test_telephone_numbers_of_each_language_beside_ordinary_numbers(spark):
+    phones = [
+        "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 6 12 34 56 78", "+33612345678", "0033 6 12 34 56 78", "0171 2345678", "030/1234567",
+        "(02151) 123456", "+49 (0)171 2345678", "+49 171 2345678", "01712345678", "612 345 678", "612 34 56 78", "91 123 45 67", "+34 612 345 678",
+        "8 912 345-67-89", "8 (912) 345-67-89", "89123456789", "+7 912 345-67-89", "1-838-555-7235", "020 7946 0958", "Tel. 612345678",
+    ]
+    ordinary = [
+        "12 345 678", "1 612 345 678", "612 345 678 €", "750 000 000", "612.345.678", "612345678", "01.02.2024 10:30", "2024-01-02", "0.12345678", "1000000",
+        "ISBN 0306406152", "10 20 30 40 50", "4294967296", "007", "1999 2000 2001", "3,141592653",
+    ]
+    got = {r.doc_id: r for r in replaced(spark, [(i, f"See {x} there.", 0) for i, x in enumerate(phones + ordinary)])}
+    digits = lambda t: re.sub(r"\D", "", t)
+    for i, x in enumerate(phones):
+        assert [r.kind for r in got[i].replaced] == ["phone"] and len(digits(got[i].replaced[0].surrogate)) == len(digits(x)), (x, got[i])
+    assert [got[i + len(phones)].text for i in range(len(ordinary))] == [f"See {x} there." for x in ordinary]

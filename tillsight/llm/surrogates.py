@@ -35,6 +35,23 @@ _TITLES = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Госп
 _INITIAL = r"\p{Lu}\.(?:-?\p{Lu}\.)*+(?= \p{L})"
 _NAME_WORD = "(?:" + _INITIAL + r"|\p{Lu}['’]?[\p{L}\p{M}]++(?:(?!['’]s(?!\p{L}))['’-][\p{L}\p{M}]++)*+)"
 _PARTICLES = r"(?:(?:von|van)(?: de[rnm]?)? |de(?: la| las| los)? |del |di |du )?"
+_PHONE_WORDS = r"(?i:tel|tél|phone|téléphone|telefon|teléfono|fon|mobile|mobil|móvil|handy|тел|телефон)[.:]{0,2} {0,2}"
+#: Telephone numbers as written in English, German, French, Spanish and Russian texts.
+#: Undivided digits count only with a prefix that ordinary numbers lack, or after a word for telephone.
+_PHONES = [
+    r"(?:\+|00)33[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?\d\d){4}",
+    r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}",
+    r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}",
+    r"(?:\+|00)[1-9](?:[ ./()-]{0,2}\d){7,14}",
+    r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+    r"(?<!ISBN(?:-10)?:? ?)0[1-9]\d{8,10}",
+    r"(?=(?:[ /()-]{0,3}\d){8})(?:0[1-9]\d{1,4}(?: ?[/-] ?| )|\(0[1-9]\d{1,4}\) ?)\d{2,9}(?:[ -]\d{2,5}){0,3}",
+    # Nine digits in threes may also be an amount: part of a longer number, a round one, or one of money.
+    r"(?<!\d[ .,]|[$€£] ?)[6-9]\d\d(?: \d{3} (?!000)\d{3}|-\d{3}-\d{3})(?![ .,]\d| ?(?:[%€$£]|euro|dollar|Euro|Dollar|евро|руб))",
+    r"(?<!\d[ .,])(?:[6-9]\d\d(?:(?: \d\d){3}|(?:-\d\d){3})|[89]\d \d{3} \d\d \d\d)",
+    r"8(?: \d{3} |-\d{3}-| ?\(\d{3}\) ?)\d{3}[ -]\d\d[ -]?\d\d|8[3489]\d{9}",
+]
 _SECRET_NAMES = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
 #: Patterns by kind; the first that matches at a place counts. None starts inside a word.
 KINDS = {
@@ -43,9 +60,7 @@ KINDS = {
     "secret": r"(?<=[:=\s\"'])(?=[\p{L}\p{N}+/_=-]{8})(?<=[:=]\s{0,3}[\"']?)(?<=" + _SECRET_NAMES + r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\p{L}\p{N}+/_=-]{8,}"
     r"|(?=[a-f]*[0-9])[0-9a-f]{32,}" + _END,
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _END,
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}" + _END
-    + r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}" + _END
-    + r"|\d{3}[ .-]\d{3}[ .-]\d{4}" + _END,
+    "phone": "(?:" + "|".join(_PHONES) + ")" + _END + r"|(?=\d)(?<=" + _PHONE_WORDS + r")\d{6,12}" + _END,
     "identity": r"\d{3}-\d{2}-\d{4}" + _END,
     "card": r"\d(?:[ -]?\d){12,18}" + _END,
     "name": r"(?=\p{Lu})(?<= )(?<=(?<![\p{L}\p{N}])" + _TITLES + r")(?!(?:Dr|Prof)\b)" + _NAME_WORD + "(?: " + _PARTICLES + _NAME_WORD + ")*+",
@@ -86,6 +101,7 @@ def _kind(entity: Column, before: Column) -> Column:
     kind = F.when(entity.contains("@") & whole["email"], "email")
     for name in ("ip", "iban", "phone", "identity", "card"):
         kind = kind.when(whole[name], name)
+    kind = kind.when(entity.rlike(r"^\d{6,12}$") & before.rlike(_PHONE_WORDS + "$"), "phone")
     named = before.rlike(_TITLES + "$")
     return kind.when(named, F.when(before.rlike(FEMALE_TITLE), "name-f").otherwise("name-m")).otherwise("secret")
 
@@ -161,7 +177,7 @@ def _surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Colum
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
-    kept_start = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])|^[A-Z]{2}(?=\d{2})", 0)  # a country's code
+    kept_start = F.regexp_extract(entity, r"^\+(?:\d{1,3}(?=[ .(-])|(?:[17]|33|34|4[1349])(?=\d))|^[A-Z]{2}(?=\d{2})", 0)  # a country's code
     kept_end = F.regexp_extract(entity, r"\.[^.@]+$", 0)  # a top-level domain
     hexadecimal = F.translate(exchanged(entity), "ghijklmnopqrstuvwxyz", "abcdefabcdefabcdefab")
     longer = F.when(attempt > 3, F.substring(digest, F.lit(1), attempt - 3)).otherwise("")  # for addresses too short to differ
