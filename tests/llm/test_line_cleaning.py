@@ -51,3 +51,20 @@ def test_lines_and_documents_are_judged(spark):
     assert got[3].lost > 0.5 and not got[3].kept
     assert [got[i].base_failed for i in (4, 5, 6, 7)] == [True] * 4 and got[6].clean_text is None
     assert clean_lines(docs.limit(0)).count() == 0
+
+
+def test_quotations_and_dots_in_words_are_no_menus(spark):
+    prose = [
+        "Le maire a dit « nous verrons » avant de partir, puis « rien ne presse » en revenant le soir.",
+        "Он сказал «да», потом «нет».",
+        "»Ja«, sagte sie, »aber nicht heute«.",
+        "El títol «Una «nova» vida» i «Mar» són d'ella.",
+        "L'excel·lent col·legi és a prop.",
+        "nous verrons », dit le maire, qui répéta plus tard dans la soirée devant le conseil réuni » sa phrase.",
+    ]
+    menus = ["Home » Products » About us.", "Inicio · Noticias · Contacto.", "Home › News › More…", "Home | News | More.", "One • two • three.", "Home » «News» » More."]
+    docs = spark.createDataFrame([(x,) for x in prose + menus], "text string")
+    got = {r.text: r.clean_text for r in clean_lines(docs).collect()}
+    assert got == {x: x for x in prose} | {x: "" for x in menus}
+    whole = " ".join(f"Le témoin {i} a dit « oui » au juge numéro {i + 1}." for i in range(20))
+    assert clean_lines(spark.createDataFrame([(whole,)], "text string")).first().lost == 0

@@ -14,8 +14,15 @@ BLANKS = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-# A line with two or more of these separators is a menu or a table row.
-MENU = r"[|»›•·].*[|»›•·]"
+# Only lines with two or more of these can be menus or table rows.
+SEPARATORS = r"[|»›•·].*[|»›•·]"
+# Quotations, whose marks separate nothing, in either direction of the marks.
+QUOTED = r"«([^«»]*)»|»([^«»]*)«|‹([^‹›]*)›|›([^‹›]*)‹"
+# Bars and bullets separate wherever they stand. Guillemets and middle dots also occur in
+# running text; they separate a line that is short pieces throughout, none of them a
+# sentence that another one follows. A dot within a word, as in Catalan, does not.
+_PIECE = r"(?:(?![.!?…。！？][\x20\x09-\x0D])(?:[^|»›•·«‹]|(?<=\p{L})·(?=\p{L}))){0,40}+"
+MENU = r"[|•].*[|•]|^" + _PIECE + "(?:[|»›•·]" + _PIECE + r"){2,}+$"
 # Characters that running text has few of.
 NOISE = r"[#*$%&|<>{}=~^\\@_!]"
 # The end of a sentence somewhere in the line, also before closing quotes and brackets.
@@ -36,7 +43,7 @@ def line_fails(line: Column) -> Column:
         furniture = furniture | F.contains(F.lower(line), F.lit(phrase))
     return (
         ~line.rlike(SENTENCE_END)
-        | line.rlike(MENU)
+        | (line.rlike(SEPARATORS) & F.regexp_replace(line, QUOTED, "$1$2$3$4").rlike(MENU))
         | (F.regexp_count(line, F.lit(NOISE)) * 10 > F.length(line))
         | ((F.length(line) <= 200) & furniture)
     )
