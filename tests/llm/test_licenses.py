@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tillsight.llm.licenses import BASE_PHRASES, PREFILTER, scan_licenses, signature_rules
+from tillsight.llm.licenses import BASE_PHRASES, PREFILTER, joined_identifier_rules, scan_licenses, signature_rules
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -49,3 +49,35 @@ def test_rules_are_valid_and_pass_the_prefilter():
     for keyword, expression, label, priority in rules:
         assert re.compile(expression) and label and 0 < priority <= 100
         assert any(part in expression for part in [*PREFILTER, "cc by"]), expression
+
+
+def test_identifiers_and_license_texts(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: Apache-2.0": ["apache-2.0"],
+        "SPDX-License-Identifier: MPL-2.0": ["mpl-2.0"],
+        "SPDX-License-Identifier: ISC": ["isc"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["apache-2.0", "mit"],
+        "Under the Expat License.": ["mit"],
+        "Permission is hereby granted, free of charge, to any person": ["mit"],
+        "Redistribution and use in source and\nbinary forms, with or without": ["bsd"],
+        "She studied at MIT and ISC.": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.labels for r in scan_licenses(docs).collect()} == texts
+
+
+def shortest(expression):
+    """A text that the expression matches: optional parts left out, the first of several choices."""
+    while (shorter := re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: "" if m[2] else m[1].split("|")[0], expression, count=1)) != expression:
+        expression = shorter
+    return re.sub(r".\?", "", expression)
+
+
+def test_every_rule_is_found_by_a_scan(spark):
+    rules = signature_rules() + joined_identifier_rules()
+    tagged = "SPDX-License-Identifier: x "
+    texts = [tagged * e.startswith("(?:or|and)") + shortest(e) for _, e, _, _ in rules]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = {r.i: {d.label for d in r.detections} for r in scan_licenses(docs).collect()}
+    assert [(rules[i], texts[i]) for i in got if rules[i][2] not in got[i]] == []

@@ -33,7 +33,8 @@ NAMES = [
     ("agpl", "agpl", r"(?:gnu )?agpl", ["1", "3"]),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license", ["1 1", "1 2", "1 3"]),
     ("apache", "apache", r"apache(?: software)? license", ["1 0", "1 1", "2 0"]),
-    ("mit", "mit", r"(?:mit|expat)(?: x11)? license", []),
+    ("mit", "mit", r"mit(?: x11)? license", []),
+    ("mit", "expat", r"expat(?: x11)? license", []),
     ("bsd", "bsd", r"(?:(?:new|modified|simplified|original) )?bsd(?: style)? license", []),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|two clause bsd)(?: license)?", []),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|three clause bsd)(?: license)?", []),
@@ -61,30 +62,67 @@ NAMES = [
     *((f"cc-by{x}", "cc by", f"cc by{x.replace('-', ' ')}", ["1 0", "2 0", "2 5", "3 0", "4 0"]) for x in ["", "-sa", "-nd", "-nc", "-nc-sa", "-nc-nd"]),
 ]
 
+# SPDX identifiers as words, with their labels. They are common words, and count only in
+# texts with an SPDX tag: after the tag, or joined to another identifier.
+SPDX = "spdx license identifier"
+IDENTIFIERS = {
+    "mit": "mit", "mit 0": "mit-0", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "wtfpl": "wtfpl", "0bsd": "0bsd",
+    "bsd 2 clause": "bsd-2-clause", "bsd 3 clause": "bsd-3-clause", "bsd 4 clause": "bsd-4-clause",
+    "apache 1 0": "apache-1.0", "apache 1 1": "apache-1.1", "apache 2 0": "apache-2.0",
+    "gpl 1 0": "gpl-1", "gpl 2 0": "gpl-2", "gpl 3 0": "gpl-3", "lgpl 2 0": "lgpl-2.0", "lgpl 2 1": "lgpl-2.1", "lgpl 3 0": "lgpl-3",
+    "agpl 1 0": "agpl-1", "agpl 3 0": "agpl-3", "gfdl 1 1": "gfdl-1.1", "gfdl 1 2": "gfdl-1.2", "gfdl 1 3": "gfdl-1.3",
+    "mpl 1 0": "mpl-1.0", "mpl 1 1": "mpl-1.1", "mpl 2 0": "mpl-2.0", "epl 1 0": "epl-1.0", "epl 2 0": "epl-2.0",
+    "eupl 1 1": "eupl-1.1", "eupl 1 2": "eupl-1.2", "cddl 1 0": "cddl-1.0", "cddl 1 1": "cddl-1.1",
+    "artistic 1 0": "artistic-1.0", "artistic 2 0": "artistic-2.0", "bsl 1 0": "boost-1.0", "psf 2 0": "psf-2", "python 2 0": "psf-2",
+    "odbl 1 0": "odbl-1.0", "ofl 1 0": "ofl-1.0", "ofl 1 1": "ofl-1.1", "cc0 1 0": "cc0-1.0",
+    **{f"cc by{x.replace('-', ' ')} {v}": f"cc-by{x}-{v.replace(' ', '.')}" for x in ["", "-sa", "-nd", "-nc", "-nc-sa", "-nc-nd"] for v in ["1 0", "2 0", "2 5", "3 0", "4 0"]},
+}
+
+# Characteristic sentences of license texts and notices: label, keyword, expression.
+SENTENCES = [
+    ("mit", "permission is hereby granted", r"permission is hereby granted free of charge(?: to any person obtaining a copy)?"),
+    ("boost-1.0", "permission is hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "permission to use copy modify", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "nor the names of", r"nor the names of (?:its|the) contributors may be used to endorse or promote products"),
+    ("apache-2.0", "except in compliance", r"licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("gpl", "this program is free software", r"this program is free software you can redistribute it and or modify it"),
+    ("lgpl", "this library is free software", r"this library is free software you can redistribute it and or modify it"),
+    ("mpl-2.0", "this source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("zlib", "permission is granted to anyone", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("unlicense", "unencumbered software", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the fuck", r"do what the fuck you want to public license"),
+]
+
 # Ways to refer to a license: what stands before its name, and the priority (0 to 100).
 REFERENCES = [
-    (r"spdx license identifier ", 100),
     (r"(?:re)?(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?", 90),
     ("", 60),
 ]
 
 # In lower case, some part of every rule or base phrase; texts without any are not searched.
-PREFILTER = ["licens", "licenc", "gpl", "cc0", "wtfpl", "reserved", "domain", "creative", "clause"]
+PREFILTER = ["licens", "licenc", "gpl", "cc0", "wtfpl", "reserved", "domain", "creative", "clause", "permission", "redistribut", "contributors"]
 CC_BY = "(?i)cc" + NOT_WORD + "by"
 
 
 def signature_rules() -> list[tuple[str, str, str, int]]:
     """(keyword, expression, label, priority), the most specific rules first."""
-    rules = []
+    rules = [(SPDX, f"{SPDX} {name}(?: or later| only)?", label, 100) for name, label in IDENTIFIERS.items()]
+    rules += [(keyword, sentence, label, 95) for label, keyword, sentence in SENTENCES]
     for before, priority in REFERENCES:
         for label, keyword, name, versions in NAMES:
             for version in versions:
                 named = f"{before}{name}(?: version| v)? ?v?{version.removesuffix(' 0')}(?: 0)?(?: or(?: any)? later(?: version)?| only)?"
-                rules.append((keyword, named, f"{label}-{version.replace(' ', '.')}", priority + 5 if priority < 100 else 100))
+                rules.append((keyword, named, f"{label}-{version.replace(' ', '.')}", priority + 5))
             rules.append((keyword, before + name, label, priority))
     return rules
 
 
+def joined_identifier_rules() -> list[tuple[str, str, str, int]]:
+    """Rules for the further identifiers of an SPDX expression, tried only in texts with a tag."""
+    return [(SPDX, f"(?:or|and) {name}(?: or later| only)?", label, 100) for name, label in IDENTIFIERS.items()]
+
+
 def _places(words: Column, expression: Column) -> Column:
     """(start, stop) in words of every match in ``words``, which begins and ends with a blank."""
     parts = F.split(words, F.concat(F.lit("(?<= )(?="), expression, F.lit(" )")))
@@ -123,7 +161,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for part in PREFILTER:
         hint = hint | F.contains(F.lower(text), F.lit(part))
     words = F.when(hint, F.regexp_replace(F.concat(F.lit(" "), F.translate(text, upper, lower), F.lit(" ")), NOT_WORD, " "))
-    rules = F.array(*(F.struct(F.lit(k).alias("keyword"), F.lit(e).alias("expression"), F.lit(n).alias("label"), F.lit(p).alias("priority")) for k, e, n, p in signature_rules()))
+    rules = F.array(*(F.struct(F.lit(k).alias("keyword"), F.lit(e).alias("expression"), F.lit(n).alias("label"), F.lit(p).alias("priority")) for k, e, n, p in signature_rules() + joined_identifier_rules()))
     found = F.flatten(
         F.transform(
             F.filter(rules, lambda r: F.contains("_words", r.keyword)),
