@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import find_benchmark_passages
+from tillsight.llm.filter_audit import audit_filters
 from tillsight.llm.language import LanguageModel, identify_language, train_language_model
 from tillsight.llm.licenses import scan_licenses
 from tillsight.llm.line_cleaning import clean_lines
 from tillsight.llm.packing import pack_documents
+from tillsight.llm.preferences import quantile_cut, score_by_preference, train_preference_model
 from tillsight.llm.simhash import near_duplicates
 from tillsight.llm.surrogates import replace_personal_data
 from tillsight.llm.toxicity import grade_severity, train_severity_model
+from tillsight.llm.whitening import whiten
+from tillsight.sources.locations import written
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -121,3 +125,50 @@ def document_severity(spark: SparkSession, location: str) -> DataFrame:
         chosen = chosen | ((F.col("grade") == grade) & (draw < min(1.0, 3000 / n)))
     graded = grade_severity(docs, train_severity_model(docs.join(F.broadcast(labels.where(chosen)), "doc_id")))
     return graded.select("doc_id", "severity", "severity_grade", (F.col("severity_grade") > 0).alias("toxic"))
+
+
+def document_preferences(spark: SparkSession, location: str, accepted: float = 0.7, sample_rows: int = 6000) -> DataFrame:
+    """The quality of every document by a model of preferences, learned from the labelled
+    documents that are not held out. A score of ``accepted`` is that of a document at the
+    cut between the share of them labelled bad and the rest; texts without a word get 0."""
+    docs = table(spark, location, "documents").select("doc_id", "text")
+    labels = table(spark, location, "labels").where(~held_out() & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("grade"))
+    sizes = {r.grade: r["count"] for r in labels.groupBy("grade").count().collect()}
+    # Labels are chosen before the texts are joined: few enough to broadcast.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = F.lit(False)
+    for grade, n in sizes.items():
+        chosen = chosen | ((F.col("grade") == grade) & (draw < min(1.0, sample_rows / len(sizes) / n)))
+    model = train_preference_model(docs.join(F.broadcast(labels.where(chosen)), "doc_id"), sample_rows=sample_rows)
+    scored = written(score_by_preference(docs, model).select("doc_id", "preference"), "preferences")
+    bad = sum(n for grade, n in sizes.items() if grade < 1) / max(1, sum(sizes.values()))
+    cut = quantile_cut(scored.join(labels, "doc_id", "left_semi"), bad)
+    odds = F.exp(F.col("preference") - F.lit(cut)) * (accepted / (1 - accepted))
+    score = F.coalesce(1 - 1 / (1 + odds), F.lit(0.0))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= accepted).cast("int").alias("predicted"), "preference"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every usable embedding on the 32 whitened directions of largest variance, a row each."""
+    vectors = table(spark, location, "embeddings").select("vec_id", "embedding")
+    found = whiten(vectors)
+    if found is None:
+        columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    each = found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, found.explained)), "place").alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What each of five filters removes per source, in every order of applying them."""
+    return audit_filters(table(spark, location, "documents"), table(spark, location, "labels"))
