@@ -39,8 +39,7 @@ def features(text: bytes) -> np.ndarray:
     pairs = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=KINDS * KINDS)
     starts, ends = word_spans(text)
     found = np.zeros(KINDS * KINDS + MEASURES, np.float32)
-    # A few more pairs than there are: one full stop says little about a very short text.
-    found[: KINDS * KINDS] = np.sqrt(pairs / (pairs.sum() + 20))
+    found[: KINDS * KINDS] = np.sqrt(pairs / max(1, pairs.sum()))
     if len(starts):
         words = word_hashes(text, starts, ends)
         n, different = len(words), len(np.unique(words))
