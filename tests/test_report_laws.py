@@ -100,6 +100,12 @@ def test_month_report_equals_report_of_that_month(spark, data_dir):
     assert sorted(month.collect()) == sorted(direct.collect())
 
 
+def test_only_plain_digits_are_an_id(tables, report):
+    for term in ("²", "５", "٣"):
+        names = {r.product_name for r in browse.search_report(report, tables, products=[term]).collect()}
+        assert all(term in name for name in names)
+
+
 def test_search_ignores_case(spark, tables, report):
     lower = browse.search_report(report, tables, ["central", "5"], ["café", "té"])
     upper = browse.search_report(report, tables, ["CENTRAL", "5"], ["CAFÉ", "TÉ"])

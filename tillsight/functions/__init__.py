@@ -3,8 +3,6 @@ margin, null defaults and currency text. All are built-in Spark expressions,
 so they stay inside whole-stage code generation."""
 
 from tillsight.functions.columns import (
-    dec_to_double,
-    fill_zero,
     line_discount,
     line_gross,
     list_margin,
@@ -15,8 +13,6 @@ from tillsight.functions.columns import (
 )
 
 __all__ = [
-    "dec_to_double",
-    "fill_zero",
     "line_discount",
     "line_gross",
     "list_margin",

@@ -52,15 +52,6 @@ def list_margin(units="units", list_price="list_price", unit_cost="unit_cost") -
     return _c(units) * _c(list_price) - _c(units) * _c(unit_cost)
 
 
-def dec_to_double(c) -> Column:
-    return _c(c).cast("double")
-
-
-def fill_zero(c) -> Column:
-    """Null numbers shown as zero, keeping the column's type."""
-    return F.coalesce(_c(c), F.lit(0).cast("int"))
-
-
 def money_text(amount) -> Column:
     """Currency text: '-' for negative amounts, '$', thousands separators, two decimals.
 

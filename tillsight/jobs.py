@@ -23,13 +23,14 @@ from tillsight.operators.filters import sessions_of_stores as _sessions_of_store
 from tillsight.operators.summary import report_measures, summary_output, with_daily_averages
 from tillsight.operators.summary import trailing_averages as _trailing_averages
 from tillsight.params import ReportParams, ntz, to_datetime
-from tillsight.plans import audits, baskets, categories, forecast, history, margins, restatements
+from tillsight.plans import audits, baskets, categories, forecast, history, margins, period_stats, price_changes, restatements, retail
 from tillsight.plans import report as plans
 from tillsight.sources import export, ingest, prices, snapshots
 from tillsight.sources.locations import dataset_glob, work_location
 from tillsight.sources.report_store import read_report
 from tillsight.sources.report_store import refresh_report as refresh_report_table
 from tillsight.sources.tables import load_tables
+from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming import summary as streaming
 from tillsight.streaming.versions import DEFAULT_BUCKET_SIZE
 
@@ -503,3 +504,44 @@ def demand_forecast(spark: SparkSession, location: str, first_day="2024-12-02")
 def products_bought_together(spark: SparkSession, location: str, one_in: int = 1000) -> DataFrame:
     """Pairs of templates found together on at least one ticket in ``one_in``."""
     return baskets.products_bought_together(_sales_fact(load_tables(spark, location)), int(one_in))
+
+
+def price_change_effect(spark: SparkSession, location: str, first="2023-01-01", end="2025-01-01") -> DataFrame:
+    """Units a day before and after every price change, for sales from ``first`` to ``end``."""
+    fact, history = _sales_fact(load_tables(spark, location)), prices.read_price_history(spark, location)
+    return price_changes.price_change_effect(fact, history, to_datetime(first), to_datetime(end))
+
+
+def forecast_by_store(spark: SparkSession, location: str, first_day="2024-12-02") -> DataFrame:
+    """Units of each template in each store forecast for the 30 days from ``first_day``."""
+    return forecast.forecast_by_store(_sales_fact(load_tables(spark, location)), date.fromisoformat(first_day))
+
+
+def replenishment_plan(spark: SparkSession, location: str, as_of=YEAR_END) -> DataFrame:
+    """What to order of each product due for it, split among the stores by recent sales."""
+    t, p = load_tables(spark, location), ReportParams.of(as_of)
+    return retail.replenishment_plan(_sales_fact(t, period=p.window), t.product_stock, p)
+
+
+def assortment_classes(spark: SparkSession, location: str) -> DataFrame:
+    """The products of each store classed A, B or C by the net sales they carry."""
+    return retail.assortment_classes(_sales_fact(load_tables(spark, location)))
+
+
+def sales_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Spells without a sale that are too long for chance, per store and product."""
+    return retail.sales_gaps(_sales_fact(load_tables(spark, location)))
+
+
+def unusual_refunds(spark: SparkSession, location: str) -> DataFrame:
+    """Sellers with more refund tickets than chance explains."""
+    return retail.unusual_refunds(_sales_fact(load_tables(spark, location)))
+
+
+def store_period_stats(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Store one summary per store and day; returns the statistics of every calendar month
+    as answered from the stored summaries."""
+    table = VersionedTable(spark, out or work_location(spark, "store_period_stats"))
+    table.commit(period_stats.daily_summaries(_sales_fact(load_tables(spark, location))))
+    months = period_stats.period_stats(table.read(), F.trunc("day", "month").alias("month"))
+    return months.select("store_id", "month", "tickets", "median_ticket", "p95_ticket", "products")

@@ -185,7 +185,7 @@ def _folded(text: Column) -> Column:
 def _term_match(id_col: str, name_col: str, terms: Sequence[str]) -> Column | None:
     preds = []
     for term in terms:
-        if term.isdigit():
+        if term.isascii() and term.isdigit():
             preds.append(F.col(id_col) == F.lit(int(term)))
         else:
             preds.append(_folded(F.col(name_col)).contains(_folded(F.lit(term))))
