@@ -18,7 +18,6 @@ from tillsight.plans.report import build_report, report_output
 from tillsight.sources import export, ingest, snapshots
 from tillsight.sources.report_store import read_report, refresh_report
 from tillsight.sources.schemas import ORDER_LINE_COLUMNS, REPORT_COLUMNS
-from tillsight.sources.versioned import VersionedTable
 
 
 def as_set(df):
@@ -181,17 +180,22 @@ def test_merge_by_line_id(spark, tables, scratch):
     assert as_set(ingest.read_lines(spark, location)) == expected
 
 
-def test_batches_are_merged_now_and_then(spark, tables, scratch, monkeypatch):
-    monkeypatch.setattr(ingest, "MERGE_AFTER", 2)
+def test_a_merge_rewrites_touched_id_ranges_only(spark, tables, scratch):
     lines, location = tables.order_lines, f"{scratch}/current"
     with pytest.raises(FileNotFoundError):
         ingest.merge_lines(lines, location)
-    ingest.write_current_lines(lines.where("id = 1"), location)
-    whole = VersionedTable(spark, f"{location}/whole")
-    for last, (seq, tag) in {2: (1, "0"), 3: (2, "2"), 4: (2, "2"), 9: (3, "4")}.items():
-        ingest.merge_lines(lines.where(F.col("id") <= last), location)
-        assert (whole.latest()[0], whole.latest()[2]) == (seq, tag)
-        assert as_set(ingest.read_lines(spark, location)) == as_set(current_lines(lines.where(F.col("id") <= last)))
+    ingest.write_current_lines(lines.where("id < 6"), location, ids_per_range=2)
+    with pytest.raises(FileExistsError):
+        ingest.write_current_lines(lines, location)
+    files = lambda: {(r, f) for r, _, names in os.walk(location) for f in names if f.endswith(".parquet")}
+    before = files()
+    ingest.merge_lines(lines.where("id in (4, 7)"), location)
+    gone = {os.path.basename(folder) for folder, _ in before - files()}
+    assert gone == {"id_range=2"} and {os.path.basename(folder) for folder, _ in files() - before} == {"id_range=2", "id_range=3"}
+    assert as_set(ingest.read_lines(spark, location)) == as_set(current_lines(lines.where("id < 6 or id = 7")))
+    after = files()
+    ingest.merge_lines(lines.where("id < 0"), location)
+    assert files() == after
 
 
 def test_snapshots_resume_and_replace(spark, tables, scratch):

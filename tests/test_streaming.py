@@ -17,7 +17,6 @@ from tests.golden import AS_OF, fixture_rows
 from tillsight.operators.fact import sales_fact
 from tillsight.operators.summary import report_measures, summary_output, trailing_averages
 from tillsight.params import ReportParams
-from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming import summary
 from tillsight.streaming.summary import read_summary, read_trailing, summary_stream, trailing_stream
 
@@ -67,9 +66,8 @@ def as_set(df):
     return {tuple(r) for r in df.collect()}
 
 
-@pytest.mark.parametrize("bucket_size, merge_after", [(1, 1), (3, 2), (4096, 50)])
-def test_summary_stream_restarts_without_double_counting(spark, scratch, monkeypatch, bucket_size, merge_after):
-    monkeypatch.setattr(summary, "MERGE_AFTER", merge_after)
+@pytest.mark.parametrize("bucket_size", [1, 3, 4096])
+def test_summary_stream_restarts_without_double_counting(spark, scratch, bucket_size):
     source, out = f"{scratch}/incoming", f"{scratch}/summary"
     os.makedirs(source)
     p = ReportParams.of(AS_OF)
@@ -87,8 +85,8 @@ def test_summary_stream_restarts_without_double_counting(spark, scratch, monkeyp
     assert as_set(read_summary(spark, out)) == as_set(expected)
     summary_stream(spark, static, p, source, out, files_per_batch=1, bucket_size=bucket_size)
     assert as_set(read_summary(spark, out)) == as_set(expected)
-    merges = len(os.listdir(f"{out}/state/versions")) if os.path.exists(f"{out}/state") else 0
-    assert merges == 4 // merge_after, "a micro-batch stores its own changes only"
+    stored = {name for name in os.listdir(f"{out}/changes") if name.startswith("batch=")}
+    assert stored <= {f"batch={i}" for i in range(4)}, "a micro-batch stores its own changes only"
 
 
 def test_trailing_stream_matches_batch(spark, scratch):
@@ -114,15 +112,18 @@ def test_stream_stopped_between_storing_and_saving_progress(spark, scratch, monk
     static = build_tables(spark, fixture_rows(with_history=False))
     for i, part in enumerate(arrivals()):
         write_arrival(source, i, part)
-    commit = VersionedTable.commit
+    stream_batch = summary._stream_batch
 
-    def commit_and_stop(table, *args, **kwargs):
-        commit(table, *args, **kwargs)
-        if table.latest()[2] == "1":
-            raise RuntimeError("stopped")
+    def store_and_stop(*args):
+        def apply(batch, batch_id):
+            stream_batch(*args)(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped")
+
+        return apply
 
     with monkeypatch.context() as stopping:
-        stopping.setattr(VersionedTable, "commit", commit_and_stop)
+        stopping.setattr(summary, "_stream_batch", store_and_stop)
         with pytest.raises(Exception, match="stopped"):
             summary_stream(spark, static, p, source, out, files_per_batch=1)
     summary_stream(spark, static, p, source, out, files_per_batch=1)

@@ -19,16 +19,18 @@ rerun over the same input writes the same rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillsight.operators.lines import current_lines, latest_versions
-from tillsight.sources.schemas import ORDER_LINE_COLUMNS
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.locations import written
+from tillsight.sources.schemas import ORDER_LINE_COLUMNS, TABLE_SCHEMAS
+from tillsight.sources.versioned import VersionedTable, read_if_present
 
-MERGE_AFTER = 50  # batches
+IDS_PER_RANGE = 4_000_000  # lines, some 100 MB
+FILES_PER_RANGE = 4
+STORED_SCHEMA = StructType([*TABLE_SCHEMAS["order_lines"].fields, StructField("ids_per_range", LongType()), StructField("id_range", LongType())])
 QUARANTINE_REASONS = ["null_qty", "null_price", "discount_out_of_range", "missing_order", "missing_product"]
 
 
@@ -73,48 +75,49 @@ def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return _stored(spark, location).where(F.col("status") == "quarantined").select(*ORDER_LINE_COLUMNS, "reason")
 
 
-def _whole_and_batches(spark: SparkSession, location: str) -> tuple[VersionedTable, VersionedTable]:
-    """The stored table as last written whole, and the batches merged into it. The
-    number of a batch is its tag; that of the whole table is the last batch in it."""
-    return VersionedTable(spark, f"{location}/whole"), VersionedTable(spark, f"{location}/batches")
+def in_ranges(lines: DataFrame, ids_per_range: int) -> DataFrame:
+    """``lines`` with the range of ids that each belongs to."""
+    range_of = F.coalesce(F.floor(F.col("id") / ids_per_range), F.lit(0))
+    return lines.withColumns({"ids_per_range": F.lit(ids_per_range), "id_range": range_of})
 
 
-def _last_batch(table: VersionedTable) -> int:
-    latest = table.latest()
-    return 0 if latest is None else int(latest[2])
+def _write_ranges(lines: DataFrame, location: str) -> None:
+    """Replace the ranges that ``lines`` have rows in; all others stay untouched."""
+    by_range = lines.repartition("id_range", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_RANGE)))
+    by_range.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ids_per_range", "id_range").parquet(location)
 
 
-def write_current_lines(order_lines: DataFrame, location: str) -> str:
-    """Store the latest version of every line of ``order_lines`` as the table at ``location``."""
-    whole, batches = _whole_and_batches(order_lines.sparkSession, location)
-    return whole.commit(current_lines(order_lines), tag=str(_last_batch(batches)))
+def write_current_lines(order_lines: DataFrame, location: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Store the latest version of every line of ``order_lines`` as a new table at ``location``."""
+    if read_if_present(order_lines.sparkSession, STORED_SCHEMA, location) is not None:
+        raise FileExistsError(f"{location} already holds order lines; merge into them")
+    _write_ranges(in_ranges(current_lines(order_lines), ids_per_range), location)
 
 
 def merge_lines(batch: DataFrame, location: str) -> None:
     """Merge a batch of new and changed lines into the stored table by line id.
 
-    For every id in the batch its latest version replaces the stored row
-    when newer (or is inserted when the id is new); other ids keep their
-    row. Re-applying a batch yields the same rows, because a version never
-    replaces one at least as new.
+    For every id in the batch its latest version replaces the stored row when newer, or is
+    inserted when the id is new; other ids keep their row. Applying a batch again changes
+    nothing, because a version never replaces one at least as new.
 
-    Only the batch is written; :func:`read_lines` puts it in place. After
-    ``MERGE_AFTER`` batches the table is written whole again. Either becomes
-    visible at once when complete, so readers never see a half-merged table.
+    The table is partitioned by ranges of ids. Ids are handed out as sales happen, so a
+    batch touches few ranges; only these are read and written. Spark puts them in place
+    once all are written. A merge that stops while it does so is run again. One merge runs
+    at a time.
     """
     spark = batch.sparkSession
-    whole, batches = _whole_and_batches(spark, location)
-    if whole.latest() is None:
+    stored = read_if_present(spark, STORED_SCHEMA, location)
+    width = None if stored is None else stored.select("ids_per_range").first()
+    if width is None:
         raise FileNotFoundError(f"no order-line table under {location}")
-    number = _last_batch(batches) + 1
-    batches.commit(current_lines(batch), tag=str(number))
-    if number - _last_batch(whole) >= MERGE_AFTER:
-        whole.commit(read_lines(spark, location), tag=str(number))
+    changed = written(in_ranges(current_lines(batch), width[0]), "changed-lines")
+    touched = [r[0] for r in changed.select("id_range").distinct().collect()]  # folders of the table
+    kept = stored.where(F.col("id_range").isin(touched)).select(*ORDER_LINE_COLUMNS)
+    merged = latest_versions(kept.unionByName(changed.select(*ORDER_LINE_COLUMNS)))
+    _write_ranges(in_ranges(merged, width[0]), location)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The stored order-line table with all batches merged into it."""
-    whole, batches = _whole_and_batches(spark, location)
-    table = whole.read().select(*ORDER_LINE_COLUMNS)
-    later = batches.read_after(_last_batch(whole))
-    return latest_versions(reduce(DataFrame.unionByName, later, table)) if later else table
+    """The stored order-line table."""
+    return spark.read.schema(STORED_SCHEMA).parquet(location).select(*ORDER_LINE_COLUMNS)

@@ -87,12 +87,6 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version
 
-    def read_after(self, tag: int) -> list[DataFrame]:
-        """The rows of every version with a greater number as its tag, a DataFrame each."""
-        manifest = self._manifest()
-        later = [] if manifest is None else manifest.where(F.col("tag").cast("long") > tag).select("version").collect()
-        return [self.spark.read.parquet(f"{self.versions_path}/version={row['version']}") for row in later]
-
     def read(self, schema: StructType | None = None, version: str | None = None) -> DataFrame:
         """The rows of the current version, or of the one named."""
         if version is None:

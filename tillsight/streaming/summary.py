@@ -3,11 +3,10 @@
 Order lines are read as a file stream; :func:`line_changes` turns them into
 signed changes; each micro-batch resolves its changes against the static
 tables (orders, sessions, stores, sellers, products), sums them per output
-key and stores these sums alone, tagged with the micro-batch id. Readers add
-them to the last merged aggregate; every ``MERGE_AFTER`` micro-batches they
-are merged into a new one. A micro-batch replayed after a failure finds its
-tag stored and is skipped, and the line state lives in the streaming
-checkpoint, so stopping and restarting never counts a line twice or loses one.
+key and stores these sums in a partition of its own, named after the
+micro-batch. Readers add all partitions up. A micro-batch replayed after a
+failure makes the same changes from the saved line state and overwrites its
+partition, so stopping and restarting never counts a line twice or loses one.
 
 The stored aggregate keeps, next to each sum, the count of non-null values
 summed, so a sum whose values all went away (or were all null) reads as
@@ -17,7 +16,6 @@ null, exactly like a batch ``sum``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +25,8 @@ from tillsight.operators.fact import order_side, with_product_keys
 from tillsight.params import ReportParams, ntz
 from tillsight.sources.schemas import KEY, TABLE_SCHEMAS
 from tillsight.sources.tables import Tables
-from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.versions import DEFAULT_BUCKET_SIZE, line_changes
 
-MERGE_AFTER = 50  # micro-batches
 _SUMS = ["lines", "n_gross", "n_units", "n_disc", "gross", "units", "disc"]
 
 
@@ -58,12 +54,6 @@ def resolve_changes(changes: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _added_up(parts: list[DataFrame]) -> DataFrame:
-    """Sums per key over stored parts; keys without any line left are dropped."""
-    keys = [c for c in parts[0].columns if c not in _SUMS]
-    return _summed(reduce(DataFrame.unionByName, parts), keys).where(F.col("lines") > 0)
-
-
 def _summed(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in _SUMS[:4]],
@@ -71,27 +61,11 @@ def _summed(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _stored_parts(spark: SparkSession, location: str) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The merged aggregate, if there is one, and the sums of each later micro-batch."""
-    merged, changes = VersionedTable(spark, f"{location}/state"), VersionedTable(spark, f"{location}/changes")
-    latest = merged.latest()
-    if latest is None:
-        return [], changes.read_after(-1)
-    return [merged.read(version=latest[1])], changes.read_after(int(latest[2]))
-
-
 def _stream_batch(t: Tables, location: str, keys: Sequence[str], scope) -> callable:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged, changes = VersionedTable(spark, f"{location}/state"), VersionedTable(spark, f"{location}/changes")
-        if any(latest and int(latest[2]) >= batch_id for latest in (merged.latest(), changes.latest())):
-            # Stored before a stop; the batch is read all the same, so that its line state is saved.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        changes.commit(_summed(resolve_changes(batch, t).where(scope), keys), tag=str(batch_id))
-        whole, later = _stored_parts(spark, location)
-        if len(later) >= MERGE_AFTER:
-            merged.commit(_added_up(whole + later), tag=str(batch_id))
+        sums = _summed(resolve_changes(batch, t).where(scope), keys).withColumn("batch", F.lit(batch_id))
+        writer = sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").parquet(f"{location}/changes")
 
     return apply
 
@@ -141,11 +115,11 @@ def trailing_stream(
     run_stream(spark, t, source, location, ["store_id", "template_id"], scope, files_per_batch, bucket_size)
 
 
-def _stored(spark: SparkSession, location: str) -> DataFrame:
-    whole, later = _stored_parts(spark, location)
-    if not whole + later:
-        raise FileNotFoundError(f"no summary under {location}")
-    return _added_up(whole + later)
+def _stored(spark: SparkSession, location: str, keys: Sequence[str]) -> DataFrame:
+    """The changes of all micro-batches added up; keys without any line left are dropped."""
+    longs, decimals = [*keys, *_SUMS[:4]], _SUMS[4:]
+    schema = ", ".join([*(f"{c} long" for c in longs), *(f"{c} decimal(38,11)" for c in decimals)])
+    return _summed(spark.read.schema(schema).parquet(f"{location}/changes"), keys).where(F.col("lines") > 0)
 
 
 def _sum_or_null(name: str, count: str) -> Column:
@@ -154,7 +128,7 @@ def _sum_or_null(name: str, count: str) -> Column:
 
 def read_summary(spark: SparkSession, location: str) -> DataFrame:
     """The maintained summary: key, category and the four measures as DOUBLE."""
-    s = _stored(spark, location)
+    s = _stored(spark, location, [*KEY, "category_id"])
     gross, units, disc = _sum_or_null("gross", "n_gross"), _sum_or_null("units", "n_units"), _sum_or_null("disc", "n_disc")
     return s.select(
         *KEY,
@@ -168,7 +142,7 @@ def read_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def read_trailing(spark: SparkSession, location: str) -> DataFrame:
     """The maintained trailing averages per store and template."""
-    s = _stored(spark, location)
+    s = _stored(spark, location, ["store_id", "template_id"])
     return s.select(
         "store_id",
         "template_id",
