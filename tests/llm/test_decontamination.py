@@ -58,7 +58,7 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     text = "one two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, "other words")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(5, text)], "item_id long, text string")
-    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in find_benchmark_passages(docs, benchmark).collect()}
-    assert found == {1: (11, 11, [5]), None: (11, 11, [5])}
-    assert [r.n_hit for r in find_benchmark_passages(docs, benchmark.limit(0)).collect()] == [0, 0]
+    found = sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in find_benchmark_passages(docs, benchmark).collect())
+    assert found == [(0, 2, 0, []), (0, 11, 11, [5]), (1, 11, 11, [5]), (1, 11, 11, [5])]
+    assert [r.n_hit for r in find_benchmark_passages(docs, benchmark.limit(0)).collect()] == [0] * 4
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0

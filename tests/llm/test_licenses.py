@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from tillsight.llm.licenses import BASE_PHRASES, PREFILTER, joined_identifier_rules, scan_licenses, signature_rules
 
@@ -62,6 +63,9 @@ def test_identifiers_and_license_texts(spark):
         "Permission is hereby granted, free of charge, to any person": ["mit"],
         "Redistribution and use in source and\nbinary forms, with or without": ["bsd"],
         "She studied at MIT and ISC.": [],
+        "Under the MIT licence.": ["mit"],
+        "GNU general public licence, version 3": ["gpl-3"],
+        "European Union Public Licence": ["eupl"],
     }
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.text: r.labels for r in scan_licenses(docs).collect()} == texts
@@ -81,3 +85,16 @@ def test_every_rule_is_found_by_a_scan(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
     got = {r.i: {d.label for d in r.detections} for r in scan_licenses(docs).collect()}
     assert [(rules[i], texts[i]) for i in got if rules[i][2] not in got[i]] == []
+
+
+def test_time_grows_with_the_number_of_mentions(spark):
+    def seconds(mentions):
+        docs = spark.createDataFrame([("word MIT License and GPL v3, " * mentions, "x", "y")], "text string, words string, found string")
+        start = time.perf_counter()
+        row = scan_licenses(docs).first()
+        assert (row.words, row.found, len(row.base_places), len(row.detections)) == ("x", "y", mentions, 2 * mentions)
+        assert row.base_places[-1].start == 6 * mentions - 5
+        return time.perf_counter() - start
+
+    fixed, half, whole = seconds(10), seconds(8_000), seconds(16_000)
+    assert whole - fixed < 3 * (half - fixed) + 2

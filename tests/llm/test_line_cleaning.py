@@ -68,3 +68,15 @@ def test_quotations_and_dots_in_words_are_no_menus(spark):
     assert got == {x: x for x in prose} | {x: "" for x in menus}
     whole = " ".join(f"Le témoin {i} a dit « oui » au juge numéro {i + 1}." for i in range(20))
     assert clean_lines(spark.createDataFrame([(whole,)], "text string")).first().lost == 0
+
+
+def test_phrases_count_by_their_share_of_the_line(spark):
+    prose = [
+        "She wanted to read more about the old bridge.",
+        "The court found that the shop's terms of use did not bind visitors who never saw them.",
+        "Er wollte weiterlesen, doch das Licht ging aus, und niemand fand den Schalter.",
+    ]
+    furniture = ["Read more.", "Example Inc. 2024. All rights reserved.", "By going on you accept our privacy policy and terms of use.", "Lire la suite…"]
+    docs = spark.createDataFrame([(x, "own") for x in prose + furniture], "text string, words string")
+    got = {r.text: (r.clean_text, r.words) for r in clean_lines(docs).collect()}
+    assert got == {x: (x, "own") for x in prose} | {x: ("", "own") for x in furniture}

@@ -10,7 +10,7 @@ from tillsight.llm.surrogates import replace_personal_data
 
 TEXT = (
     "Write to Jürgen.42@mail7.example.com or call +1 (838) 555-7235, 030-555-0199 x. From 97.51.17.173 came "
-    "card 9807915762804490; token = \"04dbebab91ab85687d33eeaaf9ac699e1188f962\". Frau Erika Muster met Mr. SMITH, "
+    "card 4807915762804496; token = \"04dbebab91ab85687d33eeaaf9ac699e1188f962\". Frau Erika Muster met Mr. SMITH, "
     "account DE12 3456 7890 1234 5678 90, id 123-45-6789. In 2024, 12.5% of 1,000 stayed."
 )
 
@@ -39,7 +39,7 @@ def test_each_kind_keeps_its_format(spark):
 
 
 def surrogates_in_python():
-    known = ["Jürgen.42@mail7.example.com", "+1 (838) 555-7235", "030-555-0199", "97.51.17.173", "9807915762804490",
+    known = ["Jürgen.42@mail7.example.com", "+1 (838) 555-7235", "030-555-0199", "97.51.17.173", "4807915762804496",
              "04dbebab91ab85687d33eeaaf9ac699e1188f962", "Erika Muster", "SMITH", "DE12 3456 7890 1234 5678 90", "123-45-6789"]
     return "|".join(map(re.escape, known))
 
@@ -108,3 +108,19 @@ def test_telephone_numbers_of_each_language_beside_ordinary_numbers(spark):
     for i, x in enumerate(phones):
         assert [r.kind for r in got[i].replaced] == ["phone"] and len(digits(got[i].replaced[0].surrogate)) == len(digits(x)), (x, got[i])
     assert [got[i + len(phones)].text for i in range(len(ordinary))] == [f"See {x} there." for x in ordinary]
+
+
+def test_ordinary_numbers_are_no_cards(spark):
+    def with_check_digit(digits):
+        doubled = [int(d) * (2 if i % 2 == 0 else 1) for i, d in enumerate(reversed(digits))]
+        return digits + str(-sum(d // 10 + d % 10 for d in doubled) % 10)
+
+    cards = [with_check_digit(d) for d in ("411111111111111", "378282246310005"[:-1], "555555555555444", "601111111111111")]
+    cards += [" ".join(cards[0][i : i + 4] for i in range(0, 16, 4)), "-".join(cards[2][i : i + 4] for i in range(0, 16, 4))]
+    ordinary = ["2018 2019 2020 2021", "4006381333931", "1700000000000", cards[0][:-1] + str((int(cards[0][-1]) + 1) % 10), "1234 5678 9012 3456"]
+    got = {r.doc_id: r for r in replaced(spark, [(i, f"See {x} and {x}.", 0) for i, x in enumerate(cards + ordinary)])}
+    for i, card in enumerate(cards):
+        assert [r.kind for r in got[i].replaced] == ["card"] * 2 and card not in got[i].text, card
+        assert len({r.surrogate for r in got[i].replaced}) == 1
+    assert [got[i + len(cards)].text for i in range(len(ordinary))] == [f"See {x} and {x}." for x in ordinary]
+    assert all(not got[i + len(cards)].replaced for i in range(len(ordinary)))

@@ -28,6 +28,19 @@ def test_random_edits():
             assert tree.sums[1, 0] == len(text)
 
 
+def test_edits_stay_cheap_however_many_came_before():
+    counter = piece_counter(open(PATH).read())
+    rng = random.Random(4)
+    text = " ".join(rng.choice(["plain", "words", "it's", "12", "été", "a"]) for _ in range(32_000))
+    tree, most = TokenTree.of(text, counter), 0
+    for i in range(2_000):
+        at = rng.randint(0, len(text)) if i % 4 else rng.randint(40_000, 40_300)
+        text, encoded = tree.edit(text, at, rng.choice([0, 1, 3]), rng.choice(["", "x", " ", "new ", "\n"]), counter)
+        most = max(most, encoded)
+    assert most <= 300
+    assert tree.tokens == len(counter.encoding.encode_ordinary(text)) and tree.sums[1, 0] == len(text)
+
+
 def test_tables(spark):
     long = "some plain words. " * 30_000
     rows = [(1, long, [(250_000, 3, "new")], 0), (2, None, None, 0), (2, None, [(5, 1, "x y")], 0), (None, "", [], 0), (4, "abc", [None, (1, None, None)], 0)]

@@ -160,9 +160,8 @@ def find_benchmark_passages(
 
     Words are runs of digits, letters and any character beyond ASCII, A-Z in lower
     case. A null or empty text has no words, and an item without words matches
-    nothing. Rows that share an id, or have none, are one document: its passages are
-    those of all its rows and ``n_words`` is that of the longest. An item without an
-    id marks words but is not listed. Other columns are not used. ``window`` must be
+    nothing. Every row is judged by itself, also if it shares its id or has none. An
+    item without an id marks words but is not listed. Other columns are not used. ``window`` must be
     larger than 5.
     """
     reach = window - GRAM
@@ -175,7 +174,9 @@ def find_benchmark_passages(
         "benchmark-prints",
     )
     short = sorted(r.size for r in targets.where("not extends").select(F.col("size")).distinct().collect())
-    found = _prints(docs.select(id_col, text_col), window, short, _bitmap(targets))
+    # Rows of the same id and text have the same result: they are told apart by their number only.
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    found = _prints(docs.select(row.alias("row"), text_col), window, short, _bitmap(targets))
     if targets.count() <= BROADCAST_ROWS:
         targets = F.broadcast(targets)
     start = F.col("at") - _agreeing("before", "item_before", reach)
@@ -193,11 +194,13 @@ def find_benchmark_passages(
     )
     return (
         found.join(targets, keys, "left")
-        .groupBy(id_col)
+        .groupBy("row")
         .agg(
+            F.count_if(F.col("hash").isNull()).alias("rows"),
             F.max("n_words").alias("n_words"),
             F.collect_set(F.when(hit, F.struct(start.alias("start"), stop.alias("stop")))).alias("found"),
             F.array_distinct(F.flatten(F.collect_set(F.when(hit, F.col("items"))))).alias("items"),
         )
-        .select(id_col, "n_words", covered.alias("n_hit"), spans.alias("spans"), "items")
+        .select("row.id", "n_words", covered.alias("n_hit"), spans.alias("spans"), "items", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+        .select(F.col("id").alias(id_col), "n_words", "n_hit", "spans", "items")
     )

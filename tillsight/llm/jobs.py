@@ -7,6 +7,8 @@ per table, ``{location}/{table}.parquet``) and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +103,15 @@ def document_licenses(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _key_of_this_run() -> str:
+    return secrets.token_hex(32)
+
+
 def surrogate_key() -> str:
-    """The secret that surrogates are drawn with: SURROGATE_KEY, or a fixed one for trials."""
-    return os.environ.get("SURROGATE_KEY", "trial key")
+    """The secret that surrogates are drawn with: SURROGATE_KEY, which keeps them the same
+    from run to run, or else one that nobody knows and that ends with this process."""
+    return os.environ.get("SURROGATE_KEY") or _key_of_this_run()
 
 
 def documents_without_personal_data(spark: SparkSession, location: str) -> DataFrame:
@@ -113,10 +121,10 @@ def documents_without_personal_data(spark: SparkSession, location: str) -> DataF
 
 
 def document_severity(spark: SparkSession, location: str) -> DataFrame:
-    """The expected severity of toxic language in every document, learned from the
-    labelled ones; their label tells two grades apart, harmless and toxic."""
+    """The expected severity of toxic language in every document, learned from the labelled
+    ones that are not held out; their label tells two grades apart, harmless and toxic."""
     docs = table(spark, location, "documents").select("doc_id", "text")
-    labels = table(spark, location, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    labels = table(spark, location, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("grade"))
     sizes = {r.grade: r["count"] for r in labels.where("grade is not null").groupBy("grade").count().collect()}
     # About 3,000 labels of each grade are chosen before the texts are joined, few enough to broadcast.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
@@ -124,7 +132,8 @@ def document_severity(spark: SparkSession, location: str) -> DataFrame:
     for grade, n in sizes.items():
         chosen = chosen | ((F.col("grade") == grade) & (draw < min(1.0, 3000 / n)))
     graded = grade_severity(docs, train_severity_model(docs.join(F.broadcast(labels.where(chosen)), "doc_id")))
-    return graded.select("doc_id", "severity", "severity_grade", (F.col("severity_grade") > 0).alias("toxic"))
+    toxic = (F.col("severity_grade") > 0).alias("toxic")
+    return graded.select("doc_id", "severity", "severity_grade", toxic, held_out().alias("held_out"))
 
 
 def document_preferences(spark: SparkSession, location: str, accepted: float = 0.7, sample_rows: int = 6000) -> DataFrame:

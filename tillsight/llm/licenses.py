@@ -4,7 +4,8 @@ A rule is a regular expression over the words of a text, with a keyword that mus
 occur before the expression is tried, a label and a priority. Rules are combined
 from the names of licenses, their versions, and the ways in which texts refer to
 them. Of overlapping detections only the best stays: one inside a longer one goes,
-and of two on the same words the one with the higher priority wins.
+and of two on the same words the one with the higher priority wins. Rules also match
+British spelling ("licence"); base phrases are taken literally.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.shared import beside
+
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -42,6 +45,13 @@ NAMES = [
     ("mpl", "mozilla", r"mozilla public license", ["1 0", "1 1", "2 0"]),
     ("epl", "eclipse", r"eclipse public license", ["1 0", "2 0"]),
     ("eupl", "european union public", r"european union public license", ["1 1", "1 2"]),
+    ("ogl", "open government", r"open government license", ["1 0", "2 0", "3 0"]),
+    ("ms-pl", "microsoft public", r"microsoft public license", []),
+    ("cecill", "cecill", r"cecill(?: free software)? license", ["1 0", "2 0", "2 1"]),
+    ("bsl", "business source", r"business source license", ["1 1"]),
+    ("sspl", "server side public", r"server side public license", ["1"]),
+    ("upl", "universal permissive", r"universal permissive license", ["1 0"]),
+    ("opl", "open publication", r"open publication license", ["1 0"]),
     ("cddl", "common development", r"common development and distribution license", ["1 0", "1 1"]),
     ("artistic", "artistic", r"artistic license", ["1 0", "2 0"]),
     ("boost", "boost", r"boost software license", ["1 0"]),
@@ -92,6 +102,17 @@ SENTENCES = [
     ("zlib", "permission is granted to anyone", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
     ("unlicense", "unencumbered software", r"this is free and unencumbered software released into the public domain"),
     ("wtfpl", "do what the fuck", r"do what the fuck you want to public license"),
+    ("gpl", "you should have received", r"you should have received a copy of the gnu general public license"),
+    ("lgpl", "you should have received", r"you should have received a copy of the gnu lesser general public license"),
+    ("agpl", "you should have received", r"you should have received a copy of the gnu affero general public license"),
+    ("gfdl", "permission is granted to copy", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mit", "above copyright notice and this permission", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("epl", "accompanying materials are made available", r"this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("cddl", "common development", r"the contents of this file are subject to the terms of the common development and distribution license"),
+    ("cc0", "copyright and related", r"has waived all copyright and related or neighboring rights to this work in the public domain"),
+    ("no-license", "no license", r"no license is granted(?: or implied)?"),
+    ("proprietary", "license agreement", r"(?:end user|software) license agreement"),
+    ("proprietary", "non transferable", r"non exclusive non transferable license"),
 ]
 
 # Ways to refer to a license: what stands before its name, and the priority (0 to 100).
@@ -103,6 +124,9 @@ REFERENCES = [
 # In lower case, some part of every rule or base phrase; texts without any are not searched.
 PREFILTER = ["licens", "licenc", "gpl", "cc0", "wtfpl", "reserved", "domain", "creative", "clause", "permission", "redistribut", "contributors"]
 CC_BY = "(?i)cc" + NOT_WORD + "by"
+CHUNK = 128
+# A detection has at most some 30 words, and few rules match at one place.
+NEAR = 256
 
 
 def signature_rules() -> list[tuple[str, str, str, int]]:
@@ -123,22 +147,31 @@ def joined_identifier_rules() -> list[tuple[str, str, str, int]]:
     return [(SPDX, f"(?:or|and) {name}(?: or later| only)?", label, 100) for name, label in IDENTIFIERS.items()]
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _totals_before(numbers: Column) -> Column:
+    """For every place the sum of the numbers before it: sums of whole chunks, then of the
+    places before it in its own, so that long lists are not gone through for every place."""
+    total = lambda part: F.aggregate(part, F.lit(0), lambda x, y: x + y)
+    chunk = lambda i: F.slice(numbers, i * CHUNK + 1, F.lit(CHUNK))
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / CHUNK).cast("int")), lambda i: total(chunk(i)))
+    starts = lambda sums: F.transform(sums, lambda _, i: total(F.slice(sums, F.lit(1), i)))
+    within = lambda i: total(F.slice(numbers, i - i % CHUNK + 1, i % CHUNK))
+    return _bound(_bound(chunks, starts), lambda before: F.transform(numbers, lambda _, i: F.get(before, F.floor(i / CHUNK).cast("int")) + within(i)))
+
+
 def _places(words: Column, expression: Column) -> Column:
     """(start, stop) in words of every match in ``words``, which begins and ends with a blank."""
     parts = F.split(words, F.concat(F.lit("(?<= )(?="), expression, F.lit(" )")))
     gaps = lambda text: F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    lengths = F.transform(parts, lambda p: F.struct(gaps(p).alias("n"), gaps(F.call_function("regexp_extract", p, F.concat(F.lit("^(?:"), expression, F.lit(") ")), F.lit(0))).alias("hit")))
-    run = F.aggregate(
-        lengths,
-        F.expr("named_struct('at', -1, 'found', cast(array() as array<struct<start:int,stop:int>>))"),
-        lambda acc, p: F.struct(
-            (acc["at"] + p.n).alias("at"),
-            F.when(p.hit > 0, F.concat(acc.found, F.array(F.struct(acc["at"].alias("start"), (acc["at"] + p.hit).alias("stop")))))
-            .otherwise(acc.found)
-            .alias("found"),
-        ),
-    )
-    return run.found
+    hit = lambda part: gaps(F.call_function("regexp_extract", part, F.concat(F.lit("^(?:"), expression, F.lit(") ")), F.lit(0)))
+    place = lambda part, before: F.struct((before - 1).alias("start"), (before - 1 + hit(part)).alias("stop"))
+    located = lambda found: F.zip_with(found, _bound(F.transform(found, gaps), _totals_before), place)
+    none = F.expr("cast(array() as array<struct<start:int,stop:int>>)")
+    return _bound(parts, lambda found: F.when(F.size(found) > 1, F.filter(located(found), lambda d: d.stop > d.start)).otherwise(none))
 
 
 def _labelled(places: Column, label: str) -> Column:
@@ -155,7 +188,12 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     case; positions count words from 0. Every row is scanned by itself. A null text
     counts as empty. Columns of the added names are replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    added = ["n_words", "base_places", "detections", "base_labels", "labels", "license_score"]
+    return beside(docs, text_col, added, _scanned)
+
+
+def _scanned(texts: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     hint = F.contains(F.lower(text), F.lit("cc")) & text.rlike(CC_BY)
     for part in PREFILTER:
@@ -164,9 +202,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rules = F.array(*(F.struct(F.lit(k).alias("keyword"), F.lit(e).alias("expression"), F.lit(n).alias("label"), F.lit(p).alias("priority")) for k, e, n, p in signature_rules() + joined_identifier_rules()))
     found = F.flatten(
         F.transform(
-            F.filter(rules, lambda r: F.contains("_words", r.keyword)),
+            F.filter(rules, lambda r: F.contains("spelt", r.keyword)),
             lambda r: F.transform(
-                _places(F.col("_words"), r.expression),
+                _places(F.col("spelt"), r.expression),
                 lambda d: F.struct(d.start.alias("start"), d.stop.alias("stop"), r.label.alias("label"), r.priority.alias("priority")),
             ),
         )
@@ -174,22 +212,25 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     better = lambda d, e: (
         (e.start <= d.start) & (e.stop >= d.stop) & ((e.stop - e.start > d.stop - d.start) | (e.priority > d.priority))
     )
-    standing = F.filter("_found", lambda d: ~F.exists("_found", lambda e: better(d, e)))
-    base = F.flatten(F.array(*(_labelled(_places(F.col("_words"), F.lit(phrase)), label) for phrase, label in BASE_PHRASES.items())))
+    # In order of their start, whatever covers a detection is close to it.
+    near = lambda i: F.slice("found", F.greatest(i - NEAR, F.lit(0)) + 1, F.lit(2 * NEAR + 1))
+    repeated = lambda d, i: d.eqNullSafe(F.get("found", i - 1))
+    standing = F.filter("found", lambda d, i: ~repeated(d, i) & ~F.exists(near(i), lambda e: better(d, e)))
+    base = F.flatten(F.array(*(_labelled(_places(F.col("words"), F.lit(phrase)), label) for phrase, label in BASE_PHRASES.items())))
     empty_base = F.expr("cast(array() as array<struct<start:int,stop:int,label:string>>)")
     empty_found = F.expr("cast(array() as array<struct<start:int,stop:int,label:string,priority:int>>)")
     names = lambda column: F.transform(column, lambda d: d.label)
     return (
-        docs.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long"))
-        .withColumn("_words", words)
-        .withColumn("_found", F.when(F.col("_words").isNotNull(), found))
-        .withColumn("base_places", F.when(F.col("_words").isNotNull(), F.array_sort(base)).otherwise(empty_base))
-        .withColumn("detections", F.coalesce(F.array_sort(F.array_distinct(standing)), empty_found))
+        texts.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long"))
+        .withColumn("words", words)
+        .withColumn("spelt", F.replace("words", F.lit("licenc"), F.lit("licens")))
+        .withColumn("found", F.when(F.col("words").isNotNull(), F.array_sort(found)))
+        .withColumn("base_places", F.when(F.col("words").isNotNull(), F.array_sort(base)).otherwise(empty_base))
+        .withColumn("detections", F.coalesce(standing, empty_found))
         .withColumn("base_labels", F.array_sort(F.array_distinct(names("base_places"))))
         .withColumn("labels", F.array_sort(F.array_distinct(F.concat("base_labels", names("detections")))))
         .withColumn(
             "license_score",
             F.coalesce(F.array_max(F.transform("detections", lambda d: d.priority / 100)), F.when(F.size("base_places") > 0, F.lit(0.5)), F.lit(0.0)),
         )
-        .drop("_words", "_found")
     )

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.shared import beside
+
 BLANKS = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 # Only lines with two or more of these can be menus or table rows.
 SEPARATORS = r"[|»›•·].*[|»›•·]"
 # Quotations, whose marks separate nothing, in either direction of the marks.
@@ -27,25 +31,30 @@ MENU = r"[|•].*[|•]|^" + _PIECE + "(?:[|»›•·]" + _PIECE + r"){2,}+$"
 NOISE = r"[#*$%&|<>{}=~^\\@_!]"
 # The end of a sentence somewhere in the line, also before closing quotes and brackets.
 SENTENCE_END = r"[.!?…:;。！？]['\"’”»)\]]*(?:" + BLANKS + "|$)"
-# Phrases of site furniture, in lower case; they count in lines of up to 200 characters.
+# Phrases of site furniture, in lower case. They also occur in sentences about something
+# else: a line is furniture if at least a third of it is such phrases.
 BOILERPLATE = [
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "uses cookies",
     "use cookies", "accept cookies", "enable javascript", "subscribe to our", "sign up for", "log in to", "click here",
     "read more", "share this", "follow us on", "add to cart", "back to top", "skip to content", "lorem ipsum",
-    "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "mehr lesen", "weiterlesen", "in den warenkorb", "cookies akzeptieren",
+    "tous droits réservés", "politique de confidentialité", "mentions légales", "lire la suite", "ajouter au panier", "accepter les cookies",
+    "todos los derechos reservados", "política de privacidad", "aviso legal", "leer más", "añadir al carrito", "aceptar cookies",
 ]
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is a menu, mostly symbols, boilerplate or no sentence."""
-    furniture = F.lit(False)
+    named = F.lit(False)
     for phrase in BOILERPLATE:
-        furniture = furniture | F.contains(F.lower(line), F.lit(phrase))
+        named = named | F.contains(F.lower(line), F.lit(phrase))
+    rest = F.regexp_replace(F.lower(line), "|".join(BOILERPLATE), "")
+    furniture = named & (F.length(rest) * 3 <= F.length(line) * 2)
     return (
         ~line.rlike(SENTENCE_END)
         | (line.rlike(SEPARATORS) & F.regexp_replace(line, QUOTED, "$1$2$3$4").rlike(MENU))
         | (F.regexp_count(line, F.lit(NOISE)) * 10 > F.length(line))
-        | ((F.length(line) <= 200) & furniture)
+        | furniture
     )
 
 
@@ -56,37 +65,40 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     three-word sequences that the text has at least twice. Columns of these names
     are replaced; a null text counts as empty.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    return beside(docs, text_col, MEASURES, _measured)
+
+
+def _measured(texts: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(NOT_BLANK))
     words = F.filter(F.split(text, BLANKS + "+"), lambda w: w != "")
     none = F.expr("cast(array() as array<int>)")
     # Sequences as (hash, position), sorted so that equal ones are neighbours.
     sequences = F.when(
-        F.size("_words") > 2,
+        F.size("words") > 2,
         F.transform(
-            F.sequence(F.lit(0), F.size("_words") - 3),
-            lambda i: F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("at")),
+            F.sequence(F.lit(0), F.size("words") - 3),
+            lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("h"), i.alias("at")),
         ),
     )
     repeated = F.filter(
-        F.transform("_sorted", lambda s, i: F.when((s.h == F.get("_sorted", i - 1).h) | (s.h == F.get("_sorted", i + 1).h), s["at"])),
+        F.transform("ordered", lambda s, i: F.when((s.h == F.get("ordered", i - 1).h) | (s.h == F.get("ordered", i + 1).h), s["at"])),
         lambda at: at.isNotNull(),
     )
-    covered = F.array_distinct(F.flatten(F.array("_at", F.transform("_at", lambda i: i + 1), F.transform("_at", lambda i: i + 2))))
+    covered = F.array_distinct(F.flatten(F.array("places", F.transform("places", lambda i: i + 1), F.transform("places", lambda i: i + 2))))
     return (
-        docs.withColumns({"_words": words, "_lines": lines})
-        .withColumn("_sorted", F.sort_array(sequences))
-        .withColumn("_at", F.coalesce(repeated, none))
+        texts.withColumns({"words": words, "lines": lines})
+        .withColumn("ordered", F.sort_array(sequences))
+        .withColumn("places", F.coalesce(repeated, none))
         .withColumns(
             {
-                "n_words": F.size("_words").cast("long"),
+                "n_words": F.size("words").cast("long"),
                 "word_chars": F.length(F.regexp_replace(text, BLANKS + "+", "")).cast("long"),
                 "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+                "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
                 "n_repeat_words": F.size(covered).cast("long"),
             }
         )
-        .drop("_words", "_lines", "_sorted", "_at")
     )
 
 

@@ -16,9 +16,9 @@ the radius.
 Scale: equal fingerprints are compared once, whatever their number of copies. A
 bucket larger than ``block`` is cut into parts, and every pair of parts is a task
 of its own. A bucket returns at most one link per fingerprint (a spanning tree of
-what it found), never all pairs. Bucket sizes grow with the corpus: from some
-hundred million different texts on, ``bands`` of 6 to 8 keep them small at the
-price of more rows to shuffle (15 to 70 per fingerprint instead of 5).
+what it found), never all pairs. Buckets grow with the corpus; from some ten million
+different texts on, more ``bands`` are taken, which keep them small at the price of
+more rows to shuffle (15 to 70 per fingerprint instead of 5).
 """
 
 from __future__ import annotations
@@ -167,13 +167,20 @@ def print_links(distinct: DataFrame, radius: int = 4, bands: int = 5, block: int
     return dealt.mapInArrow(compare, "a long, b long")
 
 
+def bands_for(prints: int, radius: int) -> int:
+    """As few bands as keep buckets to some thousand fingerprints: more bands compare longer
+    keys, but store every fingerprint more often. Links are the same with any number."""
+    enough = (b for b in range(radius + 1, 2 * radius) if prints >> 64 * (b - radius) // b <= 4096)
+    return next(enough, max(2 * radius, radius + 1))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     shingle: int = 4,
     radius: int = 4,
-    bands: int = 5,
+    bands: int | None = None,
     block: int = 1024,
 ) -> DataFrame:
     """``id_col, simhash, component_id`` for every row of ``docs``; ``component_id``
@@ -187,7 +194,7 @@ def near_duplicates(
     """
     prints = written(fingerprints(docs, id_col, text_col, shingle), "simhash-prints")
     distinct = written(prints.groupBy("simhash").agg(F.min(id_col).alias("first")), "simhash-distinct")
-    groups = connected_components(print_links(distinct, radius, bands, block), "a", "b")
+    groups = connected_components(print_links(distinct, radius, bands or bands_for(distinct.count(), radius), block), "a", "b")
     members = groups.withColumnRenamed("node", "simhash").join(distinct, "simhash")
     lowest = members.groupBy("component").agg(F.min("first").alias("lowest"))
     resolved = members.join(lowest, "component").select("simhash", "lowest")

@@ -54,6 +54,7 @@ _PHONES = [
 ]
 _SECRET_NAMES = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
 #: Patterns by kind; the first that matches at a place counts. None starts inside a word.
+#: Of the numbers that look like a card's, those with a wrong check digit are ordinary ones.
 KINDS = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<!\.)" + _OCTET + r"(?:\." + _OCTET + r"){3}(?!\.?[\p{L}\p{N}])",
@@ -62,7 +63,7 @@ KINDS = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _END,
     "phone": "(?:" + "|".join(_PHONES) + ")" + _END + r"|(?=\d)(?<=" + _PHONE_WORDS + r")\d{6,12}" + _END,
     "identity": r"\d{3}-\d{2}-\d{4}" + _END,
-    "card": r"\d(?:[ -]?\d){12,18}" + _END,
+    "card": r"(?:[3-6]\d{13,18}|2[2-7]\d{14}|(?:[3-6]\d{3}|2[2-7]\d\d)(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})(?: \d{1,3})?)" + _END,
     "name": r"(?=\p{Lu})(?<= )(?<=(?<![\p{L}\p{N}])" + _TITLES + r")(?!(?:Dr|Prof)\b)" + _NAME_WORD + "(?: " + _PARTICLES + _NAME_WORD + ")*+",
 }
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
@@ -70,6 +71,8 @@ ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
 HINT_CHARACTERS, HINT_WORDS = "[0-9@:=]", ["Mr", "Ms", "Miss", "Herr", "Frau", "Señor", "Monsieur", "Madame", "Госпо"]
 FEMALE_TITLE = r"(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)" + _BETWEEN + "$"
 
+ORDINARY = "ordinary"  # kind of a number that stays as it is
+
 #: Characters that replace each other.
 ALPHABETS = [
     "0123456789",
@@ -89,9 +92,10 @@ FIRST_NAMES = {
     ("cyrillic", "f"): "Анна Вера Дарья Елена Инна Ирина Лидия Мария Надежда Нина Ольга Полина Раиса Софья Татьяна Юлия".split(),
     ("cyrillic", "m"): "Алексей Антон Борис Виктор Глеб Денис Иван Игорь Кирилл Лев Максим Никита Олег Павел Роман Тимур".split(),
 }
+#: Three syllables make some 400,000 last names, so that few are drawn twice.
 SYLLABLES = {
-    "latin": "ba be da do fi ga ko la le ma mi no ra ro sa ve".split(),
-    "cyrillic": "ба бе да до фи га ко ла ле ма ми но ра ро са ве".split(),
+    "latin": [c + v for c in "bdfghklmnprstvz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгдзклмнпрстфх" for v in "аеиоу"],
 }
 
 
@@ -99,8 +103,10 @@ def _kind(entity: Column, before: Column) -> Column:
     """The kind of an entity that ``ENTITY`` found."""
     whole = {k: entity.rlike(f"^(?:{p})$") for k, p in KINDS.items() if k not in ("secret", "name")}
     kind = F.when(entity.contains("@") & whole["email"], "email")
-    for name in ("ip", "iban", "phone", "identity", "card"):
+    for name in ("ip", "iban", "phone", "identity"):
         kind = kind.when(whole[name], name)
+    valid = F.call_function("luhn_check", F.regexp_replace(entity, "[ -]", ""))
+    kind = kind.when(whole["card"], F.when(valid, "card").otherwise(ORDINARY))
     kind = kind.when(entity.rlike(r"^\d{6,12}$") & before.rlike(_PHONE_WORDS + "$"), "phone")
     named = before.rlike(_TITLES + "$")
     return kind.when(named, F.when(before.rlike(FEMALE_TITLE), "name-f").otherwise("name-m")).otherwise("secret")
@@ -233,7 +239,8 @@ def _drawn_by_itself(entity: Column) -> Column:
     """What surrogates are drawn for: a name's surname, and its given names if it has any."""
     surname = F.struct(F.lit("surname").alias("kind"), _surname(entity.entity).alias("entity"))
     return (
-        F.when(~entity.kind.startswith("name"), F.array(entity))
+        F.when(entity.kind == ORDINARY, F.filter(F.array(entity), lambda e: F.lit(False)))
+        .when(~entity.kind.startswith("name"), F.array(entity))
         .when(entity.entity.contains(" "), F.array(surname, entity))
         .otherwise(F.array(surname))
     )
@@ -265,7 +272,7 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame | None:
         )
 
 
-def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in the text, and ``replaced``: (kind, surrogate) in order.
 
     Nothing else in a text changes. Every row stays, repeated ones get equal texts, and
@@ -277,10 +284,11 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     redrawn = _redrawn(docs.select(text_col).transform(_with_entities, text_col).select(F.explode_outer(drawn_for).alias("e")).select("e.*").where("entity is not null"), key)
     attempt = lambda kind, entity: F.lit(0)
     if redrawn is not None:
-        here = found.select(F.col(id_col).alias("_id"), F.explode(drawn_for).alias("e")).select("_id", "e.kind", _canonical(F.col("e.entity")).alias("canonical"))
+        # By text rather than by id, which may be missing: equal texts have the same entities.
+        here = found.select(F.xxhash64(text_col).alias("_id"), F.explode(drawn_for).alias("e")).select("_id", "e.kind", _canonical(F.col("e.entity")).alias("canonical"))
         pairs = F.collect_set(F.struct(F.concat_ws("|", "kind", "canonical").alias("name"), "attempt"))
         again = here.join(redrawn, ["kind", "canonical"]).groupBy("_id").agg(F.map_from_entries(pairs).alias("_again"))
-        found = found.join(again, F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
+        found = found.withColumn("_id", F.xxhash64(text_col)).join(again, "_id", "left").drop("_id")
         attempt = lambda kind, entity: F.coalesce(F.try_element_at("_again", F.concat_ws("|", kind, _canonical(entity))), F.lit(0))
 
     def new_name(e: Column) -> Column:
@@ -304,6 +312,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     surrogates = F.transform(
         "_entities",
         lambda e: F.when(e.kind == "mention", mention(e))
+        .when(e.kind == ORDINARY, F.struct(e.kind.alias("kind"), e.entity.alias("surrogate")))
         .when(e.kind.startswith("name"), F.struct(e.kind.alias("kind"), new_name(e).alias("surrogate")))
         .otherwise(F.struct(e.kind.alias("kind"), _surrogate(e.kind, e.entity, attempt(e.kind, e.entity), key).alias("surrogate"))),
     )
@@ -311,5 +320,6 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     return (
         found.withColumn("replaced", F.coalesce(surrogates, F.expr("cast(array() as array<struct<kind:string,surrogate:string>>)")))
         .withColumn(text_col, F.when(F.size("replaced") > 0, F.array_join(pieces, "")).otherwise(F.col(text_col)))
+        .withColumn("replaced", F.filter("replaced", lambda r: r.kind != ORDINARY))
         .drop("_parts", "_entities", "_again", "_names", "_aliases")
     )

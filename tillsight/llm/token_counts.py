@@ -5,7 +5,7 @@ independently. Each document keeps a segment tree over runs of pre-tokens: a nod
 holds the characters and tokens below it. An edit is located by descending the tree;
 the text is split again from two runs before it until a split falls on an old
 boundary behind it, which proves that the rest is unchanged. Only that region is
-encoded, and the sums on its way to the root are updated.
+encoded and dealt back to its runs, and the sums on its way to the root are updated.
 """
 
 from __future__ import annotations
@@ -52,6 +52,15 @@ def piece_counter(ranks: str) -> PieceCounter:
     return PieceCounter(ranks)
 
 
+def runs_of(pieces: list[str], counter: PieceCounter, most: int | None = None) -> np.ndarray:
+    """The (characters, tokens) of even runs of about ``RUN`` pre-tokens, at most ``most`` runs."""
+    if not pieces:
+        return np.zeros((0, 2), np.int64)
+    each = np.array([list(map(len, pieces)), counter.counts(pieces)]).T
+    count = min(-(-len(pieces) // RUN), most or len(pieces))
+    return np.add.reduceat(each, np.arange(count) * len(pieces) // count)
+
+
 class TokenTree:
     """Sums of characters and tokens over the runs of a text; row 1 is the root, row
     ``leaves + i`` is run i."""
@@ -61,18 +70,20 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, counter: PieceCounter) -> TokenTree:
-        pieces = counter.split.findall(text)
-        leaves = 1 << max(0, (-(-len(pieces) // RUN) - 1).bit_length())
+        tree = cls(np.zeros((2, 2), np.int64))
+        tree.build(runs_of(counter.split.findall(text), counter))
+        return tree
+
+    def build(self, runs: np.ndarray) -> None:
+        """Makes the tree anew over runs whose sums are known."""
+        leaves = 1 << max(0, (len(runs) - 1).bit_length())
         sums = np.zeros((2 * leaves, 2), np.int64)
-        if pieces:
-            each = np.array([list(map(len, pieces)), counter.counts(pieces)]).T
-            runs = np.add.reduceat(each, np.arange(0, len(pieces), RUN))
-            sums[leaves : leaves + len(runs)] = runs
+        sums[leaves : leaves + len(runs)] = runs
         level = leaves
         while level > 1:
             sums[level // 2 : level] = sums[level : 2 * level].reshape(-1, 2, 2).sum(axis=1)
             level //= 2
-        return cls(sums)
+        self.sums, self.leaves = sums, leaves
 
     @property
     def tokens(self) -> int:
@@ -122,12 +133,25 @@ class TokenTree:
             position = match.end()
         else:
             last = self.leaves - 1
-        self.put(first, position - start, sum(counter.counts(pieces)))
-        for run in range(first + 1, last + 1):
-            if self.sums[self.leaves + run].any():
-                self.put(run, 0, 0)
+        self.deal(first, last, pieces, counter)
         return new, len(pieces)
 
+    def deal(self, first: int, last: int, pieces: list[str], counter: PieceCounter) -> None:
+        """Puts pre-tokens in place of the runs from ``first`` to ``last``. Runs stay short
+        however many edits come: when they no longer fit, the tree is built anew from the
+        sums of all runs, without encoding any other text."""
+        room = last - first + 1
+        if len(pieces) > room * RUN * 3 // 2:
+            old = self.sums[self.leaves :]
+            runs = np.concatenate([old[:first], runs_of(pieces, counter), old[last + 1 :]])
+            self.build(runs[runs[:, 0] > 0])
+            return
+        runs = runs_of(pieces, counter, room)
+        for i in range(room):
+            new = runs[i] if i < len(runs) else np.zeros(2, np.int64)
+            if (self.sums[self.leaves + first + i] != new).any():
+                self.put(first + i, *new)
+
 
 def count_tokens(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` and ``token_tree``, the tree's sums as 64-bit numbers.
