@@ -279,16 +279,19 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     a null text stays null. Ids may be missing or repeated. A column ``replaced`` is
     itself replaced; the other columns stay as they are.
     """
-    found = _with_entities(docs, text_col)
+    kept = [c for c in docs.columns if c != "replaced"]
+    # Beside the text all columns are one, so that no name used on the way can clash with theirs.
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(text_col).alias("text"))
+    found = _with_entities(texts, "text")
     drawn_for = F.flatten(F.transform("_entities", _drawn_by_itself))
-    redrawn = _redrawn(docs.select(text_col).transform(_with_entities, text_col).select(F.explode_outer(drawn_for).alias("e")).select("e.*").where("entity is not null"), key)
+    redrawn = _redrawn(texts.select("text").transform(_with_entities, "text").select(F.explode_outer(drawn_for).alias("e")).select("e.*").where("entity is not null"), key)
     attempt = lambda kind, entity: F.lit(0)
     if redrawn is not None:
         # By text rather than by id, which may be missing: equal texts have the same entities.
-        here = found.select(F.xxhash64(text_col).alias("_id"), F.explode(drawn_for).alias("e")).select("_id", "e.kind", _canonical(F.col("e.entity")).alias("canonical"))
+        here = found.select(F.xxhash64("text").alias("_id"), F.explode(drawn_for).alias("e")).select("_id", "e.kind", _canonical(F.col("e.entity")).alias("canonical"))
         pairs = F.collect_set(F.struct(F.concat_ws("|", "kind", "canonical").alias("name"), "attempt"))
         again = here.join(redrawn, ["kind", "canonical"]).groupBy("_id").agg(F.map_from_entries(pairs).alias("_again"))
-        found = found.withColumn("_id", F.xxhash64(text_col)).join(again, "_id", "left").drop("_id")
+        found = found.withColumn("_id", F.xxhash64("text")).join(again, "_id", "left").drop("_id")
         attempt = lambda kind, entity: F.coalesce(F.try_element_at("_again", F.concat_ws("|", kind, _canonical(entity))), F.lit(0))
 
     def new_name(e: Column) -> Column:
@@ -308,7 +311,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         alias = F.get(F.filter("_aliases", lambda a: a.word == F.lower(e.entity)), F.lit(0))
         return F.struct(alias.kind.alias("kind"), _cased(F.initcap(alias.surrogate), e.entity).alias("surrogate"))
 
-    found = _with_mentions(found, text_col).withColumn("_aliases", F.when(F.size("_names") > 0, aliases))
+    found = _with_mentions(found, "text").withColumn("_aliases", F.when(F.size("_names") > 0, aliases))
     surrogates = F.transform(
         "_entities",
         lambda e: F.when(e.kind == "mention", mention(e))
@@ -319,7 +322,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     pieces = F.zip_with("_parts", "replaced", lambda part, r: F.concat(part, F.coalesce(r.surrogate, F.lit(""))))
     return (
         found.withColumn("replaced", F.coalesce(surrogates, F.expr("cast(array() as array<struct<kind:string,surrogate:string>>)")))
-        .withColumn(text_col, F.when(F.size("replaced") > 0, F.array_join(pieces, "")).otherwise(F.col(text_col)))
+        .withColumn("text", F.when(F.size("replaced") > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
         .withColumn("replaced", F.filter("replaced", lambda r: r.kind != ORDINARY))
-        .drop("_parts", "_entities", "_again", "_names", "_aliases")
+        .select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in kept], "replaced")
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -108,7 +109,8 @@ def whiten(vectors: DataFrame, vector_col: str = "embedding", components: int =
     centred = F.zip_with("_steps", F.array(*map(F.lit, middle)), lambda x, m: (x - m).cast("double"))
     block_rows = max(BLOCK_ROWS, -(-count // BLOCKS))
     indexed_rows = MLUtils.convertVectorColumnsFromML(rows.select("_index", array_to_vector(centred).alias("row")), "row")
-    matrix = IndexedRowMatrix(indexed_rows, count, width).toBlockMatrix(block_rows, width)
+    # Products look at the blocks several times; without this each look would gather them anew.
+    matrix = IndexedRowMatrix(indexed_rows, count, width).toBlockMatrix(block_rows, width).persist(StorageLevel.MEMORY_AND_DISK)
     scatter = multiply(matrix.transpose(), matrix, tasks=-(-count // (8 * block_rows))).toLocalMatrix().toArray()
 
     covariance = scatter / count - np.outer(rest, rest)
