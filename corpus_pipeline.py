@@ -20,10 +20,11 @@ from tillsight.llm.surrogates import replace_personal_data
 from tillsight.sources.locations import written
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with ``_row``, a number of its own for every row: ids may be
-    missing or repeated."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number of its own for every row, since ids may be missing or
+    repeated, and the name of that column, which no other has."""
+    name = "row" + "_" * max((len(c) for c in docs.columns), default=0)
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -40,18 +41,18 @@ def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One row of every near-duplicate group: that with the smallest id, of several the
     first. Rows without an id come last."""
-    rows = numbered(docs)
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    rows, number = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(number).alias("row"))
     groups = near_duplicates(rows.select(key.alias("key"), "text"), id_col="key", shingle=4, radius=4)
-    others = groups.where("key._row <> component_id._row").select("key._row")
-    return rows.join(written(others, "duplicates"), "_row", "left_anti").select(*docs.columns)
+    others = groups.where("key.row <> component_id.row").select(F.col("key.row").alias(number))
+    return rows.join(written(others, "duplicates"), number, "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that share no passage with a benchmark item, each row judged by itself."""
-    rows = numbered(docs)
-    found = find_benchmark_passages(rows, table(spark, location, "benchmark"), id_col="_row").where("n_hit > 0")
-    return rows.join(written(found.select("_row"), "contaminated"), "_row", "left_anti").select(*docs.columns)
+    rows, number = numbered(docs)
+    found = find_benchmark_passages(rows, table(spark, location, "benchmark"), id_col=number).where("n_hit > 0")
+    return rows.join(written(found.select(number), "contaminated"), number, "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
