@@ -5,8 +5,10 @@ word weights gives a text its position on a scale, and one threshold per step be
 grades cuts the scale: the probability of at least grade k is the logistic function
 of the position minus threshold k. Their sum is the expected severity.
 
-Features are the different words of a text and their first five and seven bytes, so
-that inflected and compound forms of a word share what is learned about it.
+Features are the different words of a text and their beginnings of several lengths, so
+that inflected and compound forms of a word share what is learned about it. Few of them
+tell anything about severity: a penalty on the size of weights leaves all others at zero,
+or the model would learn the ordinary words of its few toxic texts by heart.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from tillsight.llm.decontamination import word_hashes, word_spans
 from tillsight.llm.shared import extended
 
 BITS = 20
-BEGINNINGS = (5, 7)
+BEGINNINGS = (4, 5, 6, 7, 9)
 
 
 def features(text: bytes) -> np.ndarray:
@@ -49,15 +51,18 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[found].sum(), -30, 30)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, rate: float = 0.03, decay: float = 1e-3, seen_in: int = 4) -> SeverityModel:
-    """Maximum likelihood with weight decay, by the Adam method on all rows at once.
-    Features in fewer than ``seen_in`` rows get no weight."""
+def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.1, sparsity: float = 5e-4, seen_in: int = 4) -> SeverityModel:
+    """Maximum likelihood with few weights other than zero, by the Adam method on all rows
+    at once. Every grade has the same say, however many rows it has. Features in fewer
+    than ``seen_in`` rows get no weight."""
     seen = np.bincount(np.concatenate(rows), minlength=1 << BITS)
     rows = [r[seen[r] >= seen_in] for r in rows]
     used, column = np.unique(np.concatenate(rows), return_inverse=True)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     levels, each = int(grades.max()), np.arange(len(rows))
     edge = np.zeros((len(rows), 1))
+    sizes = np.bincount(grades)
+    say = len(rows) / (np.count_nonzero(sizes) * sizes[grades])
     lowest = np.arange(1.0, levels + 1)  # a text without any known word is harmless
     # One vector holds the weights and, after them, the thresholds.
     state = np.concatenate([np.zeros(len(used)), lowest])
@@ -69,12 +74,15 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, rate: floa
         # The chance of a grade is that of reaching it less that of reaching the next one.
         chance = np.maximum(np.hstack([edge + 1, reach])[each, grades] - np.hstack([reach, edge])[each, grades], 1e-12)
         slope = np.hstack([edge, reach * (1 - reach), edge])
-        enter, leave = slope[each, grades] / chance, slope[each, grades + 1] / chance
-        down = np.bincount(column, (leave - enter)[row], minlength=len(used)) / len(rows) + decay * weights
+        enter, leave = say * slope[each, grades] / chance, say * slope[each, grades + 1] / chance
+        down = np.bincount(column, (leave - enter)[row], minlength=len(used)) / len(rows)
         moved = [enter[grades == k].sum() - leave[grades == k - 1].sum() for k in range(1, levels + 1)]
         gradient = np.concatenate([down, np.array(moved) / len(rows)])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        state = state - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        pace = rate / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        state = state - pace * mean / (1 - 0.9**step)
+        weights, shrink = state[: len(used)], pace[: len(used)] * sparsity
+        state[: len(used)] = np.sign(weights) * np.maximum(np.abs(weights) - shrink, 0)
         state[len(used) :] = np.maximum(np.sort(state[len(used) :]), lowest)
     full = np.zeros(1 << BITS, np.float32)
     full[used] = state[: len(used)]
