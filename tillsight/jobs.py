@@ -23,7 +23,7 @@ from tillsight.operators.filters import sessions_of_stores as _sessions_of_store
 from tillsight.operators.summary import report_measures, summary_output, with_daily_averages
 from tillsight.operators.summary import trailing_averages as _trailing_averages
 from tillsight.params import ReportParams, ntz, to_datetime
-from tillsight.plans import audits, baskets, categories, forecast, history, margins, period_stats, price_changes, restatements, retail
+from tillsight.plans import audits, baskets, categories, forecast, history, level_shifts, margins, period_stats, price_changes, restatements, retail
 from tillsight.plans import report as plans
 from tillsight.sources import export, ingest, prices, snapshots
 from tillsight.sources.locations import dataset_glob, work_location
@@ -533,6 +533,11 @@ def sales_gaps(spark: SparkSession, location: str) -> DataFrame:
     return retail.sales_gaps(_sales_fact(load_tables(spark, location)))
 
 
+def sales_level_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """Days on which a product's daily sales in a store changed their level for good."""
+    return level_shifts.level_shifts(_sales_fact(load_tables(spark, location)))
+
+
 def unusual_refunds(spark: SparkSession, location: str) -> DataFrame:
     """Sellers with more refund tickets than chance explains."""
     return retail.unusual_refunds(_sales_fact(load_tables(spark, location)))
