@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import net_amount
 from tillsight.operators.filters import in_trailing_window
 from tillsight.params import ReportParams
-
-PAIR = ["store_id", "template_id"]
+from tillsight.plans.selling_days import PAIR, selling_days
 
 
 def replenishment_plan(fact: DataFrame, product_stock: DataFrame, p: ReportParams) -> DataFrame:
@@ -79,15 +78,10 @@ def sales_gaps(fact: DataFrame, chance: float = 0.001) -> DataFrame:
     Days are counted among those on which the store sold anything, so closed days never
     matter. A gap is what lies between two days with a sale, or after the last one.
     """
-    day = F.to_date("date_order").alias("day")
-    in_order = Window.partitionBy("store_id").orderBy("day")
-    open_days = fact.select("store_id", day).distinct().withColumn("n", F.row_number().over(in_order))
-    last_day = open_days.groupBy("store_id").agg(F.max("n").alias("last_n"))
-    sold = fact.where("qty > 0").groupBy(*PAIR, day).agg(F.sum("qty").alias("units")).join(open_days, ["store_id", "day"])
+    open_days, sold = selling_days(fact)
     pair = Window.partitionBy(*PAIR)
     spells = (
-        sold.join(last_day, "store_id")
-        .withColumn("next_n", F.coalesce(F.lead("n").over(pair.orderBy("n")), F.col("last_n") + 1))
+        sold.withColumn("next_n", F.coalesce(F.lead("n").over(pair.orderBy("n")), F.col("last_n") + 1))
         .withColumn("span", F.col("last_n") - F.min("n").over(pair) + 1)
         .withColumn("sell_rate", F.count("*").over(pair) / F.col("span"))
         .withColumn("sold", F.sum("units").over(pair).cast("double"))
