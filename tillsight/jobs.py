@@ -25,12 +25,12 @@ from tillsight.operators.summary import trailing_averages as _trailing_averages
 from tillsight.params import ReportParams, ntz, to_datetime
 from tillsight.plans import audits, baskets, categories, forecast, history, level_shifts, margins, period_stats, price_changes, restatements, retail
 from tillsight.plans import report as plans
-from tillsight.sources import export, ingest, prices, snapshots
+from tillsight.sources import bucketed, export, ingest, prices, snapshots
 from tillsight.sources.locations import dataset_glob, work_location
 from tillsight.sources.report_store import read_report
 from tillsight.sources.report_store import refresh_report as refresh_report_table
 from tillsight.sources.tables import load_tables
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.versioned import VersionedTable, new_run_id
 from tillsight.streaming import summary as streaming
 from tillsight.streaming.versions import DEFAULT_BUCKET_SIZE
 
@@ -391,6 +391,18 @@ def upsert_order_lines(
     return ingest.read_lines(spark, out)
 
 
+def summary_of_bucketed_lines(
+    spark: SparkSession, location: str, out: str | None = None, table: str | None = None, as_of=YEAR_END
+) -> DataFrame:
+    """Add the order lines to the bucketed ``table`` (a new one by default); returns the
+    sales summary of all lines in it, for which they are not shuffled by id again."""
+    table = table or new_run_id("order_lines_").replace("-", "_")
+    t = load_tables(spark, location)
+    bucketed.add_lines(t.order_lines, table, out or work_location(spark, "bucketed_lines"))
+    p = ReportParams.of(as_of)
+    return summary_output(report_measures(_sales_fact(t.with_order_lines(spark.table(table))), p, trailing=None))
+
+
 def monthly_report_snapshots(
     spark: SparkSession, location: str, out: str | None = None, first_month="2023-01", last_month="2024-12"
 ) -> DataFrame:
