@@ -59,6 +59,15 @@ def test_documents_match_a_comparison_of_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_common_and_rare_fingerprints_reach_all_their_rows(spark):
+    copied, rare = "one text that many rows repeat word for word", [f"{i} " * 6 for i in range(700)]
+    texts = [copied] * 500 + rare + rare[:50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = [plain_fingerprint(t) for t in texts]
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_groups(prints, range(len(texts)))
+
+
 def test_very_long_text():
     text = " ".join(f"W{i % 977}" for i in range(150_000))
     assert fingerprint(text.encode(), 4) == plain_fingerprint(text)

@@ -13,7 +13,8 @@ fingerprints, and bitwise carry-save counters add up the differences of 64
 distances per machine word. A block is given up once all of its distances exceed
 the radius.
 
-Scale: equal fingerprints are compared once, whatever their number of copies. A
+Scale: equal fingerprints are compared once, whatever their number of copies, and those
+of very many rows reach them by broadcast instead of meeting in one task. A
 bucket larger than ``block`` is cut into parts, and every pair of parts is a task
 of its own. A bucket returns at most one link per fingerprint (a spanning tree of
 what it found), never all pairs. Buckets grow with the corpus; from some ten million
@@ -37,6 +38,7 @@ from tillsight.llm.shared import extended
 from tillsight.sources.locations import written
 
 SEED = 42
+COMMON = 1000  # a fingerprint is common if more than one row in so many has it
 PLANES_PER_LOOK = 8  # planes added between two looks at whether a block can be given up
 
 
@@ -193,10 +195,17 @@ def near_duplicates(
     ``component_id`` null. Other columns of ``docs`` are not used.
     """
     prints = written(fingerprints(docs, id_col, text_col, shingle), "simhash-prints")
-    distinct = written(prints.groupBy("simhash").agg(F.min(id_col).alias("first")), "simhash-distinct")
-    groups = connected_components(print_links(distinct, radius, bands or bands_for(distinct.count(), radius), block), "a", "b")
+    distinct = written(prints.groupBy("simhash").agg(F.min(id_col).alias("first"), F.count("*").alias("copies")), "simhash-distinct")
+    different, rows = distinct.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    groups = connected_components(print_links(distinct, radius, bands or bands_for(different, radius), block), "a", "b")
     members = groups.withColumnRenamed("node", "simhash").join(distinct, "simhash")
     lowest = members.groupBy("component").agg(F.min("first").alias("lowest"))
     resolved = members.join(lowest, "component").select("simhash", "lowest")
-    ids = distinct.join(resolved, "simhash", "left").select("simhash", F.coalesce("lowest", "first").alias("component_id"))
-    return prints.join(ids, "simhash").select(id_col, "simhash", "component_id")
+    ids = distinct.join(resolved, "simhash", "left").select("simhash", F.coalesce("lowest", "first").alias("component_id"), "copies")
+    ids = written(ids, "simhash-groups")
+    # Fewer than COMMON fingerprints can be common, so they fit a broadcast; no other has
+    # enough rows to burden the task that joins it.
+    is_common = F.col("copies") * COMMON > rows
+    common = F.broadcast(ids.where(is_common).drop("copies"))
+    others = prints.join(common, "simhash", "left_anti").join(ids.where(~is_common), "simhash")
+    return prints.join(common, "simhash").unionByName(others.drop("copies")).select(id_col, "simhash", "component_id")
