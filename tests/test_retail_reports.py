@@ -15,7 +15,7 @@ from tillsight.operators.fact import sales_fact
 from tillsight.params import ReportParams
 from tillsight.plans.forecast import demand_forecast, forecast_by_store
 from tillsight.plans.period_stats import daily_summaries, period_stats
-from tillsight.plans.price_changes import price_change_effect, price_changes
+from tillsight.plans.price_changes import bundle_price_effect, price_change_effect, price_changes
 from tillsight.plans.retail import assortment_classes, at_least, replenishment_plan, sales_gaps, unusual_refunds
 from tillsight.sources.schemas import TABLE_SCHEMAS
 
@@ -58,6 +58,25 @@ def test_units_around_a_price_change(spark):
     assert price_change_effect(sales_fact(shop(spark, {}, [])), prices, FIRST, END).select("units_before").distinct().collect() == [(0.0,)]
 
 
+def test_partners_of_a_product_whose_price_changed(spark):
+    change, month = datetime(2024, 3, 10, 12), timedelta(days=30)
+    at = {1: change - month, 2: change - timedelta(seconds=1), 3: change, 4: change + month, 5: change - month - timedelta(seconds=1)}
+    lines = [{"order_id": o, "product_id": 1} for o in (1, 2, 3)] + [{"order_id": o, "product_id": 2, "qty": 3 * 10**o} for o in at]
+    lines += [{"order_id": 3, "product_id": 2, "qty": -30}, {"order_id": 4, "product_id": 3}]
+    t, begin = shop(spark, at, lines), datetime(2022, 1, 1)
+    prices = history(spark, (1, 1, 5, 1, begin, change), (2, 1, 6, 1, change, None),
+                     (3, 2, 1, 1, begin, change - month), (4, 2, 2, 1, change - month, change + month), (5, 2, 3, 1, change + month, None))
+    run = lambda first, end, one_in=2: {
+        (r.template_id, r.new_price, r.partner_id): tuple(r)[5:] for r in bundle_price_effect(sales_fact(t), prices, first, end, one_in).collect()}
+    found = run(FIRST, END)
+    assert found[1, 6, 2] == (1.0, (10 + 100) / 10, (1000 - 10) / 10, 1)  # a change 30 days later no longer counts
+    assert set(found) == {(1, 6, 2), (2, 2, 1), (2, 3, 1)}
+    assert found[2, 3, 1] == (1.0, 1 / 30, 0.0, 1)
+    assert set(run(FIRST, END, one_in=5)) == set(found) | {(2, 2, 3), (2, 3, 3)}
+    assert run(change, change + month)[1, 6, 2] == (1.0, None, 99.0, 1)
+    assert bundle_price_effect(sales_fact(shop(spark, {}, [])), prices, FIRST, END).collect() == []
+
+
 def two_stores(spark, orders, lines, templates=(1, 2, 3)):
     """``shop`` with a second store and seller, who have the orders from 100 on."""
     t = shop(spark, orders, lines, templates)

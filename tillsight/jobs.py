@@ -524,6 +524,12 @@ def price_change_effect(spark: SparkSession, location: str, first="2023-01-01",
     return price_changes.price_change_effect(fact, history, to_datetime(first), to_datetime(end))
 
 
+def bundle_price_effect(spark: SparkSession, location: str, first="2023-01-01", end="2025-01-01", one_in: int = 1000) -> DataFrame:
+    """Units a day of the products often bought with one whose price changed, before and after."""
+    fact, history = _sales_fact(load_tables(spark, location)), prices.read_price_history(spark, location)
+    return price_changes.bundle_price_effect(fact, history, to_datetime(first), to_datetime(end), int(one_in))
+
+
 def forecast_by_store(spark: SparkSession, location: str, first_day="2024-12-02") -> DataFrame:
     """Units of each template in each store forecast for the 30 days from ``first_day``."""
     return forecast.forecast_by_store(_sales_fact(load_tables(spark, location)), date.fromisoformat(first_day))

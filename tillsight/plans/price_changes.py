@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.params import TRAILING_DAYS, ntz
+from tillsight.plans.baskets import products_bought_together
 from tillsight.plans.margins import monthly_prices
 from tillsight.sources.locations import written
 from tillsight.sources.prices import in_force
@@ -60,6 +61,15 @@ def sold_before(sales: DataFrame, asked: DataFrame, by: Sequence[str]) -> DataFr
     return totals.where("asked").select(*by, "at", "units")
 
 
+def sold_until(sales: DataFrame, asked: DataFrame) -> DataFrame:
+    """:func:`sold_before` per template, for templates with very many sales: those of a
+    day in which no asked time lies count as one."""
+    day = lambda at: F.to_date(at).cast("timestamp_ntz")
+    edge_days = asked.select("template_id", day("at").alias("day"), F.lit(True).alias("edge")).distinct()
+    by_edge_day = sales.withColumn("day", day("at")).join(edge_days, ["template_id", "day"], "left")
+    return sold_before(by_edge_day.withColumn("at", F.when(F.col("edge"), F.col("at")).otherwise(F.col("day"))), asked, ["template_id"])
+
+
 def price_change_effect(fact: DataFrame, price_history: DataFrame, first: datetime, end: datetime) -> DataFrame:
     """Every price change with units a day of the template and of all others, before and
     after it. They are null where the 30 days are not within ``first`` to ``end``, the
@@ -75,9 +85,7 @@ def price_change_effect(fact: DataFrame, price_history: DataFrame, first: dateti
     day = lambda at: F.to_date(at).cast("timestamp_ntz")
     edges = F.array(F.col("changed_at") - span, "changed_at", F.col("changed_at") + span)
     asked = changes.select("template_id", F.explode(edges).alias("at")).distinct()
-    edge_days = asked.select("template_id", day("at").alias("day"), F.lit(True).alias("edge")).distinct()
-    by_edge_day = sales.withColumn("day", day("at")).join(edge_days, ["template_id", "day"], "left")
-    own = sold_before(by_edge_day.withColumn("at", F.when(F.col("edge"), F.col("at")).otherwise(F.col("day"))), asked, ["template_id"])
+    own = sold_until(sales, asked)
 
     times = asked.select("at").distinct().withColumn("day", day("at"))
     that_day = sold_before(sales.withColumn("day", day("at")), times, ["day"])
@@ -105,3 +113,52 @@ def price_change_effect(fact: DataFrame, price_history: DataFrame, first: dateti
         F.when(after, a_day("end", "middle", "others")).alias("others_after"),
         "other_changes",
     )
+
+
+def bundle_price_effect(fact: DataFrame, price_history: DataFrame, first: datetime, end: datetime, one_in: int = 1000) -> DataFrame:
+    """What a price change of one product did to those often bought with it: for every
+    change and every partner of the template (on at least one ticket in ``one_in``
+    together), the partner's units a day in the 30 days before and after the change.
+
+    ``lift`` tells how much more often than by chance the two are bought together.
+    ``partner_changes`` counts the partner's own price changes in those 60 days, which blur
+    the effect. Units are null where their 30 days are not within ``first`` to ``end``.
+    Only products with a good share of all tickets have partners, so the result grows with
+    the number of price changes, not with that of the products squared.
+    """
+    span = F.expr(f"INTERVAL {TRAILING_DAYS} DAYS")
+    lines = written(fact.select("order_id", "template_id", F.col("date_order").alias("at"), "qty"), "sold-lines")
+    pairs = products_bought_together(lines, one_in)
+    side = lambda one, other: pairs.select(F.col(f"template_{one}").alias("template_id"), F.col(f"template_{other}").alias("partner_id"), "lift")
+    partners = written(side("a", "b").unionByName(side("b", "a")), "partners")
+    changes = written(price_changes(price_history), "price-changes")
+    found = changes.join(partners, "template_id")
+
+    edges = F.array(F.col("changed_at") - span, "changed_at", F.col("changed_at") + span)
+    edged = found.select("*", F.posexplode(edges).alias("edge", "at")).withColumnsRenamed({"template_id": "changed_id", "partner_id": "template_id"})
+    asked = edged.select("template_id", "at").distinct()
+    own_changes = changes.select("template_id", F.col("changed_at").alias("at"), F.lit(1).alias("qty"))
+    until = sold_until(lines, asked).join(
+        sold_before(own_changes, asked, ["template_id"]).withColumnRenamed("units", "changes"), ["template_id", "at"]
+    )
+    # Running totals at the three edges; what lies between two of them is their difference.
+    between = lambda c, since, until: F.sum(F.when(F.col("edge") == until, F.col(c)).when(F.col("edge") == since, -F.col(c)))
+    a_day = lambda since, until: between("units", since, until).cast("double") / TRAILING_DAYS
+    inside = lambda since, until: (since >= ntz(first)) & (until <= ntz(end))
+    changed_at = F.col("changed_at")
+    return (
+        edged.join(until, ["template_id", "at"])
+        .groupBy(F.col("changed_id"), "changed_at", "old_price", "new_price", "template_id", "lift")
+        .agg(a_day(0, 1).alias("before"), a_day(1, 2).alias("after"), between("changes", 0, 2).cast("long").alias("partner_changes"))
+        .select(
+            F.col("changed_id").alias("template_id"),
+            "changed_at",
+            "old_price",
+            "new_price",
+            F.col("template_id").alias("partner_id"),
+            "lift",
+            F.when(inside(changed_at - span, changed_at), F.col("before")).alias("partner_before"),
+            F.when(inside(changed_at, changed_at + span), F.col("after")).alias("partner_after"),
+            "partner_changes",
+        )
+    )

@@ -1,23 +1,5 @@
 WITH {fact},
-times AS (
-    SELECT template_id, valid_from AS t FROM price_history
-    UNION
-    SELECT template_id, valid_to FROM price_history WHERE valid_to IS NOT NULL
-),
-listed AS (
-    SELECT template_id, t, (
-        SELECT h.list_price FROM price_history h
-        WHERE h.template_id = times.template_id AND h.valid_from <= times.t AND (h.valid_to IS NULL OR h.valid_to > times.t)
-        ORDER BY h.valid_from DESC, h.id DESC LIMIT 1
-    ) AS price
-    FROM times
-),
-known AS (SELECT * FROM listed WHERE price IS NOT NULL),
-changes AS (
-    SELECT template_id, t AS changed_at, old_price, price AS new_price
-    FROM (SELECT *, lag(price) OVER (PARTITION BY template_id ORDER BY t) AS old_price FROM known)
-    WHERE old_price <> price
-),
+{changes},
 windows AS (
     SELECT *, changed_at - INTERVAL 30 DAY AS lo, changed_at + INTERVAL 30 DAY AS hi,
            changed_at - INTERVAL 30 DAY >= TIMESTAMP '2023-01-01' AND changed_at <= TIMESTAMP '2025-01-01' AS has_before,
