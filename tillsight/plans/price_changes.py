@@ -7,7 +7,7 @@ common, such as a holiday, is not the new price's doing.
 Units are wanted from any second to any other. They are differences of running totals,
 and a running total needs single seconds only on days in which a window begins or ends;
 all other days count as a whole. No partition of a window function holds more rows than
-there are seconds in those days, however many lines a product has.
+a day has seconds or the data has days, however many lines a product has.
 """
 
 from __future__ import annotations
@@ -61,13 +61,16 @@ def sold_before(sales: DataFrame, asked: DataFrame, by: Sequence[str]) -> DataFr
     return totals.where("asked").select(*by, "at", "units")
 
 
-def sold_until(sales: DataFrame, asked: DataFrame) -> DataFrame:
-    """:func:`sold_before` per template, for templates with very many sales: those of a
-    day in which no asked time lies count as one."""
-    day = lambda at: F.to_date(at).cast("timestamp_ntz")
-    edge_days = asked.select("template_id", day("at").alias("day"), F.lit(True).alias("edge")).distinct()
-    by_edge_day = sales.withColumn("day", day("at")).join(edge_days, ["template_id", "day"], "left")
-    return sold_before(by_edge_day.withColumn("at", F.when(F.col("edge"), F.col("at")).otherwise(F.col("day"))), asked, ["template_id"])
+def sold_until(sales: DataFrame, asked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`sold_before` for very many sales: those of all earlier days, added up by day,
+    and those of the same day until then."""
+    day = F.to_date("at").cast("timestamp_ntz")
+    times = asked.withColumn("day", day)
+    edge_days = times.select(*by, "day").distinct()
+    that_day = sold_before(sales.withColumn("day", day).join(edge_days, [*by, "day"], "left_semi"), times, [*by, "day"])
+    days = sales.groupBy(*by, day.alias("at")).agg(F.sum("qty").alias("qty"))
+    until_day = sold_before(days, edge_days.withColumnRenamed("day", "at"), by).withColumnsRenamed({"at": "day", "units": "earlier"})
+    return that_day.join(until_day, [*by, "day"]).select(*by, "at", (F.col("units") + F.col("earlier")).alias("units"))
 
 
 def price_change_effect(fact: DataFrame, price_history: DataFrame, first: datetime, end: datetime) -> DataFrame:
@@ -82,17 +85,10 @@ def price_change_effect(fact: DataFrame, price_history: DataFrame, first: dateti
     changes = written(price_changes(price_history).select("*", others), "price-changes")
     sales = written(fact.select("template_id", F.col("date_order").alias("at"), "qty"), "sales-by-second")
 
-    day = lambda at: F.to_date(at).cast("timestamp_ntz")
     edges = F.array(F.col("changed_at") - span, "changed_at", F.col("changed_at") + span)
     asked = changes.select("template_id", F.explode(edges).alias("at")).distinct()
-    own = sold_until(sales, asked)
-
-    times = asked.select("at").distinct().withColumn("day", day("at"))
-    that_day = sold_before(sales.withColumn("day", day("at")), times, ["day"])
-    days = sales.groupBy(day("at").alias("at")).agg(F.sum("qty").alias("qty"))
-    until_day = sold_before(days, times.select(F.col("day").alias("at")).distinct(), []).withColumnRenamed("at", "day")
-    until_day = until_day.withColumnRenamed("units", "earlier")
-    everyone = that_day.join(until_day, "day").select("at", (F.col("units") + F.col("earlier")).alias("total"))
+    own = sold_until(sales, asked, ["template_id"])
+    everyone = sold_until(sales, asked.select("at").distinct(), []).withColumnRenamed("units", "total")
     totals = own.join(everyone, "at").select("template_id", "at", "units", (F.col("total") - F.col("units")).alias("others"))
 
     found = changes
@@ -138,7 +134,7 @@ def bundle_price_effect(fact: DataFrame, price_history: DataFrame, first: dateti
     edged = found.select("*", F.posexplode(edges).alias("edge", "at")).withColumnsRenamed({"template_id": "changed_id", "partner_id": "template_id"})
     asked = edged.select("template_id", "at").distinct()
     own_changes = changes.select("template_id", F.col("changed_at").alias("at"), F.lit(1).alias("qty"))
-    until = sold_until(lines, asked).join(
+    until = sold_until(lines, asked, ["template_id"]).join(
         sold_before(own_changes, asked, ["template_id"]).withColumnRenamed("units", "changes"), ["template_id", "at"]
     )
     # Running totals at the three edges; what lies between two of them is their difference.
