@@ -55,6 +55,11 @@ def test_daily_history_spreads_in_place(spark, location):
     assert "Exchange" not in plan[: plan.index("Generate explode")], "spread rows are not shuffled"
 
 
+def test_daily_history_spreads_finished_rows(spark, location):
+    plan = plan_text(jobs.trailing_history_daily(spark, location))
+    assert "Aggregate" not in plan[: plan.index("Generate explode")], "spread rows are not grouped again"
+
+
 def test_date_filters_reach_the_scan(spark, location):
     plan = plan_text(jobs.sales_report_filtered(spark, location))
     scans = [line for line in plan.splitlines() if "sales_orders.parquet" in line]

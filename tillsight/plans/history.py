@@ -83,24 +83,45 @@ def trailing_history_daily(fact: DataFrame, first_day: str, last_day: str) -> Da
 
     A line on day X counts for D in ``[X, X + 29]``, and also for ``X + 30``
     when it is stamped exactly 23:59:59. Lines are first summed per store,
-    template, day and that flag, then each daily sum is spread over its 30 or
-    31 days, so the expansion is bounded by 31 rows per store, template and
-    day, however many lines a hot product has. The daily sums are brought together
-    by store and template before they are spread; the spread rows stay in place.
+    template, day and that flag. Each daily sum then enters the window on its day
+    and leaves it 30 or 31 days later, so running totals over these two changes give
+    the window's exact sums, which hold until the next change. Only finished rows are
+    spread over days; they are neither shuffled nor grouped again.
     """
     lo, hi = _date_lit(first_day), _date_lit(last_day)
     day = F.to_date("date_order")
     last_second = F.col("date_order") == F.date_add(day, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
     daily = _dated(fact, F.date_sub(lo, TRAILING_DAYS), F.date_add(hi, 1)).groupBy(
         "store_id", "template_id", day.alias("sale_day"), last_second.alias("last_second")
-    ).agg(F.sum("line_gross").alias("gross"), F.sum("qty").alias("units"))
-    span = F.when(F.col("last_second"), F.lit(TRAILING_DAYS)).otherwise(F.lit(TRAILING_DAYS - 1))
-    spread = daily.repartition("store_id", "template_id").withColumn(
-        "as_of_date", F.explode(F.sequence(F.col("sale_day"), F.date_add(F.col("sale_day"), span)))
-    ).where(F.col("as_of_date").between(lo, hi))
-    return spread.groupBy("as_of_date", "store_id", "template_id").agg(
-        per_day(F.sum("gross")).alias("avg_daily_sales"),
-        per_day(F.sum("units")).alias("avg_daily_units"),
+    ).agg(
+        F.sum("line_gross").alias("gross"),
+        F.sum("qty").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count("line_gross").alias("n_gross"),
+        F.count("qty").alias("n_units"),
+    )
+    sums = ["gross", "units", "lines", "n_gross", "n_units"]
+    left = F.date_add("sale_day", F.when(F.col("last_second"), TRAILING_DAYS + 1).otherwise(TRAILING_DAYS))
+    enters = F.struct(F.col("sale_day").alias("day"), *sums)
+    leaves = F.struct(left.alias("day"), *[(-F.col(c)).alias(c) for c in sums])
+    changes = daily.repartition("store_id", "template_id").select(
+        "store_id", "template_id", F.inline(F.array(enters, leaves))
+    ).groupBy("store_id", "template_id", "day").agg(*[F.sum(c).alias(c) for c in sums])
+    by_day = Window.partitionBy("store_id", "template_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = changes.select(
+        "store_id",
+        "template_id",
+        F.greatest("day", lo).alias("first"),
+        F.least(F.date_sub(F.lead("day").over(by_day), 1), hi).alias("last"),
+        *[F.sum(c).over(so_far).alias(c) for c in sums],
+    ).where((F.col("lines") > 0) & (F.col("first") <= F.col("last")))
+    return spans.select(
+        F.explode(F.sequence("first", "last")).alias("as_of_date"),
+        "store_id",
+        "template_id",
+        per_day(F.when(F.col("n_gross") > 0, F.col("gross"))).alias("avg_daily_sales"),
+        per_day(F.when(F.col("n_units") > 0, F.col("units"))).alias("avg_daily_units"),
     )
 
 
