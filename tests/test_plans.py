@@ -7,6 +7,8 @@ from __future__ import annotations
 import pytest
 
 from tillsight import jobs
+from tillsight.sources import ingest
+from tillsight.sources.tables import load_tables
 
 
 def plan_text(df) -> str:
@@ -60,6 +62,11 @@ def test_daily_history_spreads_finished_rows(spark, location):
     assert "Aggregate" not in plan[: plan.index("Generate explode")], "spread rows are not grouped again"
 
 
+def test_merged_lines_are_shuffled_once(spark, location):
+    plan = plan_text(ingest.latest_by_file(load_tables(spark, location).order_lines, 1000))
+    assert plan.count("Exchange") == 1
+
+
 def test_date_filters_reach_the_scan(spark, location):
     plan = plan_text(jobs.sales_report_filtered(spark, location))
     scans = [line for line in plan.splitlines() if "sales_orders.parquet" in line]

@@ -9,13 +9,17 @@ of a line is its version with the latest ``write_date``; rows that share
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import ORDER_LINE_COLUMNS
 
 
-def latest_versions(order_lines: DataFrame, key: str = "id", version: str = "write_date") -> DataFrame:
+def latest_versions(
+    order_lines: DataFrame, key: str = "id", version: str = "write_date", within: Sequence[str] = ()
+) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
     Planned as a hash aggregate with a map-side partial step, so repeated
@@ -25,9 +29,12 @@ def latest_versions(order_lines: DataFrame, key: str = "id", version: str = "wri
     tie on the latest version are identical, the picked values always come
     from one and the same row. Columns a caller does not use are pruned out
     of the aggregate by the optimizer.
+
+    ``within`` names columns that depend on ``key`` alone. Rows that were brought
+    together by these are reduced where they are, without another shuffle.
     """
-    payload = [c for c in order_lines.columns if c not in (key, version)]
-    return order_lines.groupBy(key).agg(
+    payload = [c for c in order_lines.columns if c not in (key, version, *within)]
+    return order_lines.groupBy(*within, key).agg(
         *[F.max_by(c, version).alias(c) for c in payload],
         F.max(version).alias(version),
     ).select(*order_lines.columns)

@@ -81,17 +81,28 @@ def in_ranges(lines: DataFrame, ids_per_range: int) -> DataFrame:
     return lines.withColumns({"ids_per_range": F.lit(ids_per_range), "id_range": range_of})
 
 
-def _write_ranges(lines: DataFrame, location: str) -> None:
+def latest_by_file(lines: DataFrame, ids_per_range: int) -> DataFrame:
+    """The latest version of every line, placed as the table stores it.
+
+    All versions of a line belong to the same file, so the one shuffle that forms the
+    files also brings them together.
+    """
+    placed = in_ranges(lines.select(*ORDER_LINE_COLUMNS), ids_per_range)
+    placed = placed.withColumn("file", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_RANGE))).repartition("id_range", "file")
+    return latest_versions(placed, within=("ids_per_range", "id_range", "file")).drop("file")
+
+
+def _write_ranges(lines: DataFrame, ids_per_range: int, location: str) -> None:
     """Replace the ranges that ``lines`` have rows in; all others stay untouched."""
-    by_range = lines.repartition("id_range", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_RANGE)))
-    by_range.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ids_per_range", "id_range").parquet(location)
+    writer = latest_by_file(lines, ids_per_range).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("ids_per_range", "id_range").parquet(location)
 
 
 def write_current_lines(order_lines: DataFrame, location: str, ids_per_range: int = IDS_PER_RANGE) -> None:
     """Store the latest version of every line of ``order_lines`` as a new table at ``location``."""
     if read_if_present(order_lines.sparkSession, STORED_SCHEMA, location) is not None:
         raise FileExistsError(f"{location} already holds order lines; merge into them")
-    _write_ranges(in_ranges(current_lines(order_lines), ids_per_range), location)
+    _write_ranges(order_lines, ids_per_range, location)
 
 
 def merge_lines(batch: DataFrame, location: str) -> None:
@@ -111,11 +122,10 @@ def merge_lines(batch: DataFrame, location: str) -> None:
     width = None if stored is None else stored.select("ids_per_range").first()
     if width is None:
         raise FileNotFoundError(f"no order-line table under {location}")
-    changed = written(in_ranges(current_lines(batch), width[0]), "changed-lines")
+    changed = written(in_ranges(batch.select(*ORDER_LINE_COLUMNS), width[0]), "changed-lines")
     touched = [r[0] for r in changed.select("id_range").distinct().collect()]  # folders of the table
     kept = stored.where(F.col("id_range").isin(touched)).select(*ORDER_LINE_COLUMNS)
-    merged = latest_versions(kept.unionByName(changed.select(*ORDER_LINE_COLUMNS)))
-    _write_ranges(in_ranges(merged, width[0]), location)
+    _write_ranges(kept.unionByName(changed.select(*ORDER_LINE_COLUMNS)), width[0], location)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
