@@ -8,6 +8,7 @@ import os
 from datetime import timedelta
 from decimal import Decimal as D
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from tests.golden import AS_OF, fixture_rows
 from tillsight.operators.fact import sales_fact
 from tillsight.operators.summary import report_measures, summary_output, trailing_averages
 from tillsight.params import ReportParams
-from tillsight.streaming import summary
+from tillsight.streaming import summary, versions
 from tillsight.streaming.summary import read_summary, read_trailing, summary_stream, trailing_stream
 
 LINE_SCHEMA = pa.schema(
@@ -129,3 +130,21 @@ def test_stream_stopped_between_storing_and_saving_progress(spark, scratch, monk
     summary_stream(spark, static, p, source, out, files_per_batch=1)
     expected = summary_output(report_measures(sales_fact(batch_result(spark, 4)), p, trailing=None))
     assert as_set(read_summary(spark, out)) == as_set(expected)
+
+
+def test_state_of_a_range_is_one_binary_value():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def apply(ids, version, qty):
+        columns = dict(id=ids, order_id=7, product_id=8, qty=qty, price_unit=2, discount=0, write_date=pd.Timestamp(version))
+        return [tuple(r) for out in versions._changes((0,), iter([pd.DataFrame(columns)]), state) for r in out[["id", "qty", "sign"]].to_numpy()]
+
+    state = State()
+    assert apply([1, 2, 2], "2024-01-02", 5) == [(1, 5, 1), (2, 5, 1)]
+    assert [len(value) for value in state.get] == [2 * 7 * 8], "seven numbers per line"
+    assert apply([2], "2024-01-01", 6) == [], "an older version changes nothing"
+    assert apply([2], "2024-01-03", 6) == [(2, 5, -1), (2, 6, 1)]

@@ -15,8 +15,10 @@ line arrives: there is no lateness limit and so no state expiry. The state
 lives in the streaming checkpoint, so a restarted query resumes with it.
 
 State is grouped by ranges of ``bucket_size`` consecutive line ids: one
-Python call handles a whole range with vectorised pandas instead of one call
-per line, and a range's state is bounded by its size. Line ids are handed
+Python call handles a whole range with NumPy instead of one call per line, and
+a range's state is bounded by its size. Amounts reach Python as whole numbers of
+their smallest unit and the state of a range is one binary value, so no line
+becomes Python objects. Line ids are handed
 out increasingly, so a micro-batch of new lines touches few ranges.
 Repeated copies of a row, however many, are reduced chunk by chunk, so
 memory stays bounded by the ids of one range.
@@ -26,101 +28,51 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tillsight.sources.schemas import PERCENT, PRICE, QTY
 
-CHANGE_SCHEMA = StructType(
-    [
-        StructField("id", LongType(), False),
-        StructField("order_id", LongType(), True),
-        StructField("product_id", LongType(), True),
-        StructField("qty", QTY, True),
-        StructField("price_unit", PRICE, True),
-        StructField("discount", PERCENT, True),
-        StructField("sign", IntegerType(), False),
-    ]
-)
-_AMOUNTS = ["order_id", "product_id", "qty", "price_unit", "discount"]
-_STATE_COLUMNS = ["id", "write_us", *_AMOUNTS]
-STATE_SCHEMA = StructType(
-    [
-        StructField("id", ArrayType(LongType(), False), False),
-        StructField("write_us", ArrayType(LongType(), False), False),
-        StructField("order_id", ArrayType(LongType(), True), False),
-        StructField("product_id", ArrayType(LongType(), True), False),
-        StructField("qty", ArrayType(QTY, True), False),
-        StructField("price_unit", ArrayType(PRICE, True), False),
-        StructField("discount", ArrayType(PERCENT, True), False),
-    ]
-)
+_KEYS = ["id", "order_id", "product_id"]
+_AMOUNTS = {"qty": QTY, "price_unit": PRICE, "discount": PERCENT}
+_VALUES = [*_KEYS, *_AMOUNTS]
+_CHANGES = ", ".join(f"{c} long" for c in [*_VALUES, "sign"])
+_MISSING = -(2**63)  # stands for null: no id and no amount is as low
 DEFAULT_BUCKET_SIZE = 4096
 
 
-def _newest(rows: pd.DataFrame) -> pd.DataFrame:
-    """The newest row of each id (rows tying on the version are identical copies)."""
-    return rows.sort_values(["id", "write_us"], kind="stable").drop_duplicates("id", keep="last")
-
-
-def _objects(values) -> list:
-    out = []
-    for v in values:
-        if v is None or (isinstance(v, float) and v != v):
-            out.append(None)
-        elif isinstance(v, np.generic):
-            out.append(v.item())
-        else:
-            out.append(v)
-    return out
+def _newest(lines: np.ndarray) -> np.ndarray:
+    """Positions of the newest version of each id; of equally new ones the last.
+    The columns of ``lines`` are the version and then ``_VALUES``."""
+    order = np.lexsort((lines[:, 0], lines[:, 1]))
+    ids = lines[order, 1]
+    return order[np.append(ids[1:] != ids[:-1], True)]
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    incoming = None
+    width = 1 + len(_VALUES)
+    incoming = np.empty((0, width), "int64")
     for pdf in batches:
-        stamps = pdf["write_date"].to_numpy().astype("datetime64[us]").astype("int64")
-        chunk = _newest(pdf.assign(write_us=stamps)[_STATE_COLUMNS])
-        incoming = chunk if incoming is None else _newest(pd.concat([incoming, chunk]))
-    if incoming is None or incoming.empty:
+        versions = pdf["write_date"].to_numpy().astype("datetime64[us]").astype("int64")
+        chunk = np.column_stack([versions, pdf[_VALUES].to_numpy("int64")])
+        incoming = np.concatenate([incoming, chunk])
+        incoming = incoming[_newest(incoming)]
+    applied = np.frombuffer(state.get[0], "int64").reshape(-1, width) if state.exists else incoming[:0]
+    lines = np.concatenate([incoming, applied])
+    current = _newest(lines)
+    added = lines[current[current < len(incoming)]]
+    if not len(added):
         return
-    incoming = incoming.set_index("id")
-    if state.exists:
-        applied = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get))).set_index("id")
-        old_us = applied["write_us"].reindex(incoming.index)
-        known = old_us.notna().to_numpy()
-        newer_mask = ~known
-        newer_mask[known] = incoming["write_us"].to_numpy()[known] > old_us.to_numpy()[known].astype("int64")
-        newer = incoming[newer_mask]
-        if newer.empty:
-            return
-        retracted = applied.loc[applied.index.intersection(newer.index)]
-        kept = applied.drop(index=retracted.index)
-    else:
-        newer, retracted, kept = incoming, None, None
-    parts = [newer[_AMOUNTS].assign(sign=1)]
-    if retracted is not None and not retracted.empty:
-        parts.insert(0, retracted[_AMOUNTS].assign(sign=-1))
-    out = pd.concat(parts).reset_index()
-    merged = newer if kept is None or kept.empty else pd.concat([kept, newer])
-    merged = merged.reset_index()
-    state.update(tuple(_objects(merged[c].tolist()) for c in _STATE_COLUMNS))
-    yield pd.DataFrame(
-        {
-            "id": out["id"].astype("int64"),
-            "order_id": _objects(out["order_id"].tolist()),
-            "product_id": _objects(out["product_id"].tolist()),
-            "qty": _objects(out["qty"].tolist()),
-            "price_unit": _objects(out["price_unit"].tolist()),
-            "discount": _objects(out["discount"].tolist()),
-            "sign": out["sign"].astype("int32"),
-        }
-    )
+    retracted = applied[np.isin(applied[:, 1], added[:, 1])]
+    state.update((lines[current].tobytes(),))
+    out = pd.DataFrame(np.concatenate([retracted, added])[:, 1:], columns=_VALUES)
+    yield out.assign(sign=np.repeat([-1, 1], [len(retracted), len(added)]))
 
 
 # The state function runs in Python workers; shipping this module's code with
@@ -128,11 +80,25 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _to_long(name: str) -> Column:
+    scale = _AMOUNTS[name].scale if name in _AMOUNTS else 0
+    return F.coalesce((F.col(name) * 10**scale if scale else F.col(name)).cast("long"), F.lit(_MISSING)).alias(name)
+
+
+def _from_long(name: str) -> Column:
+    value = F.nullif(F.col(name), F.lit(_MISSING))
+    if name in _AMOUNTS:
+        kind = _AMOUNTS[name]
+        value = (value.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-kind.scale))).cast(kind)
+    return value.alias(name)
+
+
 def line_changes(lines: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """Signed changes (``sign`` = -1 retracts, +1 adds) from a stream of order lines."""
     return (
-        lines.select("id", *_AMOUNTS, "write_date")
+        lines.select(*map(_to_long, _VALUES), "write_date")
         .withColumn("_range", F.floor(F.col("id") / F.lit(bucket_size)))
         .groupBy("_range")
-        .applyInPandasWithState(_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_changes, _CHANGES, "lines binary", "append", GroupStateTimeout.NoTimeout)
+        .select(*map(_from_long, _VALUES), F.col("sign").cast("int").alias("sign"))
     )
