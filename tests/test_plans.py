@@ -4,10 +4,12 @@ evaluation in the batch jobs, partial aggregation before every shuffle."""
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tillsight import jobs
-from tillsight.sources import ingest
+from tillsight.sources import ingest, snapshots
 from tillsight.sources.tables import load_tables
 
 
@@ -62,6 +64,13 @@ def test_daily_history_spreads_finished_rows(spark, location):
     assert "Aggregate" not in plan[: plan.index("Generate explode")], "spread rows are not grouped again"
 
 
+def test_snapshots_spread_finished_rows(spark, location):
+    rows = snapshots.snapshot_report(load_tables(spark, location), [date(2024, 1, 31), date(2024, 2, 29)])
+    plan = plan_text(rows)
+    after = plan[: plan.index("Generate explode")]
+    assert not any(step in after for step in ("Exchange", "Sort", "Window", "Join")), "spread rows are only written"
+
+
 def test_merged_lines_are_shuffled_once(spark, location):
     plan = plan_text(ingest.latest_by_file(load_tables(spark, location).order_lines, 1000))
     assert plan.count("Exchange") == 1

@@ -14,6 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillsight.functions.columns import net_amount, per_day
 from tillsight.operators.summary import contributions, measure_groups
@@ -151,96 +152,94 @@ def _snapshots(snapshot_dates: list[date]) -> Column:
     return F.array(*[_date_lit(d) for d in sorted(snapshot_dates)])
 
 
-def snapshot_sums(fact: DataFrame, snapshot_dates: list[date]) -> DataFrame:
-    """What each month adds to the snapshots of ``snapshot_dates``, per report key.
+def snapshot_sums(fact: DataFrame) -> DataFrame:
+    """What each month adds to the month-end snapshots, per report key.
 
     The snapshot of month M has ``as_of`` = the first instant of the next
     month: it covers every line with ``date_order <= as_of`` and averages the
-    30 days before ``as_of``. In one pass over the fact each line is tagged
-    with the first snapshot that includes it and with the (at most two)
-    snapshots whose trailing window holds it, and the tagged lines are
-    pre-aggregated.
+    30 days before ``as_of``. In one pass over the fact each line counts in the row of
+    the first snapshot that includes it, ``snap``; ``own_*`` and ``next_*`` sum those lines
+    that the trailing window of this snapshot and of the following month's holds.
     """
-    snaps = _snapshots(snapshot_dates)
     ts = F.col("date_order")
     month = F.trunc(F.to_date(ts), "month")
     # the first month-start instant at or after the line: the next month's start,
     # unless the line is stamped exactly at its own month's first instant
     first_as_of = F.when(ts == month.cast("timestamp_ntz"), month).otherwise(F.add_months(month, 1))
-
-    def in_window(snapshot: Column) -> Column:
-        as_of = F.date_add(snapshot, 1).cast("timestamp_ntz")
-        return F.array_contains(snaps, snapshot) & (as_of <= ts + F.expr(f"INTERVAL {TRAILING_DAYS} DAYS"))
-
-    report_tag = F.struct(F.date_sub(first_as_of, 1).alias("snap"), F.lit(True).alias("is_report"))
-    window_tags = F.filter(
-        F.array(
-            F.struct(F.date_sub(first_as_of, 1).alias("snap"), F.lit(False).alias("is_report")),
-            F.struct(F.date_sub(F.add_months(first_as_of, 1), 1).alias("snap"), F.lit(False).alias("is_report")),
-        ),
-        lambda tag: in_window(tag["snap"]),
-    )
-    tagged = fact.withColumn("_tag", F.explode(F.concat(F.array(report_tag), window_tags)))
-    return tagged.groupBy(
-        F.col("_tag.snap").alias("snap"), F.col("_tag.is_report").alias("is_report"), *KEY, "category_id"
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
+    trailing = []
+    for name, as_of in (("own", F.col("_as_of")), ("next", F.add_months("_as_of", 1))):
+        in_window = as_of.cast("timestamp_ntz") <= ts + F.expr(f"INTERVAL {TRAILING_DAYS} DAYS")
+        trailing += [F.sum(F.when(in_window, F.col(c))).alias(f"{name}_{alias}") for c, alias in (("line_gross", "gross"), ("qty", "units"))]
+    return fact.withColumn("_as_of", first_as_of).groupBy(F.date_sub("_as_of", 1).alias("snap"), *KEY, "category_id").agg(
         F.sum("line_gross").alias("gross"),
         F.sum("qty").alias("units"),
         F.sum("line_discount").alias("disc"),
+        *trailing,
     )
 
 
 def snapshot_measures(sums: DataFrame, snapshot_dates: list[date]) -> DataFrame:
-    """Cumulative report measures at each month end in ``snapshot_dates``, from the
-    :func:`snapshot_sums` of these and any other dates.
+    """Cumulative report measures at the month ends in ``snapshot_dates``, from the
+    :func:`snapshot_sums`.
 
-    Running sums give each report key's cumulative measures, which are spread over the
-    snapshots until the key's next change, so the expansion is the output itself,
-    never the lines.
+    Running sums give each report key's cumulative measures, which hold from one of its
+    changes to the next. Such a span is one row: ``snapshots`` lists its month ends and
+    ``trailing`` has the trailing daily averages of the store and template by month end.
+    :func:`spread_snapshots` makes the rows of each snapshot from it.
     """
     snaps = _snapshots(snapshot_dates)
-    partial = sums.where(F.col("snap") <= _date_lit(max(snapshot_dates)))
-    # One shuffle of the partial sums by store and template; every window below is
-    # clustered by a superset of these keys, so the rest runs inside partitions.
-    # A hot store and template holds at most sellers x snapshots rows here. The
+    # Everything is grouped by store and template or more keys, so each side is shuffled
+    # once. A hot store and template holds at most sellers x snapshots rows here. The
     # partition count is fixed so that adaptive execution does not merge these
-    # small partitions: the rows multiply by up to the snapshot count below.
-    spark = sums.sparkSession
-    keyed = partial.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "store_id", "template_id")
-    ordered = Window.partitionBy(*KEY).orderBy("snap", "is_report")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    report = F.col("is_report")
-    trail = F.struct(F.col("snap").alias("snap"), F.col("gross").alias("gross"), F.col("units").alias("units"))
-    timeline = keyed.select(
-        *KEY,
-        "category_id",
-        "snap",
-        "is_report",
-        F.min(F.when(report, F.col("snap"))).over(after).alias("next_snap"),
-        F.sum(F.when(report, F.col("n"))).over(running).alias("report_lines"),
-        F.sum(F.when(report, F.col("gross"))).over(running).alias("gross_sales"),
-        F.sum(F.when(report, F.col("units"))).over(running).cast("decimal(22,3)").alias("units"),
-        F.sum(F.when(report, F.col("disc"))).over(running).alias("discounts"),
-        # at most one trailing partial per snapshot, so the list is bounded by the snapshot count
-        F.collect_list(F.when(~report, trail)).over(whole).alias("trail"),
-    ).where(report)
-    until_next = F.filter(
-        snaps, lambda s: (s >= F.col("snap")) & (F.col("next_snap").isNull() | (s < F.col("next_snap")))
+    # small partitions: the rows multiply by up to the snapshot count in the end.
+    parts = int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = ["store_id", "template_id"]
+    own = F.struct("snap", F.col("own_gross").alias("gross"), F.col("own_units").alias("units"))
+    following_month = F.last_day(F.date_add("snap", 1)).alias("snap")
+    upcoming = F.struct(following_month, F.col("next_gross").alias("gross"), F.col("next_units").alias("units"))
+    trailing = (
+        sums.select(*place, F.inline(F.array(own, upcoming)))
+        .where(F.col("snap").isin(snapshot_dates) & (F.col("gross").isNotNull() | F.col("units").isNotNull()))
+        .repartition(parts, *place)
+        .groupBy(*place, "snap")
+        .agg(per_day(F.sum("gross")).alias("avg_daily_sales"), per_day(F.sum("units")).alias("avg_daily_units"))
+        .groupBy(*place)
+        .agg(F.map_from_entries(F.collect_list(F.struct("snap", F.struct("avg_daily_sales", "avg_daily_units")))).alias("trailing"))
+    )
+    changes = Window.partitionBy(*place, "seller_id").orderBy("snap")
+    running = changes.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    snaps_before = lambda day: sum((_date_lit(d) < day).cast("int") for d in sorted(snapshot_dates))
+    following = F.coalesce(snaps_before(F.lead("snap").over(changes)), F.lit(len(snapshot_dates)))
+    spans = (
+        sums.where(F.col("snap") <= _date_lit(max(snapshot_dates)))
+        .repartition(parts, *place)
+        .select(
+            *KEY,
+            "category_id",
+            snaps_before(F.col("snap")).alias("first"),
+            following.alias("following"),
+            F.sum("gross").over(running).alias("gross_sales"),
+            F.sum("units").over(running).cast("decimal(22,3)").alias("units"),
+            F.sum("disc").over(running).alias("discounts"),
+        )
+        .where(F.col("first") < F.col("following"))
     )
-    rows = timeline.withColumn("snapshot_date", F.explode(until_next))
-    mine = F.get(F.filter("trail", lambda x: x["snap"] == F.col("snapshot_date")), 0)
-    w = Window.partitionBy("snapshot_date", "store_id", "template_id")
-    return rows.select(
-        "snapshot_date",
+    return spans.join(trailing, place, "left").select(
+        F.slice(snaps, F.col("first") + 1, F.col("following") - F.col("first")).alias("snapshots"),
+        "trailing",
         *KEY,
         "category_id",
         "gross_sales",
         "units",
         "discounts",
         net_amount("gross_sales", "discounts").alias("net_sales"),
-        F.sum(mine["gross"]).over(w).alias("trail_gross"),
-        F.sum(mine["units"]).over(w).alias("trail_units"),
     )
+
+
+def spread_snapshots(spans: DataFrame) -> DataFrame:
+    """One row per snapshot from spans as :func:`snapshot_measures` gives them. Amounts
+    become DOUBLE before the rows multiply."""
+    amounts = [f.name for f in spans.schema if isinstance(f.dataType, DecimalType)]
+    rows = spans.withColumns({c: F.col(c).cast("double") for c in amounts}).withColumn("snapshot_date", F.explode("snapshots"))
+    averages = F.col("trailing")[F.col("snapshot_date")]
+    return rows.select("*", *[averages[c].alias(c) for c in ("avg_daily_sales", "avg_daily_units")]).drop("snapshots", "trailing")

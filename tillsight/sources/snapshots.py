@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tillsight.functions.columns import per_day
 from tillsight.operators.enrich import with_product, with_stock
 from tillsight.operators.fact import sales_fact
-from tillsight.plans.history import snapshot_measures, snapshot_sums
+from tillsight.plans.history import snapshot_measures, snapshot_sums, spread_snapshots
 from tillsight.plans.report import report_output
 from tillsight.sources.schemas import REPORT_COLUMNS
 from tillsight.sources.tables import Tables
@@ -57,14 +56,11 @@ def committed_snapshots(spark: SparkSession, location: str) -> set[date]:
 
 def snapshot_report(t: Tables, snapshot_dates: Iterable[date], sums: DataFrame | None = None) -> DataFrame:
     """The full report as of every month end in ``snapshot_dates``: ``snapshot_date``
-    then the published report columns. ``sums`` are the stored monthly sums of these dates, if any."""
-    sums = snapshot_sums(sales_fact(t), sorted(snapshot_dates)) if sums is None else sums
-    measures = snapshot_measures(sums, sorted(snapshot_dates))
-    report = measures.withColumn("avg_daily_sales", per_day("trail_gross")).withColumn(
-        "avg_daily_units", per_day("trail_units")
-    )
-    report = with_stock(with_product(report, t.templates), t.product_stock)
-    return report_output(report, leading=("snapshot_date",))
+    then the published report columns. ``sums`` are the stored monthly sums, if any."""
+    sums = snapshot_sums(sales_fact(t)) if sums is None else sums
+    spans = snapshot_measures(sums, sorted(snapshot_dates))
+    spans = with_stock(with_product(spans, t.templates), t.product_stock)
+    return report_output(spread_snapshots(spans), leading=("snapshot_date",))
 
 
 def write_snapshots(
@@ -89,7 +85,7 @@ def write_snapshots(
     commits = _commits(spark, location)
     seq = 0 if commits is None else (commits.agg(F.max("seq")).first()[0] or 0)
     if todo:
-        monthly = snapshot_sums(sales_fact(t), todo)
+        monthly = snapshot_sums(sales_fact(t))
         stored = f"{location}/sums/run={new_run_id('s')}"
         monthly.write.parquet(stored)
         sums = spark.read.schema(monthly.schema).parquet(stored)
