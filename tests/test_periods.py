@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal as D
 
@@ -42,6 +43,13 @@ def test_gaps_between_ids_do_not_widen_the_ranges(spark):
     assert sorted(r.id for r in found.collect()) == [i for i in blocks if 10 <= i % 10**12 < 20]
 
 
+def test_many_blocks_of_ids_are_pruned_as_well_as_few(spark):
+    ids = spark.range(200_000).selectExpr("id div 10 * 1000 + id % 10 as id", "id % 10 as day")  # 20,000 blocks of ten days
+    orders = ids.selectExpr("id", "timestamp_ntz'2024-01-01' + make_dt_interval(cast(day as int)) as date_order")
+    tables = replace(build_tables(spark, {}), sales_orders=orders, order_lines=ids.selectExpr("id", "id as order_id"))
+    assert periods.lines_of_period(tables, datetime(2024, 1, 3), datetime(2024, 1, 3)).count() == 20_000
+
+
 def test_periods_without_orders_and_empty_tables(spark):
     assert sales_fact(build_tables(spark, fixture_rows()), period=(datetime(2030, 1, 1), datetime(2030, 2, 1))).count() == 0
     assert sales_fact(build_tables(spark, {}), period=MARCH).count() == 0

@@ -6,8 +6,9 @@ line to another order, and then the older one must not count. So whole ranges of
 ids are picked: those in which any version belongs to an order of the period. All
 versions of a line share its range, hence none is lost.
 
-Ids are handed out as sales happen, so a period lies in few ranges. All ranges hold about
-the same number of rows, whatever gaps the ids have: tills or branches that number their
+Ids are handed out as sales happen, so a period lies in few ranges. A range is all ids that
+are equal but for their last bits, as few bits as keep the number of ranges with ids
+in bounds. So gaps between ids cost nothing: tills or branches that number their
 sales in blocks of their own leave large ones. Were ids random, nothing would be pruned
 and results would be the same.
 """
@@ -16,35 +17,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.params import ntz
 from tillsight.sources.tables import Tables
 
-RANGES = 5_000  # of ids in a table, at most; so many rows are broadcast
+RANGES = 1_000_000  # with ids in a table, at most; so many numbers are broadcast
 
 
-def id_ranges(table: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
-    """Adds to a DataFrame the range that a column of ids of ``table`` lies in, under the name given."""
-    cuts = table.approxQuantile("id", [i / RANGES for i in range(RANGES)], 1 / RANGES) or [0.0]
-    bounds = [-inf, *sorted(set(cuts)), inf]
-    return lambda df, ids, name: Bucketizer(splits=bounds, inputCol=ids, outputCol=name).transform(df)
+def id_ranges(table: DataFrame) -> Callable[[str], Column]:
+    """Gives the range that a column of ids of ``table`` lies in."""
+    bits = range(0, 64, 4)
+    ranges = table.agg(*[F.approx_count_distinct(F.shiftright("id", b)) for b in bits]).first()
+    width = next((b for b, n in zip(bits, ranges) if n <= RANGES), 63)
+    return lambda ids: F.coalesce(F.shiftright(ids, width), F.lit(-1))
 
 
 def lines_of_period(t: Tables, first: datetime, last: datetime) -> DataFrame:
     """All versions of every order line that any version puts in an order dated from
     ``first`` to ``last`` (inclusive), and of lines with ids close to theirs."""
-    with_order_range, with_line_range = id_ranges(t.sales_orders), id_ranges(t.order_lines)
+    order_range, line_range = id_ranges(t.sales_orders), id_ranges(t.order_lines)
     orders = t.sales_orders.where(F.col("date_order").between(ntz(first), ntz(last)))
-    orders = with_order_range(orders, "id", "near_range").groupBy("near_range").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
-    # A range can reach into a gap, where lines of missing orders may point.
-    is_near = (F.col("order_range") == F.col("near_range")) & F.col("order_id").between(F.col("lowest"), F.col("highest"))
-    near = with_order_range(t.order_lines, "order_id", "order_range").join(F.broadcast(orders), is_near, "left_semi")
-    ranges = with_line_range(near, "id", "near_range").select("near_range").distinct()
-    lines = with_line_range(t.order_lines, "id", "line_range")
-    near_lines = lines.join(F.broadcast(ranges), F.col("line_range").eqNullSafe(F.col("near_range")), "left_semi")
-    return near_lines.drop("line_range")
+    orders = orders.select(order_range("id").alias("near_range")).distinct()
+    near = t.order_lines.join(F.broadcast(orders), order_range("order_id") == F.col("near_range"), "left_semi")
+    ranges = near.select(line_range("id").alias("near_range")).distinct()
+    return t.order_lines.join(F.broadcast(ranges), line_range("id") == F.col("near_range"), "left_semi")
